@@ -16,6 +16,7 @@ from fleetlens.functions.money import MONEY, money_sum, ratio
 from fleetlens.operators.facts import filter_facts
 from fleetlens.operators.facts import rental_facts as build_facts
 from fleetlens.operators.pricing import price_agreements as price
+from fleetlens.operators.pricing import priced_rentals
 from fleetlens.plans.sql_fragments import CURRENT_AGREEMENTS_CTE, RENTAL_FACTS_CTE
 from fleetlens.sources.tables import Tables
 
@@ -405,3 +406,56 @@ s AS (SELECT cohort, count(*) AS cohort_size FROM c GROUP BY cohort)
 SELECT j.cohort, j.month_offset, s.cohort_size, count(DISTINCT j.renter_id) AS active_renters,
        count(DISTINCT j.renter_id) / s.cohort_size AS retention
 FROM j JOIN s USING (cohort) GROUP BY j.cohort, j.month_offset, s.cohort_size"""
+
+
+# --- rate leakage ---------------------------------------------------------------
+
+def rate_card_asof(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each priced rental's charged daily rate against the rate card in force at pickup.
+
+    The card in force is the latest valid_from on or before the pickup date for
+    the rental's branch and class (larger rate_card_id on ties). The as-of match
+    is an equi-join on (branch, class) restricted to cards already valid, then a
+    per-rental maximum. The rate-card list is a fixed-size price list, so Spark
+    broadcasts it and the rental side is never shuffled for the join; the
+    per-rental maximum reuses the rentals' existing partitioning by agreement.
+    """
+    t = Tables(spark, base_dir)
+    rentals = (priced_rentals(t.agreements)
+               .select("agreement_id", "pickup_branch_id", "vehicle_id", "daily_rate",
+                       "rental_days", F.to_date("pickup_at").alias("_day"))
+               .join(t.fleet.select("vehicle_id", "class_code"), "vehicle_id", "left"))
+    cards = t.rate_cards.select(F.col("branch_id").alias("_branch"),
+                                F.col("class_code").alias("_class"), "valid_from",
+                                "rate_card_id", F.col("daily_rate").alias("_card_rate"))
+    in_force = ((rentals["pickup_branch_id"] == cards["_branch"])
+                & (rentals["class_code"] == cards["_class"])
+                & (cards["valid_from"] <= rentals["_day"]))
+    best = (rentals.join(cards, in_force, "left")
+            .groupBy("agreement_id", "daily_rate", "rental_days")
+            .agg(F.max(F.when(F.col("rate_card_id").isNotNull(),
+                              F.struct("valid_from", "rate_card_id", "_card_rate")))
+                 .alias("_card")))
+    card_rate = F.col("_card._card_rate")
+    leakage = (F.when(card_rate.isNull(), F.lit(None))
+               .when(F.col("daily_rate") < card_rate,
+                     F.col("rental_days").cast("decimal(10,0)") * (card_rate - F.col("daily_rate")))
+               .otherwise(F.lit(0)))
+    return best.select("agreement_id", F.col("_card.rate_card_id").alias("rate_card_id"),
+                       "daily_rate", card_rate.alias("card_rate"),
+                       (F.col("daily_rate") - card_rate).cast("decimal(11,2)").alias("difference"),
+                       leakage.cast(MONEY).alias("leakage"))
+
+
+RATE_CARD_ASOF_SQL = "WITH" + CURRENT_AGREEMENTS_CTE + """,
+r AS (SELECT p.agreement_id, p.pickup_branch_id, f.class_code, CAST(p.pickup_at AS DATE) AS d,
+        p.daily_rate, p.rental_days FROM priced p LEFT JOIN fleet f ON f.vehicle_id = p.vehicle_id),
+c AS (SELECT r.agreement_id, rc.rate_card_id, rc.daily_rate AS card_rate,
+        row_number() OVER (PARTITION BY r.agreement_id ORDER BY rc.valid_from DESC, rc.rate_card_id DESC) AS rn
+      FROM r JOIN rate_cards rc ON rc.branch_id = r.pickup_branch_id AND rc.class_code = r.class_code
+        AND rc.valid_from <= r.d)
+SELECT r.agreement_id, c.rate_card_id, r.daily_rate, c.card_rate,
+  CAST(r.daily_rate - c.card_rate AS DECIMAL(11,2)) AS difference,
+  CAST(CASE WHEN c.card_rate IS NULL THEN NULL WHEN r.daily_rate < c.card_rate
+            THEN r.rental_days * (c.card_rate - r.daily_rate) ELSE 0 END AS DECIMAL(18,2)) AS leakage
+FROM r LEFT JOIN c ON c.agreement_id = r.agreement_id AND c.rn = 1"""
