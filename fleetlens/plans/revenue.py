@@ -73,10 +73,14 @@ def summarize_revenue(facts: DataFrame, dims: list[str]) -> DataFrame:
     return facts.groupBy(*dims).agg(*_totals())
 
 
-def revenue_by(spark: SparkSession, base_dir: str) -> DataFrame:
+def revenue_by_of(facts: DataFrame) -> DataFrame:
     """Rentals, rental days and revenue per region and vehicle class."""
-    return summarize_revenue(facts_of(spark, base_dir), ["region_name", "class_code"])
+    return summarize_revenue(facts, ["region_name", "class_code"])
+
 
+def revenue_by(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rentals, rental days and revenue per region and vehicle class."""
+    return revenue_by_of(facts_of(spark, base_dir))
 
 REVENUE_BY_SQL = "WITH" + RENTAL_FACTS_CTE + """
 SELECT region_name, class_code, count(*) AS rentals,
@@ -85,9 +89,8 @@ SELECT region_name, class_code, count(*) AS rentals,
 FROM facts GROUP BY region_name, class_code"""
 
 
-def kpi_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+def kpi_summary_of(facts: DataFrame) -> DataFrame:
     """One row of headline figures over all priced rentals."""
-    facts = facts_of(spark, base_dir)
     totals = facts.agg(
         F.count(F.lit(1)).alias("rentals"),
         F.count_distinct("renter_id").alias("renters"),
@@ -101,6 +104,10 @@ def kpi_summary(spark: SparkSession, base_dir: str) -> DataFrame:
         ratio(F.col("revenue"), F.col("rental_days")).alias("revenue_per_day"))
 
 
+def kpi_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row of headline figures over all priced rentals."""
+    return kpi_summary_of(facts_of(spark, base_dir))
+
 KPI_SUMMARY_SQL = "WITH" + RENTAL_FACTS_CTE + """,
 t AS (SELECT count(*) AS rentals, count(DISTINCT renter_id) AS renters,
              count(DISTINCT vehicle_id) AS vehicles,
@@ -113,13 +120,12 @@ SELECT *, CASE WHEN rentals = 0 THEN NULL ELSE rental_days / rentals END AS mean
 FROM t"""
 
 
-def revenue_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
+def revenue_rollup_of(facts: DataFrame) -> DataFrame:
     """Revenue by region, country and branch with subtotals and a grand total.
 
     ``level`` counts the rolled-up columns, so a NULL attribute in the data is
     told apart from a subtotal's NULL by its level.
     """
-    facts = facts_of(spark, base_dir)
     rolled = (facts.rollup("region_name", "country_code", "branch_code")
               .agg(F.grouping_id().alias("_gid"),
                    F.count(F.lit(1)).alias("rentals"), money_sum("net").alias("revenue")))
@@ -129,6 +135,10 @@ def revenue_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
                          level.cast("int").alias("level"), "rentals", "revenue")
 
 
+def revenue_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Revenue by region, country and branch with subtotals and a grand total."""
+    return revenue_rollup_of(facts_of(spark, base_dir))
+
 REVENUE_ROLLUP_SQL = "WITH" + RENTAL_FACTS_CTE + """
 SELECT region_name, country_code, branch_code,
        CAST(grouping(region_name) + grouping(country_code) + grouping(branch_code) AS INTEGER) AS level,
@@ -136,19 +146,24 @@ SELECT region_name, country_code, branch_code,
 FROM facts GROUP BY ROLLUP (region_name, country_code, branch_code)"""
 
 
-def revenue_matrix(spark: SparkSession, base_dir: str,
-                   years=(2022, 2023, 2024, 2025)) -> DataFrame:
+def revenue_matrix_of(facts: DataFrame,
+                      years=(2022, 2023, 2024, 2025)) -> DataFrame:
     """Revenue cross-tab: regions as rows, pickup years as columns.
 
     The pivot is written as conditional sums so it runs as one aggregation
     (no second pass to discover or arrange the pivot values).
     """
-    facts = facts_of(spark, base_dir).withColumn("_year", F.year("pickup_date"))
+    facts = facts.withColumn("_year", F.year("pickup_date"))
     cells = [money_sum(F.when(F.col("_year") == y, F.col("net"))).alias(f"y{y}")
              for y in years]
     return facts.groupBy("region_name").agg(*cells)
 
 
+def revenue_matrix(spark: SparkSession, base_dir: str,
+                   years=(2022, 2023, 2024, 2025)) -> DataFrame:
+    """Revenue cross-tab: regions as rows, pickup years as columns."""
+    return revenue_matrix_of(facts_of(spark, base_dir), years=years)
+
 REVENUE_MATRIX_SQL = "WITH" + RENTAL_FACTS_CTE + """
 SELECT region_name,
   CAST(coalesce(sum(net) FILTER (WHERE year(pickup_date) = 2022), 0) AS DECIMAL(18,2)) AS y2022,
@@ -194,14 +209,14 @@ FROM bands b LEFT JOIN priced p
 GROUP BY b.band"""
 
 
-def revenue_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+def revenue_trend_of(facts: DataFrame) -> DataFrame:
     """Monthly revenue per region, change on the previous month and year-to-date.
 
     Months missing for a region within the data's overall month range are
     filled with 0.00: the bounds come from a window over the small monthly
     aggregate, and each region expands its own month sequence (no cross join).
     """
-    facts = facts_of(spark, base_dir).withColumn("month", F.trunc("pickup_date", "month"))
+    facts = facts.withColumn("month", F.trunc("pickup_date", "month"))
     monthly = facts.groupBy("region_name", "month").agg(money_sum("net").alias("revenue"))
     everything = Window.partitionBy()
     regions = (monthly
@@ -223,6 +238,10 @@ def revenue_trend(spark: SparkSession, base_dir: str) -> DataFrame:
         F.sum("revenue").over(by_year).cast(MONEY).alias("ytd"))
 
 
+def revenue_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly revenue per region, change on the previous month and year-to-date."""
+    return revenue_trend_of(facts_of(spark, base_dir))
+
 REVENUE_TREND_SQL = "WITH" + RENTAL_FACTS_CTE + """,
 m AS (SELECT region_name, CAST(date_trunc('month', pickup_date) AS DATE) AS month, net FROM facts),
 bounds AS (SELECT min(month) AS lo, max(month) AS hi FROM m),
@@ -240,9 +259,8 @@ SELECT region_name, month, revenue,
 FROM filled"""
 
 
-def rank_branches(spark: SparkSession, base_dir: str, k: int = 3) -> DataFrame:
+def rank_branches_of(facts: DataFrame, k: int = 3) -> DataFrame:
     """Top ``k`` pickup branches by revenue within each region, keeping ties."""
-    facts = facts_of(spark, base_dir)
     per_branch = facts.groupBy("region_name", "pickup_branch_id").agg(
         money_sum("net").alias("revenue"))
     w = Window.partitionBy("region_name").orderBy(F.col("revenue").desc())
@@ -250,6 +268,10 @@ def rank_branches(spark: SparkSession, base_dir: str, k: int = 3) -> DataFrame:
             .filter(F.col("rank") <= k))
 
 
+def rank_branches(spark: SparkSession, base_dir: str, k: int = 3) -> DataFrame:
+    """Top ``k`` pickup branches by revenue within each region, keeping ties."""
+    return rank_branches_of(facts_of(spark, base_dir), k=k)
+
 RANK_BRANCHES_SQL = "WITH" + RENTAL_FACTS_CTE + """,
 b AS (SELECT region_name, pickup_branch_id, CAST(sum(net) AS DECIMAL(18,2)) AS revenue
       FROM facts GROUP BY ALL),
@@ -257,31 +279,37 @@ r AS (SELECT *, CAST(rank() OVER (PARTITION BY region_name ORDER BY revenue DESC
 SELECT * FROM r WHERE rank <= 3"""
 
 
-def top_renters(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+def top_renters_of(facts: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` renters with the highest revenue; ties go to the lower renter_id.
 
     Spark runs ``orderBy().limit()`` as TakeOrderedAndProject: each task keeps its
     own top ``k`` and only those candidates reach the final merge.
     """
-    facts = facts_of(spark, base_dir)
     per_renter = facts.groupBy("renter_id").agg(
         F.count(F.lit(1)).alias("rentals"), money_sum("net").alias("revenue"))
     return per_renter.orderBy(F.col("revenue").desc(), F.col("renter_id").asc()).limit(k)
 
 
+def top_renters(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` renters with the highest revenue; ties go to the lower renter_id."""
+    return top_renters_of(facts_of(spark, base_dir), k=k)
+
 TOP_RENTERS_SQL = "WITH" + RENTAL_FACTS_CTE + """
 SELECT renter_id, count(*) AS rentals, CAST(sum(net) AS DECIMAL(18,2)) AS revenue
 FROM facts GROUP BY renter_id ORDER BY revenue DESC, renter_id LIMIT 10"""
 
 
-def revenue_cube(spark: SparkSession, base_dir: str) -> DataFrame:
+def revenue_cube_of(facts: DataFrame) -> DataFrame:
     """Revenue over every subset of (region, class, channel), with a grouping mask."""
-    facts = facts_of(spark, base_dir)
     return (facts.cube("region_name", "class_code", "channel")
             .agg(F.grouping_id().cast("int").alias("grouping_mask"),
                  F.count(F.lit(1)).alias("rentals"), money_sum("net").alias("revenue")))
 
 
+def revenue_cube(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Revenue over every subset of (region, class, channel), with a grouping mask."""
+    return revenue_cube_of(facts_of(spark, base_dir))
+
 REVENUE_CUBE_SQL = "WITH" + RENTAL_FACTS_CTE + """
 SELECT region_name, class_code, channel,
        CAST(grouping(region_name) * 4 + grouping(class_code) * 2 + grouping(channel) AS INTEGER) AS grouping_mask,
@@ -289,9 +317,8 @@ SELECT region_name, class_code, channel,
 FROM facts GROUP BY CUBE (region_name, class_code, channel)"""
 
 
-def branch_revenue_share(spark: SparkSession, base_dir: str) -> DataFrame:
+def branch_revenue_share_of(facts: DataFrame) -> DataFrame:
     """Each branch's share of its region's revenue."""
-    facts = facts_of(spark, base_dir)
     per_branch = facts.groupBy("region_name", "pickup_branch_id").agg(
         money_sum("net").alias("revenue"))
     region_total = F.sum("revenue").over(Window.partitionBy("region_name")).cast(MONEY)
@@ -300,6 +327,10 @@ def branch_revenue_share(spark: SparkSession, base_dir: str) -> DataFrame:
                                         ratio(F.col("revenue"), F.col("region_revenue")))))
 
 
+def branch_revenue_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each branch's share of its region's revenue."""
+    return branch_revenue_share_of(facts_of(spark, base_dir))
+
 BRANCH_REVENUE_SHARE_SQL = "WITH" + RENTAL_FACTS_CTE + """,
 b AS (SELECT region_name, pickup_branch_id, CAST(sum(net) AS DECIMAL(18,2)) AS revenue FROM facts GROUP BY ALL),
 r AS (SELECT *, CAST(sum(revenue) OVER (PARTITION BY region_name) AS DECIMAL(18,2)) AS region_revenue FROM b)
@@ -347,14 +378,18 @@ SELECT *, CASE WHEN prior_revenue IS NULL OR prior_revenue = 0 THEN NULL
 FROM j"""
 
 
-def tax_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+def tax_summary_of(facts: DataFrame) -> DataFrame:
     """Tax collected per pickup-branch country and month."""
-    facts = facts_of(spark, base_dir).withColumn("month", F.trunc("pickup_date", "month"))
+    facts = facts.withColumn("month", F.trunc("pickup_date", "month"))
     return facts.groupBy("country_code", "month").agg(
         F.count(F.lit(1)).alias("rentals"),
         money_sum("net").alias("net"), money_sum("tax").alias("tax"))
 
 
+def tax_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tax collected per pickup-branch country and month."""
+    return tax_summary_of(facts_of(spark, base_dir))
+
 TAX_SUMMARY_SQL = "WITH" + RENTAL_FACTS_CTE + """
 SELECT country_code, CAST(date_trunc('month', pickup_date) AS DATE) AS month, count(*) AS rentals,
        CAST(sum(net) AS DECIMAL(18,2)) AS net, CAST(sum(tax) AS DECIMAL(18,2)) AS tax
