@@ -115,3 +115,31 @@ def upsert_current_agreements(spark: SparkSession, base_dir: str,
     table_path = table_path or f"{storage_root(spark)}/current_agreements/{uuid.uuid4().hex}"
     merge_current(spark, table_path, rows)
     return read_version(spark, table_path)
+
+
+UPSERT_CURRENT_AGREEMENTS_SQL = """
+SELECT * EXCLUDE (_rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY agreement_id
+      ORDER BY updated_at DESC NULLS LAST, exported_at DESC NULLS LAST) AS _rn
+  FROM agreements) WHERE _rn = 1"""
+
+POPULATE_AGREEMENTS_SQL = """
+WITH k AS (SELECT agreement_id, updated_at, count(*) AS n FROM agreements GROUP BY ALL HAVING count(*) > 1)
+SELECT 'not_null_agreement_id' AS constraint_name, 'NOT_NULL' AS kind, count(*) FILTER (WHERE agreement_id IS NULL) AS violating_rows FROM agreements
+UNION ALL SELECT 'not_null_renter_id', 'NOT_NULL', count(*) FILTER (WHERE renter_id IS NULL) FROM agreements
+UNION ALL SELECT 'not_null_vehicle_id', 'NOT_NULL', count(*) FILTER (WHERE vehicle_id IS NULL) FROM agreements
+UNION ALL SELECT 'not_null_pickup_branch_id', 'NOT_NULL', count(*) FILTER (WHERE pickup_branch_id IS NULL) FROM agreements
+UNION ALL SELECT 'not_null_pickup_at', 'NOT_NULL', count(*) FILTER (WHERE pickup_at IS NULL) FROM agreements
+UNION ALL SELECT 'not_null_daily_rate', 'NOT_NULL', count(*) FILTER (WHERE daily_rate IS NULL) FROM agreements
+UNION ALL SELECT 'not_null_status', 'NOT_NULL', count(*) FILTER (WHERE status IS NULL) FROM agreements
+UNION ALL SELECT 'not_null_updated_at', 'NOT_NULL', count(*) FILTER (WHERE updated_at IS NULL) FROM agreements
+UNION ALL SELECT 'return_after_pickup', 'CHECK', count(*) FILTER (WHERE NOT (returned_at > pickup_at)) FROM agreements
+UNION ALL SELECT 'unique_agreements', 'UNIQUE', CAST(coalesce(sum(n), 0) AS BIGINT) FROM k
+UNION ALL SELECT 'fk_agreements_vehicle_id', 'FOREIGN_KEY', count(*) FROM agreements a
+  WHERE a.vehicle_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM fleet f WHERE f.vehicle_id = a.vehicle_id)
+UNION ALL SELECT 'fk_agreements_renter_id', 'FOREIGN_KEY', count(*) FROM agreements a
+  WHERE a.renter_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM renters r WHERE r.renter_id = a.renter_id)
+UNION ALL SELECT 'fk_agreements_pickup_branch_id', 'FOREIGN_KEY', count(*) FROM agreements a
+  WHERE a.pickup_branch_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM rental_branches b WHERE b.branch_id = a.pickup_branch_id)
+UNION ALL SELECT 'fk_agreements_return_branch_id', 'FOREIGN_KEY', count(*) FROM agreements a
+  WHERE a.return_branch_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM rental_branches b WHERE b.branch_id = a.return_branch_id)"""

@@ -176,3 +176,22 @@ def stream_hourly_pickups(spark: SparkSession, base_dir: str, work_dir: str | No
     versions = list_versions(spark, output)
     return (spark.read.parquet(*[version_path(output, v) for v in versions])
             .select("pickup_branch_id", "window_start", "pickups"))
+
+
+STREAM_AGREEMENT_EXPORTS_SQL = """
+SELECT agreement_id, renter_id, vehicle_id, pickup_at, returned_at, daily_rate, discount_rate, status, updated_at
+FROM (SELECT *, row_number() OVER (PARTITION BY agreement_id
+        ORDER BY updated_at DESC, exported_at DESC) AS _rn FROM agreements) WHERE _rn = 1"""
+
+STREAM_OPEN_RENTALS_BY_BRANCH_SQL = """
+WITH l AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY agreement_id
+        ORDER BY updated_at DESC, exported_at DESC) AS _rn FROM agreements) WHERE _rn = 1)
+SELECT pickup_branch_id, count(*) AS open_rentals, min(pickup_at) AS oldest_pickup_at
+FROM l WHERE status = 'OPEN' GROUP BY pickup_branch_id"""
+
+STREAM_HOURLY_PICKUPS_SQL = """
+WITH f AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY agreement_id
+        ORDER BY exported_at, updated_at) AS _rn FROM agreements) WHERE _rn = 1)
+SELECT pickup_branch_id, date_trunc('hour', pickup_at) AS window_start, count(*) AS pickups
+FROM f WHERE exported_at < date_trunc('hour', pickup_at) + INTERVAL 1 HOUR + INTERVAL 7 DAY
+GROUP BY ALL"""
