@@ -24,25 +24,38 @@ FACT_COLUMNS = [
 ]
 
 
+VEHICLE_COLUMNS = {"class_code"}
+BRANCH_COLUMNS = {"branch_code", "country_code", "region_name"}
+BOOKING_COLUMNS = {"channel"}
+
+
 def rental_facts(agreements: DataFrame, fleet: DataFrame, branches: DataFrame,
-                 reservations: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+                 reservations: DataFrame, extra: tuple[str, ...] = (),
+                 needs: set[str] | None = None) -> DataFrame:
     """Priced rentals joined to class, branch geography and booking channel.
 
-    ``extra`` names further agreement columns to carry along.
+    ``needs`` names the dimension columns the caller uses; only the dimension
+    tables providing them are joined (a left join on a unique key never
+    changes the rental rows, but Spark cannot prove that and would otherwise
+    read and shuffle, say, all reservations for a report that ignores the
+    channel). ``None`` joins everything. ``extra`` names further agreement
+    columns to carry along.
     """
-    priced = priced_rentals(agreements).select(
+    needs = set(FACT_COLUMNS) if needs is None else set(needs)
+    facts = priced_rentals(agreements).select(
         "agreement_id", "reservation_id", "renter_id", "vehicle_id",
         "pickup_branch_id", "pickup_at", "rental_days", "net", "tax", "gross", *extra)
-    vehicles = fleet.select("vehicle_id", "class_code")
-    geo = branches.select(F.col("branch_id").alias("pickup_branch_id"),
-                          "branch_code", "country_code", "region_name")
-    channels = reservations.select("reservation_id", "channel")
-    return (priced
-            .join(vehicles, "vehicle_id", "left")
-            .join(geo, "pickup_branch_id", "left")
-            .join(channels, "reservation_id", "left")
-            .withColumn("pickup_date", F.to_date("pickup_at"))
-            .select(*FACT_COLUMNS, *extra))
+    if needs & VEHICLE_COLUMNS:
+        facts = facts.join(fleet.select("vehicle_id", "class_code"), "vehicle_id", "left")
+    if needs & BRANCH_COLUMNS:
+        geo = branches.select(F.col("branch_id").alias("pickup_branch_id"),
+                              "branch_code", "country_code", "region_name")
+        facts = facts.join(geo, "pickup_branch_id", "left")
+    if needs & BOOKING_COLUMNS:
+        facts = facts.join(reservations.select("reservation_id", "channel"), "reservation_id", "left")
+    facts = facts.withColumn("pickup_date", F.to_date("pickup_at"))
+    present = set(facts.columns)
+    return facts.select(*[c for c in FACT_COLUMNS if c in present], *extra)
 
 
 def filter_facts(facts: DataFrame, start: str | None = None, end: str | None = None,

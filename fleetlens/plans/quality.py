@@ -124,16 +124,27 @@ CHECK_UNIQUE_KEYS_SQL = "\nUNION ALL\n".join(
 
 
 def check_foreign_keys(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Child values pointing at no parent row, per relation."""
+    """Child values pointing at no parent row, per relation.
+
+    References to the same parent key are checked together: the child values
+    of all those relations are reduced to (relation, value, count) map-side and
+    anti-joined once with the parent's keys.
+    """
     t = Tables(spark, base_dir)
     parts = []
-    for fk in FOREIGN_KEYS:
-        found = orphans(getattr(t, fk.child_table), fk.child_column,
-                        getattr(t, fk.parent_table), fk.parent_column)
-        parts.append(found.select(F.lit(f"{fk.child_table}.{fk.child_column}").alias("child"),
-                                  F.lit(f"{fk.parent_table}.{fk.parent_column}").alias("parent"),
-                                  F.col("_value").cast("string").alias("orphan_value"),
-                                  "row_count"))
+    parents = sorted({(fk.parent_table, fk.parent_column) for fk in FOREIGN_KEYS})
+    for parent_table, parent_column in parents:
+        refs = [getattr(t, fk.child_table).select(
+                    F.lit(f"{fk.child_table}.{fk.child_column}").alias("child"),
+                    F.col(fk.child_column).alias("_value"))
+                for fk in FOREIGN_KEYS
+                if (fk.parent_table, fk.parent_column) == (parent_table, parent_column)]
+        counted = (reduce(DataFrame.unionByName, refs).filter(F.col("_value").isNotNull())
+                   .groupBy("child", "_value").agg(F.count(F.lit(1)).alias("row_count")))
+        keys = getattr(t, parent_table).select(F.col(parent_column).alias("_value")).distinct()
+        parts.append(counted.join(keys, "_value", "left_anti").select(
+            "child", F.lit(f"{parent_table}.{parent_column}").alias("parent"),
+            F.col("_value").cast("string").alias("orphan_value"), "row_count"))
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -179,48 +190,49 @@ SELECT 'reservations', reservation_id, rule_name FROM (
   ], lambda x: x IS NOT NULL)) AS rule_name FROM reservations)"""
 
 
-def _report_rows(table: str, kind: str, counts: DataFrame) -> DataFrame:
-    """Turn a one-row frame of per-constraint counts into report rows."""
-    names = counts.columns
-    entries = [F.struct(F.lit(n).alias("constraint_name"), F.col(n).cast("bigint").alias("violating_rows"))
-               for n in names]
-    return counts.select(F.lit(table).alias("table_name"), F.inline(F.array(*entries))).select(
-        "table_name", "constraint_name", F.lit(kind).alias("kind"), "violating_rows")
+def _report_rows(one_row: DataFrame, entries: list[tuple[str, str, str, F.Column]]) -> DataFrame:
+    """Unpack (table, constraint, kind, count) entries evaluated on a one-row frame."""
+    structs = [F.struct(F.lit(table).alias("table_name"), F.lit(name).alias("constraint_name"),
+                        F.lit(kind).alias("kind"),
+                        F.coalesce(count, F.lit(0)).cast("bigint").alias("violating_rows"))
+               for table, name, kind, count in entries]
+    return one_row.select(F.inline(F.array(*structs)))
 
 
 def constraint_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every declared constraint with its count of violating rows, passes included.
 
-    Per table, all not-null and rule counts come from a single aggregation; key
-    and reference checks reuse their pre-aggregated violation queries.
+    Six plans in all: one aggregation each for the agreement not-null and rule
+    counts and the reservation rule counts, the key and reference violations
+    summed from their check queries, and the overlap count.
     """
     t = Tables(spark, base_dir)
-    agreements = t.agreements
-    not_null = agreements.agg(
-        *[F.count_if(F.col(c).isNull()).alias(f"not_null_{c}") for c in AGREEMENT_REQUIRED],
-        *[F.count_if(_closed() & F.col(c).isNull()).alias(f"not_null_{c}")
-          for c in AGREEMENT_REQUIRED_WHEN_CLOSED])
-    parts = [_report_rows("agreements", "NOT_NULL", not_null)]
-
     rules = business_rules()
-    for table in RULE_KEYS:
-        mine = [r for r in rules if r.table == table]
-        parts.append(_report_rows(table, "CHECK", getattr(t, table).agg(*count_broken(mine))))
-
-    for table, cols in TABLE_KEYS.items():
-        reps = repeated_keys(getattr(t, table).select(*cols), cols)
-        total = reps.agg(F.coalesce(F.sum("row_count"), F.lit(0)).alias(f"unique_{table}"))
-        parts.append(_report_rows(table, "UNIQUE", total))
-
-    for fk in FOREIGN_KEYS:
-        found = orphans(getattr(t, fk.child_table), fk.child_column,
-                        getattr(t, fk.parent_table), fk.parent_column)
-        total = found.agg(F.coalesce(F.sum("row_count"), F.lit(0)).alias(fk.name))
-        parts.append(_report_rows(fk.child_table, "FOREIGN_KEY", total))
-
-    overlaps = vehicle_double_bookings(spark, base_dir).agg(
-        F.count(F.lit(1)).alias("no_overlap"))
-    parts.append(_report_rows("agreements", "NO_OVERLAP", overlaps))
+    required = [(c, F.col(c).isNull()) for c in AGREEMENT_REQUIRED] + \
+        [(c, _closed() & F.col(c).isNull()) for c in AGREEMENT_REQUIRED_WHEN_CLOSED]
+    agreement_counts = t.agreements.agg(
+        *[F.count_if(cond).alias(f"not_null_{c}") for c, cond in required],
+        *count_broken([r for r in rules if r.table == "agreements"]))
+    parts = [_report_rows(agreement_counts,
+                          [("agreements", f"not_null_{c}", "NOT_NULL", F.col(f"not_null_{c}"))
+                           for c, _ in required]
+                          + [("agreements", r.name, "CHECK", F.col(r.name))
+                             for r in rules if r.table == "agreements"])]
+    res_rules = [r for r in rules if r.table == "reservations"]
+    parts.append(_report_rows(t.reservations.agg(*count_broken(res_rules)),
+                              [("reservations", r.name, "CHECK", F.col(r.name)) for r in res_rules]))
+    unique = check_unique_keys(spark, base_dir).agg(
+        *[F.sum(F.when(F.col("table_name") == table, F.col("row_count"))).alias(table)
+          for table in TABLE_KEYS])
+    parts.append(_report_rows(unique, [(table, f"unique_{table}", "UNIQUE", F.col(table))
+                                       for table in TABLE_KEYS]))
+    refs = check_foreign_keys(spark, base_dir).agg(
+        *[F.sum(F.when(F.col("child") == f"{fk.child_table}.{fk.child_column}",
+                       F.col("row_count"))).alias(fk.name) for fk in FOREIGN_KEYS])
+    parts.append(_report_rows(refs, [(fk.child_table, fk.name, "FOREIGN_KEY", F.col(fk.name))
+                                     for fk in FOREIGN_KEYS]))
+    overlaps = vehicle_double_bookings(spark, base_dir).agg(F.count(F.lit(1)).alias("n"))
+    parts.append(_report_rows(overlaps, [("agreements", "no_overlap", "NO_OVERLAP", F.col("n"))]))
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -326,7 +338,9 @@ CHANGE_COLUMNS = ["returned_at", "return_branch_id", "odometer_in_km", "fuel_in_
 
 def agreement_change_log(spark: SparkSession, base_dir: str) -> DataFrame:
     """For each agreement revision, the business columns changed since the previous one."""
-    rows = Tables(spark, base_dir).agreements.distinct()
+    # Partitioning by agreement once serves both the de-duplication and the
+    # per-agreement window, so the rows are shuffled a single time.
+    rows = Tables(spark, base_dir).agreements.repartition("agreement_id").distinct()
     order = Window.partitionBy("agreement_id").orderBy("updated_at", "exported_at")
     prev = {c: F.lag(c).over(order) for c in CHANGE_COLUMNS + ["updated_at"]}
     changed = F.array_compact(F.array(*[

@@ -21,9 +21,10 @@ from fleetlens.plans.sql_fragments import CURRENT_AGREEMENTS_CTE, RENTAL_FACTS_C
 from fleetlens.sources.tables import Tables
 
 
-def facts_of(spark: SparkSession, base_dir: str) -> DataFrame:
+def facts_of(spark: SparkSession, base_dir: str, needs: set[str] | None = None) -> DataFrame:
+    """The rental fact table, joining only the dimensions named in ``needs``."""
     t = Tables(spark, base_dir)
-    return build_facts(t.agreements, t.fleet, t.rental_branches, t.reservations)
+    return build_facts(t.agreements, t.fleet, t.rental_branches, t.reservations, needs=needs)
 
 
 def _totals(rows_alias: str = "rentals"):
@@ -55,7 +56,7 @@ def filter_rentals(spark: SparkSession, base_dir: str, start: str = "2024-01-01"
                    end: str = "2024-04-01", class_code=("EDMR", "EDAR"),
                    region_name=("NORTH",)) -> DataFrame:
     """Priced rentals picked up in [start, end) with the given class and region."""
-    facts = facts_of(spark, base_dir)
+    facts = facts_of(spark, base_dir, {"class_code", "region_name"})
     return (filter_facts(facts, start, end, class_code=class_code, region_name=region_name)
             .select("agreement_id", "class_code", "region_name", "pickup_date", "net"))
 
@@ -80,7 +81,7 @@ def revenue_by_of(facts: DataFrame) -> DataFrame:
 
 def revenue_by(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rentals, rental days and revenue per region and vehicle class."""
-    return revenue_by_of(facts_of(spark, base_dir))
+    return revenue_by_of(facts_of(spark, base_dir, {"region_name", "class_code"}))
 
 REVENUE_BY_SQL = "WITH" + RENTAL_FACTS_CTE + """
 SELECT region_name, class_code, count(*) AS rentals,
@@ -106,7 +107,7 @@ def kpi_summary_of(facts: DataFrame) -> DataFrame:
 
 def kpi_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row of headline figures over all priced rentals."""
-    return kpi_summary_of(facts_of(spark, base_dir))
+    return kpi_summary_of(facts_of(spark, base_dir, set()))
 
 KPI_SUMMARY_SQL = "WITH" + RENTAL_FACTS_CTE + """,
 t AS (SELECT count(*) AS rentals, count(DISTINCT renter_id) AS renters,
@@ -137,7 +138,7 @@ def revenue_rollup_of(facts: DataFrame) -> DataFrame:
 
 def revenue_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     """Revenue by region, country and branch with subtotals and a grand total."""
-    return revenue_rollup_of(facts_of(spark, base_dir))
+    return revenue_rollup_of(facts_of(spark, base_dir, {"region_name", "country_code", "branch_code"}))
 
 REVENUE_ROLLUP_SQL = "WITH" + RENTAL_FACTS_CTE + """
 SELECT region_name, country_code, branch_code,
@@ -162,7 +163,7 @@ def revenue_matrix_of(facts: DataFrame,
 def revenue_matrix(spark: SparkSession, base_dir: str,
                    years=(2022, 2023, 2024, 2025)) -> DataFrame:
     """Revenue cross-tab: regions as rows, pickup years as columns."""
-    return revenue_matrix_of(facts_of(spark, base_dir), years=years)
+    return revenue_matrix_of(facts_of(spark, base_dir, {"region_name"}), years=years)
 
 REVENUE_MATRIX_SQL = "WITH" + RENTAL_FACTS_CTE + """
 SELECT region_name,
@@ -240,7 +241,7 @@ def revenue_trend_of(facts: DataFrame) -> DataFrame:
 
 def revenue_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monthly revenue per region, change on the previous month and year-to-date."""
-    return revenue_trend_of(facts_of(spark, base_dir))
+    return revenue_trend_of(facts_of(spark, base_dir, {"region_name"}))
 
 REVENUE_TREND_SQL = "WITH" + RENTAL_FACTS_CTE + """,
 m AS (SELECT region_name, CAST(date_trunc('month', pickup_date) AS DATE) AS month, net FROM facts),
@@ -270,7 +271,7 @@ def rank_branches_of(facts: DataFrame, k: int = 3) -> DataFrame:
 
 def rank_branches(spark: SparkSession, base_dir: str, k: int = 3) -> DataFrame:
     """Top ``k`` pickup branches by revenue within each region, keeping ties."""
-    return rank_branches_of(facts_of(spark, base_dir), k=k)
+    return rank_branches_of(facts_of(spark, base_dir, {"region_name"}), k=k)
 
 RANK_BRANCHES_SQL = "WITH" + RENTAL_FACTS_CTE + """,
 b AS (SELECT region_name, pickup_branch_id, CAST(sum(net) AS DECIMAL(18,2)) AS revenue
@@ -292,7 +293,7 @@ def top_renters_of(facts: DataFrame, k: int = 10) -> DataFrame:
 
 def top_renters(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` renters with the highest revenue; ties go to the lower renter_id."""
-    return top_renters_of(facts_of(spark, base_dir), k=k)
+    return top_renters_of(facts_of(spark, base_dir, set()), k=k)
 
 TOP_RENTERS_SQL = "WITH" + RENTAL_FACTS_CTE + """
 SELECT renter_id, count(*) AS rentals, CAST(sum(net) AS DECIMAL(18,2)) AS revenue
@@ -308,7 +309,7 @@ def revenue_cube_of(facts: DataFrame) -> DataFrame:
 
 def revenue_cube(spark: SparkSession, base_dir: str) -> DataFrame:
     """Revenue over every subset of (region, class, channel), with a grouping mask."""
-    return revenue_cube_of(facts_of(spark, base_dir))
+    return revenue_cube_of(facts_of(spark, base_dir, {"region_name", "class_code", "channel"}))
 
 REVENUE_CUBE_SQL = "WITH" + RENTAL_FACTS_CTE + """
 SELECT region_name, class_code, channel,
@@ -329,7 +330,7 @@ def branch_revenue_share_of(facts: DataFrame) -> DataFrame:
 
 def branch_revenue_share(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each branch's share of its region's revenue."""
-    return branch_revenue_share_of(facts_of(spark, base_dir))
+    return branch_revenue_share_of(facts_of(spark, base_dir, {"region_name"}))
 
 BRANCH_REVENUE_SHARE_SQL = "WITH" + RENTAL_FACTS_CTE + """,
 b AS (SELECT region_name, pickup_branch_id, CAST(sum(net) AS DECIMAL(18,2)) AS revenue FROM facts GROUP BY ALL),
@@ -345,7 +346,7 @@ def revenue_yoy(spark: SparkSession, base_dir: str) -> DataFrame:
     before the first month in the data. The prior month comes from a self-join of
     the monthly aggregate (branches x months rows), not from the rental rows.
     """
-    facts = facts_of(spark, base_dir).withColumn("month", F.trunc("pickup_date", "month"))
+    facts = facts_of(spark, base_dir, set()).withColumn("month", F.trunc("pickup_date", "month"))
     monthly = facts.groupBy("pickup_branch_id", "month").agg(money_sum("net").alias("revenue"))
     first_month = F.min("month").over(Window.partitionBy())
     monthly = monthly.withColumn("_first", first_month)
@@ -388,7 +389,7 @@ def tax_summary_of(facts: DataFrame) -> DataFrame:
 
 def tax_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Tax collected per pickup-branch country and month."""
-    return tax_summary_of(facts_of(spark, base_dir))
+    return tax_summary_of(facts_of(spark, base_dir, {"country_code"}))
 
 TAX_SUMMARY_SQL = "WITH" + RENTAL_FACTS_CTE + """
 SELECT country_code, CAST(date_trunc('month', pickup_date) AS DATE) AS month, count(*) AS rentals,
@@ -398,7 +399,7 @@ FROM facts GROUP BY ALL"""
 
 def renter_lifetime_value(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per renter: first and last pickup, rentals, rental days and revenue."""
-    facts = facts_of(spark, base_dir)
+    facts = facts_of(spark, base_dir, set())
     per = facts.groupBy("renter_id").agg(
         F.min("pickup_date").alias("first_pickup"), F.max("pickup_date").alias("last_pickup"),
         *_totals())
@@ -419,7 +420,7 @@ def renter_cohorts(spark: SparkSession, base_dir: str) -> DataFrame:
     (renter, month) pairs are de-duplicated first; the cohort is a window minimum
     over the same renter partitioning, so no join back is needed.
     """
-    facts = facts_of(spark, base_dir)
+    facts = facts_of(spark, base_dir, set())
     active = facts.select("renter_id", F.trunc("pickup_date", "month").alias("month")).distinct()
     active = active.withColumn("cohort", F.min("month").over(Window.partitionBy("renter_id")))
     offset = (F.months_between("month", "cohort")).cast("int")
