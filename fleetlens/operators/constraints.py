@@ -96,3 +96,28 @@ def broken_rules(df: DataFrame, rules: list[Rule]) -> Column:
 def count_broken(rules: list[Rule]) -> list[Column]:
     """One aggregate per rule counting rows where it is FALSE."""
     return [F.count_if(~r.predicate).alias(r.name) for r in rules]
+
+
+# --- row-returning checks for any DataFrame ---------------------------------------
+
+def check_not_null(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Rows holding NULL in any of ``cols``."""
+    cond = F.lit(False)
+    for c in cols:
+        cond = cond | F.col(c).isNull()
+    return df.filter(cond)
+
+
+def check_unique(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Repeated values of the key ``cols`` with their row counts (NULLs compare equal)."""
+    return repeated_keys(df, cols)
+
+
+def check_foreign_key(child: DataFrame, parent: DataFrame, on: list[str]) -> DataFrame:
+    """Child rows whose key ``on`` matches no parent row; keys with a NULL part pass."""
+    return child.dropna(subset=on).join(parent.select(*on).distinct(), on, "left_anti")
+
+
+def check_rule(df: DataFrame, predicate: Column) -> DataFrame:
+    """Rows where ``predicate`` is FALSE; NULL passes, as in SQL CHECK."""
+    return df.filter(~predicate)

@@ -34,8 +34,12 @@ def table_path(base_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Lazily read one table."""
-    return spark.read.parquet(table_path(base_dir, name))
+    """Lazily read one table with its declared schema (no inference)."""
+    from fleetlens.sources.schemas import SCHEMAS
+    reader = spark.read
+    if name in SCHEMAS:
+        reader = reader.schema(SCHEMAS[name])
+    return reader.parquet(table_path(base_dir, name))
 
 
 class Tables:

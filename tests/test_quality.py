@@ -40,3 +40,16 @@ def test_constraint_report_totals_match_checks(spark, odd_dir):
     assert rule_total == quality.check_business_rules(spark, odd_dir).count()
     from fleetlens.plans.fleet import vehicle_double_bookings
     assert report[("agreements", "no_overlap")] == vehicle_double_bookings(spark, odd_dir).count()
+
+
+def test_generic_checks_on_built_rows(spark):
+    from pyspark.sql import functions as F
+    from fleetlens.operators.constraints import (check_foreign_key, check_not_null, check_rule,
+                                                 check_unique)
+    child = spark.createDataFrame([(1, 10, 5), (2, None, -1), (3, 99, None), (3, 10, 2)],
+                                  "id int, parent_id int, qty int")
+    parent = spark.createDataFrame([(10,), (11,)], "parent_id int")
+    assert [r.id for r in check_not_null(child, ["parent_id"]).collect()] == [2]
+    assert [(r.id, r.row_count) for r in check_unique(child, ["id"]).collect()] == [(3, 2)]
+    assert [r.id for r in check_foreign_key(child, parent, ["parent_id"]).collect()] == [3]
+    assert [r.id for r in check_rule(child, F.col("qty") > 0).collect()] == [2]
