@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.dates import MICROS_PER_DAY, micros_between, month_start, to_ts
 from fleetlens.functions.money import MONEY, ratio
+from fleetlens.operators.intervals import prior_max
 from fleetlens.operators.pricing import priced_rentals
 from fleetlens.plans.sql_fragments import CURRENT_AGREEMENTS_CTE
 from fleetlens.sources.tables import Tables
@@ -65,20 +66,27 @@ FROM b"""
 
 def duplicate_captures(spark: SparkSession, base_dir: str, window_seconds: int = 120) -> DataFrame:
     """Successful captures repeating an earlier capture of the same amount for the
-    same rental within ``window_seconds``, with the first payment of their run."""
+    same rental within ``window_seconds``, with the first payment of their run.
+
+    Per (agreement, amount) in (paid_at, payment_id) order: the previous capture
+    and then the latest run start at or before each capture are both running
+    maxima, computed with the two-level scan so no single rental's payment
+    history has to fit one task.
+    """
+    key = F.concat_ws("|", F.col("agreement_id").cast("string"), F.col("amount").cast("string"))
     pays = (Tables(spark, base_dir).payments
             .filter((F.col("kind") == "CAPTURE") & (F.col("status") == "SUCCEEDED")
                     & F.col("agreement_id").isNotNull())
-            .select("payment_id", "agreement_id", "amount", "paid_at"))
-    order = Window.partitionBy("agreement_id", "amount").orderBy("paid_at", "payment_id")
-    gap = micros_between(F.lag("paid_at").over(order), F.col("paid_at"))
-    within = gap <= window_seconds * 1_000_000
-    flagged = pays.withColumn("_dup", F.coalesce(within, F.lit(False)))
-    runs = flagged.withColumn("_run", F.sum(F.when(F.col("_dup"), 0).otherwise(1)).over(
-        order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    run_order = Window.partitionBy("agreement_id", "amount", "_run").orderBy("paid_at", "payment_id")
-    first = runs.withColumn("_first", F.first(F.struct("payment_id", "paid_at")).over(run_order))
-    return (first.filter("_dup")
+            .select("payment_id", "agreement_id", "amount", "paid_at", key.alias("_key")))
+    order = ["paid_at", "payment_id"]
+    bucket = F.date_trunc("day", F.col("paid_at"))
+    stamp = F.struct("paid_at", "payment_id")
+    prev = prior_max(pays, "_key", order, stamp, "_prev", bucket)
+    gap = micros_between(F.col("_prev.paid_at"), F.col("paid_at"))
+    flagged = prev.withColumn("_dup", F.coalesce(gap <= window_seconds * 1_000_000, F.lit(False)))
+    starts = prior_max(flagged, "_key", order, F.when(~F.col("_dup"), stamp), "_start", bucket)
+    original = F.when(~F.col("_dup"), stamp).otherwise(F.col("_start"))
+    return (starts.filter("_dup").withColumn("_first", original)
             .select("payment_id", "agreement_id", "amount",
                     F.col("_first.payment_id").alias("original_payment_id"),
                     F.floor(micros_between(F.col("_first.paid_at"), F.col("paid_at"))
@@ -115,26 +123,28 @@ def payment_failures(spark: SparkSession, base_dir: str, within_hours: int = 24)
     """Failed payments per method and month, and how many were followed within
     ``within_hours`` by a successful payment of the same kind and reference.
 
-    The next success after each failure is found with a forward-looking window
-    over each (reference, kind) history, ordered by payment time.
+    The first success strictly after each failure is a running maximum over the
+    (reference, kind) history read backwards in time (successes sort after
+    failures at the same instant, so they do not count), computed with the
+    two-level scan.
     """
     pays = Tables(spark, base_dir).payments
-    ref_is_agreement = F.col("agreement_id").isNotNull()
-    ref = F.coalesce("agreement_id", "reservation_id")
+    by_agreement = F.col("agreement_id").isNotNull()
+    ref = F.concat_ws("|", F.when(by_agreement, F.lit("a")).otherwise(F.lit("r")),
+                      F.coalesce("agreement_id", "reservation_id").cast("string"), F.col("kind"))
+    has_ref = F.coalesce("agreement_id", "reservation_id").isNotNull()
     rows = (pays.filter(F.col("status").isin("FAILED", "SUCCEEDED"))
-            .select("method", "kind", "status", "paid_at",
-                    ref_is_agreement.alias("_by_agreement"), ref.alias("_ref"),
-                    F.unix_micros(F.col("paid_at").cast("timestamp")).alias("_t")))
-    after = (Window.partitionBy("_by_agreement", "_ref", "kind").orderBy("_t")
-             .rangeBetween(1, Window.unboundedFollowing))
-    next_success = F.min(F.when(F.col("status") == "SUCCEEDED", F.col("_t"))).over(after)
-    failed = (rows.withColumn("_next", next_success)
-              .filter(F.col("status") == "FAILED")
-              .withColumn("_recovered", F.col("_ref").isNotNull()
-                          & (F.col("_next") <= F.col("_t") + F.lit(within_hours * 3_600_000_000))))
+            .select("method", "paid_at", "status", ref.alias("_ref"), has_ref.alias("_has_ref"),
+                    F.unix_micros(F.col("paid_at").cast("timestamp")).alias("_t"),
+                    (F.col("status") == "SUCCEEDED").alias("_ok")))
+    later_success = F.when(F.col("_ok"), -F.col("_t"))
+    scanned = prior_max(rows, "_ref", [F.col("_t").desc(), F.col("_ok").asc()],
+                        later_success, "_neg_next", -F.floor(F.col("_t") / F.lit(86_400_000_000)))
+    recovered = (F.col("_has_ref") & F.col("_neg_next").isNotNull()
+                 & (-F.col("_neg_next") <= F.col("_t") + F.lit(within_hours * 3_600_000_000)))
+    failed = scanned.filter(~F.col("_ok")).withColumn("_recovered", F.coalesce(recovered, F.lit(False)))
     agg = (failed.groupBy("method", month_start("paid_at").alias("month"))
-           .agg(F.count(F.lit(1)).alias("failed"),
-                F.count_if(F.coalesce("_recovered", F.lit(False))).alias("recovered")))
+           .agg(F.count(F.lit(1)).alias("failed"), F.count_if("_recovered").alias("recovered")))
     return agg.withColumn("recovery_rate", ratio(F.col("recovered"), F.col("failed")))
 
 

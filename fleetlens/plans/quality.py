@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.dates import micros_between, minutes_between, month_start, to_day
+from fleetlens.operators.intervals import prior_max
 from fleetlens.operators.constraints import (ForeignKey, Rule, broken_rules, count_broken,
                                              key_text, null_columns, orphans, repeated_keys)
 from fleetlens.operators.quantiles import lower_quantiles
@@ -337,19 +338,23 @@ CHANGE_COLUMNS = ["returned_at", "return_branch_id", "odometer_in_km", "fuel_in_
 
 
 def agreement_change_log(spark: SparkSession, base_dir: str) -> DataFrame:
-    """For each agreement revision, the business columns changed since the previous one."""
-    # Partitioning by agreement once serves both the de-duplication and the
-    # per-agreement window, so the rows are shuffled a single time.
-    rows = Tables(spark, base_dir).agreements.repartition("agreement_id").distinct()
-    order = Window.partitionBy("agreement_id").orderBy("updated_at", "exported_at")
-    prev = {c: F.lag(c).over(order) for c in CHANGE_COLUMNS + ["updated_at"]}
+    """For each agreement revision, the business columns changed since the previous one.
+
+    The previous version of a row is the greatest (updated_at, exported_at, ...)
+    among the agreement's earlier rows, found with the two-level running
+    maximum, so an agreement with a very long history is still spread over
+    many tasks.
+    """
+    rows = Tables(spark, base_dir).agreements.distinct()
+    version = F.struct("updated_at", "exported_at", *CHANGE_COLUMNS)
+    scanned = prior_max(rows, "agreement_id", ["updated_at", "exported_at", *CHANGE_COLUMNS],
+                        version, "_prev", F.date_trunc("month", F.col("updated_at")))
     changed = F.array_compact(F.array(*[
-        F.when(~F.col(c).eqNullSafe(prev[c]), F.lit(c)) for c in CHANGE_COLUMNS]))
-    return (rows.select("agreement_id", "updated_at",
-                        prev["updated_at"].alias("previous_updated_at"),
-                        changed.alias("changed"),
-                        F.row_number().over(order).alias("_n"))
-            .filter(F.col("_n") > 1).drop("_n"))
+        F.when(~F.col(c).eqNullSafe(F.col(f"_prev.{c}")), F.lit(c)) for c in CHANGE_COLUMNS]))
+    return (scanned.filter(F.col("_prev").isNotNull())
+            .select("agreement_id", "updated_at",
+                    F.col("_prev.updated_at").alias("previous_updated_at"),
+                    changed.alias("changed")))
 
 
 AGREEMENT_CHANGE_LOG_SQL = """
