@@ -32,10 +32,12 @@ def prior_max(df: DataFrame, key: str, order: list[Column | str], value: Column,
     within a key.
     """
     staged = df.withColumn("_bucket", bucket).withColumn("_value", value)
+    # Bucket maxima come straight from the rows (combined map-side), so the
+    # window below is evaluated once.
+    per_bucket = staged.groupBy(key, "_bucket").agg(F.max("_value").alias("_bucket_max"))
     in_bucket = Window.partitionBy(key, "_bucket").orderBy(*order).rowsBetween(
         Window.unboundedPreceding, -1)
     staged = staged.withColumn("_local", F.max("_value").over(in_bucket))
-    per_bucket = staged.groupBy(key, "_bucket").agg(F.max("_value").alias("_bucket_max"))
     earlier = Window.partitionBy(key).orderBy("_bucket").rowsBetween(
         Window.unboundedPreceding, -1)
     carry = per_bucket.select(key, "_bucket",
