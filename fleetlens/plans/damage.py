@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.functions.money import MONEY, money_sum, ratio
+from fleetlens.functions.money import MONEY, money_sum
 from fleetlens.functions.text import fold_text, folded, whole_word_pattern
 from fleetlens.operators.pricing import priced_rentals
 from fleetlens.plans.sql_fragments import CURRENT_AGREEMENTS_CTE

@@ -15,7 +15,6 @@ import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fleetlens.plans import revenue
 from fleetlens.plans.fleet import fleet_utilization

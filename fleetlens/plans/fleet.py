@@ -14,9 +14,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetlens.functions.dates import (MICROS_PER_HOUR, hours_between, micros_between,
-                                       to_day, to_ts)
-from fleetlens.functions.money import MONEY, cents, money_sum, ratio
+from fleetlens.functions.dates import MICROS_PER_HOUR, micros_between, to_day, to_ts
+from fleetlens.functions.money import MONEY, cents, ratio
 from fleetlens.operators.intervals import month_bucket, prior_max
 from fleetlens.operators.pricing import priced_rentals
 from fleetlens.operators.versions import current_agreements, latest_versions, rental_end
@@ -207,41 +206,77 @@ WHERE in_fleet_on <= DATE '2025-06-01'
 
 # --- branch stock over time ----------------------------------------------------
 
+def daily_running_count(spans: DataFrame, key: str, lo: Column, hi: Column,
+                        out: str) -> DataFrame:
+    """Per key and day in [lo, hi]: how many spans (``_a``..``_b`` inclusive days) cover it.
+
+    Each span adds +1 on its first day and -1 after its last; the deltas are
+    summed per (key, day) map-side and a running sum over each key's calendar
+    gives the count, zero days included. Work after the first aggregation
+    depends on keys x days, not on the number of spans.
+    """
+    spans = spans.select(key, F.greatest("_a", lo).alias("_a"), F.least("_b", hi).alias("_b")) \
+        .filter(F.col("_a") <= F.col("_b"))
+    deltas = (spans.select(key, F.explode(F.array(
+        F.struct(F.col("_a").alias("day"), F.lit(1).alias("d")),
+        F.struct(F.date_add("_b", 1).alias("day"), F.lit(-1).alias("d")))).alias("e"))
+        .select(key, "e.day", "e.d")
+        .filter(F.col("day") <= hi)
+        .groupBy(key, "day").agg(F.sum("d").alias("_delta")))
+    calendar = spans.select(key).distinct().select(key, F.explode(F.sequence(lo, hi)).alias("day"))
+    running = (Window.partitionBy(key).orderBy("day")
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (calendar.join(deltas, [key, "day"], "left")
+            .select(key, "day", F.coalesce(F.sum("_delta").over(running), F.lit(0))
+                    .cast("bigint").alias(out)))
+
+
 def branch_daily_on_rent(spark: SparkSession, base_dir: str, first: str = "2022-01-01",
                          last: str = "2025-12-31") -> DataFrame:
     """Vehicles on rent at 23:59:59 of each day, per pickup branch, zero days included.
 
-    Each rental contributes +1 on its first counted day and -1 after its last;
-    the deltas are summed per (branch, day) and a running sum over each branch's
-    calendar gives the daily stock. Work after the first aggregation depends
-    on branches x days, not on the number of rentals.
+    A rental counts on day D when pickup_at <= D 23:59:59 < end; its first and
+    last such days are computed exactly, then ``daily_running_count`` sweeps
+    the per-branch calendar.
     """
     t = Tables(spark, base_dir)
-    lo, hi = to_day(first), to_day(last)
     day_end = F.expr("INTERVAL 86399 SECONDS")
     tick = F.expr("INTERVAL 1 MICROSECOND")
     periods = _current_periods(t.agreements, "pickup_branch_id")
-    first_day = F.date_add(F.to_date(F.col("pickup_at") - day_end - tick), 1)
-    last_day = F.to_date(F.col("end") - day_end - tick)
-    spans = (periods.select("pickup_branch_id",
-                            F.greatest(first_day, lo).alias("_a"),
-                            F.least(last_day, hi).alias("_b"))
-             .filter(F.col("_a") <= F.col("_b")))
-    deltas = (spans.select("pickup_branch_id", F.explode(F.array(
-        F.struct(F.col("_a").alias("day"), F.lit(1).alias("d")),
-        F.struct(F.date_add("_b", 1).alias("day"), F.lit(-1).alias("d")))).alias("e"))
-        .select("pickup_branch_id", "e.day", "e.d")
-        .filter(F.col("day") <= hi)
-        .groupBy("pickup_branch_id", "day").agg(F.sum("d").alias("_delta")))
-    calendar = (periods.select("pickup_branch_id").distinct()
-                .select("pickup_branch_id",
-                        F.explode(F.sequence(lo, hi)).alias("day")))
-    running = (Window.partitionBy("pickup_branch_id").orderBy("day")
-               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return (calendar.join(deltas, ["pickup_branch_id", "day"], "left")
-            .select("pickup_branch_id", "day",
-                    F.coalesce(F.sum("_delta").over(running), F.lit(0))
-                    .cast("bigint").alias("on_rent")))
+    spans = periods.select(
+        "pickup_branch_id",
+        F.date_add(F.to_date(F.col("pickup_at") - day_end - tick), 1).alias("_a"),
+        F.to_date(F.col("end") - day_end - tick).alias("_b"))
+    counts = daily_running_count(spans, "pickup_branch_id", to_day(first), to_day(last), "on_rent")
+    # Branches whose rentals all fall outside the period still get their zero days.
+    branches = periods.select("pickup_branch_id").distinct()
+    missing = (branches.join(counts.select("pickup_branch_id").distinct(), "pickup_branch_id",
+                             "left_anti")
+               .select("pickup_branch_id",
+                       F.explode(F.sequence(to_day(first), to_day(last))).alias("day"),
+                       F.lit(0).cast("bigint").alias("on_rent")))
+    return counts.unionByName(missing)
+
+
+def branch_capacity_alerts(spark: SparkSession, base_dir: str, first: str = "2022-01-01",
+                           last: str = "2025-12-31", threshold: float = 0.9) -> DataFrame:
+    """Days on which the vehicles on rent from a branch exceed ``threshold`` of the
+    vehicles homed there and in service, for fleet rebalancing.
+
+    Both daily series are built with ``daily_running_count``: vehicles homed at
+    a branch are in service on days in [in_fleet_on, out_of_fleet_on).
+    """
+    t = Tables(spark, base_dir)
+    lo, hi = to_day(first), to_day(last)
+    stock_spans = t.fleet.select(
+        F.col("home_branch_id").alias("pickup_branch_id"), F.col("in_fleet_on").alias("_a"),
+        F.coalesce(F.date_sub("out_of_fleet_on", 1), hi).alias("_b"))
+    stock = daily_running_count(stock_spans, "pickup_branch_id", lo, hi, "home_fleet")
+    on_rent = branch_daily_on_rent(spark, base_dir, first, last)
+    return (on_rent.join(stock, ["pickup_branch_id", "day"])
+            .filter(F.col("on_rent") > F.lit(threshold) * F.col("home_fleet"))
+            .select("pickup_branch_id", "day", "on_rent", "home_fleet",
+                    ratio(F.col("on_rent"), F.col("home_fleet")).alias("occupancy")))
 
 
 BRANCH_DAILY_ON_RENT_SQL = "WITH" + CURRENT_AGREEMENTS_CTE + """,
@@ -659,3 +694,21 @@ f AS (SELECT *, CASE WHEN age < min_driver_age THEN 'UNDER_AGE'
                      WHEN d < CAST(license_issued_on + INTERVAL 1 YEAR AS DATE) THEN 'NEW_LICENSE' END AS reason FROM a)
 SELECT agreement_id, renter_id, age, CAST(min_driver_age AS INTEGER) AS min_driver_age, reason FROM f
 WHERE reason IS NOT NULL"""
+
+
+BRANCH_CAPACITY_ALERTS_SQL = "WITH" + CURRENT_AGREEMENTS_CTE + """,
+days AS (SELECT CAST(unnest(generate_series(DATE '2022-01-01', DATE '2025-12-31', INTERVAL 1 DAY)) AS DATE) AS day),
+br AS (SELECT DISTINCT pickup_branch_id FROM current_agreements),
+r AS (SELECT br.pickup_branch_id, d.day,
+  (SELECT count(*) FROM current_agreements c WHERE c.pickup_branch_id = br.pickup_branch_id
+     AND c.pickup_at <= d.day + INTERVAL 86399 SECOND
+     AND coalesce(c.returned_at, c.due_back_at) > d.day + INTERVAL 86399 SECOND) AS on_rent
+  FROM br CROSS JOIN days d),
+s AS (SELECT b.pickup_branch_id, d.day,
+  (SELECT count(*) FROM fleet f WHERE f.home_branch_id = b.pickup_branch_id AND f.in_fleet_on <= d.day
+     AND (f.out_of_fleet_on IS NULL OR f.out_of_fleet_on > d.day)) AS home_fleet
+  FROM (SELECT DISTINCT home_branch_id AS pickup_branch_id FROM fleet) b CROSS JOIN days d)
+SELECT r.pickup_branch_id, r.day, r.on_rent, s.home_fleet,
+  CASE WHEN s.home_fleet = 0 THEN NULL ELSE r.on_rent / s.home_fleet END AS occupancy
+FROM r JOIN s ON s.pickup_branch_id = r.pickup_branch_id AND s.day = r.day
+WHERE r.on_rent > 0.9 * s.home_fleet"""

@@ -6,13 +6,13 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions.dates import micros_between, minutes_between, month_start, to_day
-from fleetlens.operators.intervals import prior_max
 from fleetlens.operators.constraints import (ForeignKey, Rule, broken_rules, count_broken,
-                                             key_text, null_columns, orphans, repeated_keys)
+                                             key_text, null_columns, repeated_keys)
+from fleetlens.operators.intervals import prior_max
 from fleetlens.operators.quantiles import lower_quantiles
 from fleetlens.operators.versions import current_agreements, rental_end
 from fleetlens.plans.fleet import vehicle_double_bookings

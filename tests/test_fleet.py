@@ -23,6 +23,7 @@ CASES = [
     (fleet.overdue_open_agreements, fleet.OVERDUE_OPEN_AGREEMENTS_SQL),
     (fleet.extras_attach_rate, fleet.EXTRAS_ATTACH_RATE_SQL),
     (fleet.young_driver_rentals, fleet.YOUNG_DRIVER_RENTALS_SQL),
+    (fleet.branch_capacity_alerts, fleet.BRANCH_CAPACITY_ALERTS_SQL),
 ]
 
 
