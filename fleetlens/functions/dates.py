@@ -9,9 +9,22 @@ MICROS_PER_HOUR = 3_600_000_000
 MICROS_PER_DAY = 86_400_000_000
 
 
+def epoch_micros(ts: Column) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a wall-clock timestamp.
+
+    Built from the calendar day and the time of day, so no session time zone
+    (and no daylight-saving shift) ever enters the arithmetic.
+    """
+    days = F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("bigint")
+    seconds = F.extract(F.lit("SECOND"), ts)
+    time_of_day = ((F.hour(ts).cast("bigint") * 3600 + F.minute(ts).cast("bigint") * 60)
+                   * F.lit(1_000_000) + (seconds * F.lit(1_000_000)).cast("bigint"))
+    return days * F.lit(MICROS_PER_DAY) + time_of_day
+
+
 def micros_between(start: Column, end: Column) -> Column:
     """Exact microseconds from start to end (negative when end is earlier)."""
-    return F.timestamp_diff("MICROSECOND", start, end)
+    return epoch_micros(end) - epoch_micros(start)
 
 
 def hours_between(start: Column, end: Column) -> Column:

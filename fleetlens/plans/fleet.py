@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetlens.functions.dates import MICROS_PER_HOUR, micros_between, to_day, to_ts
+from fleetlens.functions.dates import MICROS_PER_HOUR, epoch_micros, micros_between, to_day, to_ts
 from fleetlens.functions.money import MONEY, cents, ratio
 from fleetlens.operators.intervals import month_bucket, prior_max
 from fleetlens.operators.pricing import priced_rentals
@@ -318,7 +318,7 @@ def peak_concurrent_rentals(spark: SparkSession, base_dir: str) -> DataFrame:
               .join(opening, ["pickup_branch_id", "day"], "inner")
               .withColumn("open_rentals", F.col("_opening") + F.col("_in_day")))
     best = F.max(F.struct(F.col("open_rentals"),
-                          (-F.unix_micros(F.col("ts").cast("timestamp"))).alias("_neg"),
+                          (-epoch_micros(F.col("ts"))).alias("_neg"),
                           F.col("ts")))
     return (counts.groupBy("pickup_branch_id").agg(best.alias("_best"))
             .select("pickup_branch_id", F.col("_best.open_rentals").cast("bigint").alias("peak"),

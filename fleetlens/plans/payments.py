@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.functions.dates import MICROS_PER_DAY, micros_between, month_start, to_ts
+from fleetlens.functions.dates import MICROS_PER_DAY, epoch_micros, micros_between, month_start, to_ts
 from fleetlens.functions.money import MONEY, ratio
 from fleetlens.operators.intervals import prior_max
 from fleetlens.operators.pricing import priced_rentals
@@ -135,7 +135,7 @@ def payment_failures(spark: SparkSession, base_dir: str, within_hours: int = 24)
     has_ref = F.coalesce("agreement_id", "reservation_id").isNotNull()
     rows = (pays.filter(F.col("status").isin("FAILED", "SUCCEEDED"))
             .select("method", "paid_at", "status", ref.alias("_ref"), has_ref.alias("_has_ref"),
-                    F.unix_micros(F.col("paid_at").cast("timestamp")).alias("_t"),
+                    epoch_micros(F.col("paid_at")).alias("_t"),
                     (F.col("status") == "SUCCEEDED").alias("_ok")))
     later_success = F.when(F.col("_ok"), -F.col("_t"))
     scanned = prior_max(rows, "_ref", [F.col("_t").desc(), F.col("_ok").asc()],

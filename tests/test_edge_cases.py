@@ -118,3 +118,16 @@ def test_peak_concurrency_and_touching_returns(spark, tiny):
     got = {r.pickup_branch_id: r for r in fleet.peak_concurrent_rentals(spark, tiny).collect()}
     assert got[1001].peak == 2
     assert got[1001].peak_at == ts("2024-02-01 00:00")
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, sf_dir):
+    from fleetlens.plans import payments
+    jobs = [revenue.price_agreements, fleet.peak_concurrent_rentals, payments.payment_failures,
+            fleet.late_returns]
+    before = [sorted(map(tuple, job(spark, sf_dir).collect())) for job in jobs]
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        after = [sorted(map(tuple, job(spark, sf_dir).collect())) for job in jobs]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert before == after
