@@ -4,9 +4,10 @@ The rental fact table is computed once and written as the snapshot's first
 dataset; every other dataset is derived from that written copy (which also
 cuts the lineage), so all of them describe exactly the same rentals. The
 datasets are written into a staging folder that is renamed to its final
-snapshot name only when complete, and the ``CURRENT`` pointer file is then
-replaced atomically: a dashboard reading through the pointer sees either the
-previous snapshot or the new one, never a mixture.
+snapshot name only when complete. Snapshot names start with their UTC build
+time, so the current snapshot is simply the greatest name: a dashboard sees
+either the previous snapshot or the new one, never a mixture, and nothing is
+ever overwritten.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetlens.plans import revenue
 from fleetlens.plans.fleet import fleet_utilization
 from fleetlens.session import storage_root
-from fleetlens.sources.storage import filesystem, read_text, write_text
+from fleetlens.sources.storage import list_children, rename_into
 
 # The datasets behind the dashboard, each derived from the shared fact table.
 DATASETS = {
@@ -50,12 +51,8 @@ def refresh_dashboard(spark: SparkSession, base_dir: str, target: str) -> DataFr
         build(facts).write.parquet(f"{staging}/{name}")
     fleet_utilization(spark, base_dir).write.parquet(f"{staging}/fleet_utilization")
 
-    fs, src = filesystem(spark, staging)
-    _, dst = filesystem(spark, final)
-    fs.mkdirs(dst.getParent())
-    if not fs.rename(src, dst):
+    if not rename_into(spark, staging, final):
         raise RuntimeError(f"could not publish snapshot {snapshot_id}")
-    write_text(spark, f"{target.rstrip('/')}/CURRENT", snapshot_id)
 
     names = ["rental_facts", *DATASETS, "fleet_utilization"]
     counts = [(name, spark.read.parquet(f"{final}/{name}").count(), f"{final}/{name}")
@@ -67,10 +64,10 @@ def refresh_dashboard(spark: SparkSession, base_dir: str, target: str) -> DataFr
 
 def current_dataset(spark: SparkSession, target: str, name: str) -> DataFrame:
     """Read one dataset of the currently published snapshot."""
-    snapshot_id = read_text(spark, f"{target.rstrip('/')}/CURRENT")
-    if not snapshot_id:
+    snapshots = list_children(spark, f"{target.rstrip('/')}/snapshots")
+    if not snapshots:
         raise FileNotFoundError(f"no dashboard snapshot published under {target}")
-    return spark.read.parquet(f"{target.rstrip('/')}/snapshots/{snapshot_id.strip()}/{name}")
+    return spark.read.parquet(f"{target.rstrip('/')}/snapshots/{snapshots[-1]}/{name}")
 
 
 def dashboard_refresh(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:

@@ -3,11 +3,15 @@ quarantine for bad rows, and matching them against system agreements."""
 
 from __future__ import annotations
 
+import uuid
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions.text import normalized_email, normalized_plate
 from fleetlens.session import storage_root
+from fleetlens.sources.storage import filesystem, list_children, rename_into
 from fleetlens.sources.sheets import CONFORMED_COLUMNS, TEXT_COLUMNS, conform_rows
 from fleetlens.sources.tables import Tables
 
@@ -17,6 +21,11 @@ def conform_sheet_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return conform_rows(Tables(spark, base_dir).sheet_rows).select(*CONFORMED_COLUMNS)
 
 
+def _loaded_files(spark: SparkSession, bookings_path: str) -> set[str]:
+    marks = list_children(spark, f"{bookings_path.rstrip('/')}/_loaded")
+    return {unquote(m.split("=", 1)[1]) for m in marks if m.startswith("source_file=")}
+
+
 def quarantine_sheet_rows(spark: SparkSession, base_dir: str,
                           bookings_path: str | None = None,
                           quarantine_path: str | None = None) -> DataFrame:
@@ -24,14 +33,16 @@ def quarantine_sheet_rows(spark: SparkSession, base_dir: str,
     their reasons to a quarantine folder, and report counts per source file.
 
     Identical copies of a row are dropped, not rejected. Both outputs are
-    partitioned by source_file and written with dynamic partition overwrite,
-    so loading the same files again replaces their partitions instead of
-    adding a second copy.
+    partitioned by source_file. Each run writes only files not loaded before
+    into a staging folder, moves each file's partitions into place by rename and
+    then marks the file as loaded, so loading the same files again adds nothing
+    and an interrupted load is completed by the next run. Nothing is deleted or
+    overwritten.
     """
     t = Tables(spark, base_dir)
     root = storage_root(spark) if bookings_path is None or quarantine_path is None else None
-    bookings_path = bookings_path or f"{root}/sheet_loads/bookings"
-    quarantine_path = quarantine_path or f"{root}/sheet_loads/quarantine"
+    bookings_path = (bookings_path or f"{root}/sheet_loads/bookings").rstrip("/")
+    quarantine_path = (quarantine_path or f"{root}/sheet_loads/quarantine").rstrip("/")
 
     raw_cols = ["source_file", "sheet_name", "row_no", *TEXT_COLUMNS]
     grouped = t.sheet_rows.groupBy(*raw_cols).agg(F.count(F.lit(1)).alias("_n"))
@@ -51,11 +62,24 @@ def quarantine_sheet_rows(spark: SparkSession, base_dir: str,
     out_cols = ["source_file", "sheet_name", "row_no", "booking_ref", "renter_email", "plate",
                 "pickup_branch", "return_branch", "pickup_date", "return_date", "daily_rate",
                 "discount_rate", "status", "notes"]
-    accepted = classified.filter(F.size("reasons") == 0).select(*out_cols)
-    rejected = classified.filter(F.size("reasons") > 0).select(*out_cols, "errors", "reasons")
-    for frame, path in ((accepted, bookings_path), (rejected, quarantine_path)):
-        (frame.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("source_file").parquet(path))
+
+    done = _loaded_files(spark, bookings_path)
+    fresh = classified.filter(~F.col("source_file").isin(sorted(done))) if done else classified
+    stage = f"{bookings_path}/_staging/{uuid.uuid4().hex}"
+    (fresh.filter(F.size("reasons") == 0).select(*out_cols)
+     .write.partitionBy("source_file").parquet(f"{stage}/bookings"))
+    (fresh.filter(F.size("reasons") > 0).select(*out_cols, "errors", "reasons")
+     .write.partitionBy("source_file").parquet(f"{stage}/quarantine"))
+    fs, _ = filesystem(spark, stage)
+    files = set()
+    for part, target in (("bookings", bookings_path), ("quarantine", quarantine_path)):
+        for name in list_children(spark, f"{stage}/{part}"):
+            if name.startswith("source_file="):
+                rename_into(spark, f"{stage}/{part}/{name}", f"{target}/{name}")
+                files.add(name)
+    for name in sorted(files):
+        _, mark = filesystem(spark, f"{bookings_path}/_loaded/{name}")
+        fs.mkdirs(mark)
     return (classified.groupBy("source_file").agg(
         F.sum("_n").cast("bigint").alias("rows_read"),
         F.count_if(F.size("reasons") == 0).alias("rows_loaded"),

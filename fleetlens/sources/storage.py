@@ -60,18 +60,20 @@ def read_version(spark: SparkSession, table_path: str, version: int | None = Non
 
 
 def commit_version(df: DataFrame, table_path: str, version: int) -> str:
-    """Write ``df`` as ``version``, replacing an earlier attempt at the same version.
+    """Write ``df`` as ``version`` unless that version is already committed.
 
-    The data lands in a unique staging folder first and is renamed into place
-    only when completely written.
+    Versions are write-once: callers rebuild a version only from the same
+    inputs (a replayed micro-batch), so an existing one is kept as it is. The
+    data lands in a unique staging folder first and is renamed into place only
+    when completely written.
     """
     spark = df.sparkSession
-    stage = f"{table_path.rstrip('/')}/_staging/{uuid.uuid4().hex}"
-    df.write.parquet(stage)
     target = version_path(table_path, version)
     fs, dst = filesystem(spark, target)
     if fs.exists(dst):
-        fs.delete(dst, True)
+        return target
+    stage = f"{table_path.rstrip('/')}/_staging/{uuid.uuid4().hex}"
+    df.write.parquet(stage)
     _, src = filesystem(spark, stage)
     if not fs.rename(src, dst):
         raise RuntimeError(f"could not publish {stage} as {target}")
@@ -92,29 +94,19 @@ def publish_folder(df: DataFrame, folder: str) -> str:
     return folder
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Atomically replace a small text file (write aside, then rename)."""
-    fs, dst = filesystem(spark, path)
-    _, tmp = filesystem(spark, f"{path}._{uuid.uuid4().hex}")
-    out = fs.create(tmp, True)
-    out.write(bytearray(text.encode("utf-8")))
-    out.close()
-    if fs.exists(dst):
-        fs.delete(dst, False)
-    fs.rename(tmp, dst)
+def list_children(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the entries of ``folder`` (empty when it does not exist)."""
+    fs, root = filesystem(spark, folder)
+    if not fs.exists(root):
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(root))
 
 
-def read_text(spark: SparkSession, path: str) -> str | None:
-    fs, src = filesystem(spark, path)
-    if not fs.exists(src):
-        return None
-    stream = fs.open(src)
-    jvm = spark.sparkContext._jvm
-    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-    lines = []
-    line = reader.readLine()
-    while line is not None:
-        lines.append(line)
-        line = reader.readLine()
-    reader.close()
-    return "\n".join(lines)
+def rename_into(spark: SparkSession, source: str, target: str) -> bool:
+    """Move a fully written folder into its final place; False if the target exists."""
+    fs, dst = filesystem(spark, target)
+    if fs.exists(dst):
+        return False
+    _, src = filesystem(spark, source)
+    fs.mkdirs(dst.getParent())
+    return bool(fs.rename(src, dst))
