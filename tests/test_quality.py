@@ -53,3 +53,24 @@ def test_generic_checks_on_built_rows(spark):
     assert [(r.id, r.row_count) for r in check_unique(child, ["id"]).collect()] == [(3, 2)]
     assert [r.id for r in check_foreign_key(child, parent, ["parent_id"]).collect()] == [3]
     assert [r.id for r in check_rule(child, F.col("qty") > 0).collect()] == [2]
+
+
+def test_lower_quantiles_match_sorting_on_skewed_groups(spark):
+    import random
+    from fleetlens.operators.quantiles import lower_quantiles
+    rng = random.Random(3)
+    # Made-up values: one group holds most rows and many ties; one group is tiny; a NULL group.
+    rows = [("big", float(rng.randint(0, 50))) for _ in range(5000)]
+    rows += [("small", v) for v in (3.0, 1.0, 2.0)] + [(None, 7.0), (None, 9.0), ("big", None)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    qs = {"p50": 0.5, "p90": 0.9, "p99": 0.99, "p0": 0.0001}
+    got = {r.g: r for r in lower_quantiles(df, ["g"], "v", qs, accuracy=100).collect()}
+    groups = {}
+    for g, v in rows:
+        if v is not None:
+            groups.setdefault(g, []).append(v)
+    for g, vals in groups.items():
+        vals.sort()
+        for name, q in qs.items():
+            rank = max(1, -(-int(round(q * 10000)) * len(vals) // 10000))
+            assert getattr(got[g], name) == vals[rank - 1], (g, name)
