@@ -53,9 +53,10 @@ def rental_facts(agreements: DataFrame, fleet: DataFrame, branches: DataFrame,
         facts = facts.join(geo, "pickup_branch_id", "left")
     if needs & BOOKING_COLUMNS:
         facts = facts.join(reservations.select("reservation_id", "channel"), "reservation_id", "left")
-    facts = facts.withColumn("pickup_date", F.to_date("pickup_at"))
-    present = set(facts.columns)
-    return facts.select(*[c for c in FACT_COLUMNS if c in present], *extra)
+    present = set(facts.columns) | {"pickup_date"}
+    columns = [F.to_date("pickup_at").alias("pickup_date") if c == "pickup_date" else F.col(c)
+               for c in FACT_COLUMNS if c in present]
+    return facts.select(*columns, *extra)
 
 
 def filter_facts(facts: DataFrame, start: str | None = None, end: str | None = None,

@@ -16,7 +16,7 @@ from fleetlens.functions.money import cents
 from fleetlens.operators.versions import closed_agreements
 
 
-def billable_days(pickup: Column, returned: Column) -> Column:
+def billable_days(pickup: str | Column, returned: str | Column) -> Column:
     """Started 24-hour periods between two timestamps, never below 1."""
     micros = micros_between(pickup, returned)
     started = F.floor((micros + F.lit(MICROS_PER_DAY - 1)) / F.lit(MICROS_PER_DAY))
@@ -25,14 +25,16 @@ def billable_days(pickup: Column, returned: Column) -> Column:
 
 def add_prices(rentals: DataFrame) -> DataFrame:
     """Add rental_days, net, tax and gross to rows holding pickup/return and rates."""
-    days = billable_days(F.col("pickup_at"), F.col("returned_at"))
-    net = cents(days.cast("decimal(10,0)") * F.col("daily_rate")
+    days = billable_days("pickup_at", "returned_at")
+    net = cents(F.col("rental_days").cast("decimal(10,0)") * F.col("daily_rate")
                 * (F.lit(1) - F.col("discount_rate")))
-    return (rentals
-            .withColumn("rental_days", days)
-            .withColumn("net", net)
-            .withColumn("tax", cents(F.col("net") * F.col("tax_rate")))
-            .withColumn("gross", (F.col("net") + F.col("tax")).cast("decimal(18,2)")))
+    tax = cents(F.col("net") * F.col("tax_rate"))
+    # Each stage refers to the previous one's columns, so no expression is copied
+    # into the next and plan analysis stays cheap.
+    return (rentals.select("*", days.alias("rental_days"))
+            .select("*", net.alias("net"))
+            .select("*", tax.alias("tax"))
+            .select("*", (F.col("net") + F.col("tax")).cast("decimal(18,2)").alias("gross")))
 
 
 def priced_rentals(agreements: DataFrame) -> DataFrame:

@@ -23,10 +23,10 @@ def _latest_first():
 
 def latest_versions(agreements: DataFrame) -> DataFrame:
     """One row per agreement_id: its latest version (VOID kept)."""
-    return (agreements
-            .withColumn("_version_rank", F.row_number().over(_latest_first()))
+    columns = agreements.columns
+    return (agreements.select("*", F.row_number().over(_latest_first()).alias("_version_rank"))
             .filter(F.col("_version_rank") == 1)
-            .drop("_version_rank"))
+            .select(*columns))
 
 
 def current_agreements(agreements: DataFrame) -> DataFrame:

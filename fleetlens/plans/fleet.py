@@ -62,7 +62,7 @@ def vehicle_idle_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
     periods = _current_periods(Tables(spark, base_dir).agreements)
     scanned = prior_max(periods, "vehicle_id", ["pickup_at", "agreement_id"],
                         F.col("end"), "_prev_end", month_bucket("pickup_at"))
-    gap = micros_between(F.col("_prev_end"), F.col("pickup_at"))
+    gap = micros_between("_prev_end", "pickup_at")
     positive = F.when(gap > 0, gap / F.lit(float(MICROS_PER_HOUR)))
     per_vehicle = scanned.groupBy("vehicle_id").agg(
         F.count(F.lit(1)).alias("rentals"),
@@ -131,7 +131,7 @@ def fleet_utilization(spark: SparkSession, base_dir: str, start: str = "2024-01-
         F.greatest(p_start, F.col("in_fleet_on").cast("timestamp_ntz")).alias("_svc_from"),
         F.least(p_end, F.coalesce(F.col("out_of_fleet_on").cast("timestamp_ntz"), p_end))
         .alias("_svc_to"))
-    capacity_micros = F.greatest(F.lit(0), micros_between(F.col("_svc_from"), F.col("_svc_to")))
+    capacity_micros = F.greatest(F.lit(0), micros_between("_svc_from", "_svc_to"))
     capacity = fleet.groupBy("class_code").agg(
         F.count(F.lit(1)).alias("vehicles"),
         F.coalesce(F.sum(capacity_micros), F.lit(0)).alias("_cap"))
@@ -318,7 +318,7 @@ def peak_concurrent_rentals(spark: SparkSession, base_dir: str) -> DataFrame:
               .join(opening, ["pickup_branch_id", "day"], "inner")
               .withColumn("open_rentals", F.col("_opening") + F.col("_in_day")))
     best = F.max(F.struct(F.col("open_rentals"),
-                          (-epoch_micros(F.col("ts"))).alias("_neg"),
+                          (-epoch_micros("ts")).alias("_neg"),
                           F.col("ts")))
     return (counts.groupBy("pickup_branch_id").agg(best.alias("_best"))
             .select("pickup_branch_id", F.col("_best.open_rentals").cast("bigint").alias("peak"),
@@ -592,7 +592,7 @@ def late_returns(spark: SparkSession, base_dir: str, grace_minutes: int = 59) ->
     """
     closed = (latest_versions(Tables(spark, base_dir).agreements)
               .filter((F.col("status") == "CLOSED") & F.col("returned_at").isNotNull()))
-    late = micros_between(F.col("due_back_at"), F.col("returned_at"))
+    late = micros_between("due_back_at", "returned_at")
     hours = F.floor((late + F.lit(MICROS_PER_HOUR - 1)) / F.lit(MICROS_PER_HOUR)).cast("bigint")
     fee = F.when(F.col("late_hours") > 3, F.col("daily_rate")).otherwise(
         F.col("late_hours").cast("decimal(20,0)") * F.col("daily_rate") / F.lit(4))

@@ -19,7 +19,7 @@ NUMERIC = ["prepaid_flag", "lead_days", "log_lead_days", "quoted_rate", "has_pro
 
 def booking_features(reservations: DataFrame) -> DataFrame:
     """Features known at booking time (no status or cancellation fields)."""
-    lead = days_between(F.col("booked_at"), F.col("pickup_due_at"))
+    lead = days_between("booked_at", "pickup_due_at")
     weekday = F.dayofweek("pickup_due_at")
     return reservations.select(
         "reservation_id", "status", "pickup_due_at",

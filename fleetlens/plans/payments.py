@@ -82,14 +82,14 @@ def duplicate_captures(spark: SparkSession, base_dir: str, window_seconds: int =
     bucket = F.date_trunc("day", F.col("paid_at"))
     stamp = F.struct("paid_at", "payment_id")
     prev = prior_max(pays, "_key", order, stamp, "_prev", bucket)
-    gap = micros_between(F.col("_prev.paid_at"), F.col("paid_at"))
+    gap = micros_between("_prev.paid_at", "paid_at")
     flagged = prev.withColumn("_dup", F.coalesce(gap <= window_seconds * 1_000_000, F.lit(False)))
     starts = prior_max(flagged, "_key", order, F.when(~F.col("_dup"), stamp), "_start", bucket)
     original = F.when(~F.col("_dup"), stamp).otherwise(F.col("_start"))
     return (starts.filter("_dup").withColumn("_first", original)
             .select("payment_id", "agreement_id", "amount",
                     F.col("_first.payment_id").alias("original_payment_id"),
-                    F.floor(micros_between(F.col("_first.paid_at"), F.col("paid_at"))
+                    F.floor(micros_between("_first.paid_at", "paid_at")
                             / F.lit(1_000_000)).cast("bigint").alias("seconds_after")))
 
 
@@ -135,7 +135,7 @@ def payment_failures(spark: SparkSession, base_dir: str, within_hours: int = 24)
     has_ref = F.coalesce("agreement_id", "reservation_id").isNotNull()
     rows = (pays.filter(F.col("status").isin("FAILED", "SUCCEEDED"))
             .select("method", "paid_at", "status", ref.alias("_ref"), has_ref.alias("_has_ref"),
-                    epoch_micros(F.col("paid_at")).alias("_t"),
+                    epoch_micros("paid_at").alias("_t"),
                     (F.col("status") == "SUCCEEDED").alias("_ok")))
     later_success = F.when(F.col("_ok"), -F.col("_t"))
     scanned = prior_max(rows, "_ref", [F.col("_t").desc(), F.col("_ok").asc()],

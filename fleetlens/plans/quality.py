@@ -381,7 +381,7 @@ def late_export_audit(spark: SparkSession, base_dir: str, limit_minutes: int = 1
     """Export delay per month of change: median, 99th percentile, late and negative rows."""
     rows = (Tables(spark, base_dir).agreements.distinct()
             .select(month_start("updated_at").alias("month"),
-                    minutes_between(F.col("updated_at"), F.col("exported_at")).alias("delay")))
+                    minutes_between("updated_at", "exported_at").alias("delay")))
     counts = rows.groupBy("month").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("delay") > limit_minutes).alias("late_rows"),
