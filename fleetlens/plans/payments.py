@@ -24,7 +24,7 @@ def reconcile(agreements: DataFrame, payments: DataFrame) -> DataFrame:
     equi-joins on disjoint payment sets, so no payment is counted twice.
     """
     rentals = priced_rentals(agreements).select(
-        "agreement_id", "reservation_id", "pickup_branch_id", "returned_at", "gross")
+        "agreement_id", "reservation_id", "renter_id", "pickup_branch_id", "returned_at", "gross")
     money = (payments.distinct()
              .filter((F.col("status") == "SUCCEEDED") & F.col("kind").isin(COLLECTED_KINDS))
              .select("agreement_id", "reservation_id", "amount"))

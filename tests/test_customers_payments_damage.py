@@ -118,3 +118,20 @@ def test_damage_text_search_matches_brute_force(spark, odd_dir):
 
 def test_fold_text_strips_accents_and_sharp_s():
     assert fold_text("Éclat Straße RAYÛRE") == "eclat strasse rayure"
+
+
+def test_renter_risk_profile_rolls_up_every_record(spark, odd_dir):
+    from pyspark.sql import functions as F
+    from fleetlens.plans import revenue
+    profile = customers.renter_risk_profile(spark, odd_dir)
+    people = customers.renter_dedup(spark, odd_dir)
+    assert profile.count() == people.select("person_id").distinct().count()
+    totals = profile.agg(F.sum("renter_records"), F.sum("rentals"), F.sum("late_returns")).first()
+    assert totals[0] == people.count()
+    priced = revenue.price_agreements(spark, odd_dir).count()
+    renters = {r.renter_id for r in people.select("renter_id").collect()}
+    facts = revenue.rental_facts(spark, odd_dir).collect()
+    assert totals[1] == sum(1 for r in facts if r.renter_id in renters) <= priced
+    from fleetlens.plans.fleet import late_returns
+    late = {r.agreement_id for r in late_returns(spark, odd_dir).collect()}
+    assert totals[2] == sum(1 for r in facts if r.agreement_id in late and r.renter_id in renters)
