@@ -129,18 +129,23 @@ def payment_failures(spark: SparkSession, base_dir: str, within_hours: int = 24)
     two-level scan.
     """
     pays = Tables(spark, base_dir).payments
-    by_agreement = F.col("agreement_id").isNotNull()
-    ref = F.concat_ws("|", F.when(by_agreement, F.lit("a")).otherwise(F.lit("r")),
-                      F.coalesce("agreement_id", "reservation_id").cast("string"), F.col("kind"))
-    has_ref = F.coalesce("agreement_id", "reservation_id").isNotNull()
+    by_agreement = F.concat_ws("|", F.lit("a"), F.col("agreement_id").cast("string"), "kind")
+    by_reservation = F.concat_ws("|", F.lit("r"), F.col("reservation_id").cast("string"), "kind")
+    # A failure is followed up under its agreement, or under its reservation when it
+    # has no agreement; a success counts under every reference it carries.
+    failure_ref = F.array(F.when(F.col("agreement_id").isNotNull(), by_agreement)
+                          .when(F.col("reservation_id").isNotNull(), by_reservation))
+    success_refs = F.array(F.when(F.col("agreement_id").isNotNull(), by_agreement),
+                           F.when(F.col("reservation_id").isNotNull(), by_reservation))
+    ok = F.col("status") == "SUCCEEDED"
     rows = (pays.filter(F.col("status").isin("FAILED", "SUCCEEDED"))
-            .select("method", "paid_at", "status", ref.alias("_ref"), has_ref.alias("_has_ref"),
-                    epoch_micros("paid_at").alias("_t"),
-                    (F.col("status") == "SUCCEEDED").alias("_ok")))
+            .select("method", "paid_at", ok.alias("_ok"), epoch_micros("paid_at").alias("_t"),
+                    F.explode(F.when(ok, success_refs).otherwise(failure_ref)).alias("_ref"))
+            .filter(~(F.col("_ok") & F.col("_ref").isNull())))
     later_success = F.when(F.col("_ok"), -F.col("_t"))
     scanned = prior_max(rows, "_ref", [F.col("_t").desc(), F.col("_ok").asc()],
                         later_success, "_neg_next", -F.floor(F.col("_t") / F.lit(86_400_000_000)))
-    recovered = (F.col("_has_ref") & F.col("_neg_next").isNotNull()
+    recovered = (F.col("_ref").isNotNull() & F.col("_neg_next").isNotNull()
                  & (-F.col("_neg_next") <= F.col("_t") + F.lit(within_hours * 3_600_000_000)))
     failed = scanned.filter(~F.col("_ok")).withColumn("_recovered", F.coalesce(recovered, F.lit(False)))
     agg = (failed.groupBy("method", month_start("paid_at").alias("month"))
@@ -154,7 +159,7 @@ r AS (SELECT f.payment_id, f.method, f.paid_at, EXISTS (
         SELECT 1 FROM payments s WHERE s.status = 'SUCCEEDED' AND s.kind = f.kind
           AND s.paid_at > f.paid_at AND s.paid_at <= f.paid_at + INTERVAL 24 HOUR
           AND ((f.agreement_id IS NOT NULL AND s.agreement_id = f.agreement_id)
-               OR (f.agreement_id IS NULL AND s.agreement_id IS NULL AND s.reservation_id = f.reservation_id))
+               OR (f.agreement_id IS NULL AND s.reservation_id = f.reservation_id))
       ) AS recovered FROM f)
 SELECT method, CAST(date_trunc('month', paid_at) AS DATE) AS month, count(*) AS failed,
   count(*) FILTER (WHERE recovered) AS recovered, count(*) FILTER (WHERE recovered) / count(*) AS recovery_rate

@@ -131,3 +131,26 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, sf_dir):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert before == after
+
+
+def test_payment_recovery_rules(spark, sf_dir):
+    from decimal import Decimal
+    from fleetlens.plans import payments
+    schema = spark.read.parquet(os.path.join(sf_dir, "payments.parquet")).schema
+    # Made-up payment attempts: (id, agreement, reservation, time, kind, status).
+    attempts = [
+        (1, None, 7, "2024-03-01 10:00", "PREPAYMENT", "FAILED"),
+        (2, 5, 7, "2024-03-01 11:00", "PREPAYMENT", "SUCCEEDED"),   # same reservation: recovers 1
+        (3, 9, None, "2024-03-02 10:00", "CAPTURE", "FAILED"),
+        (4, 9, None, "2024-03-02 10:00", "CAPTURE", "SUCCEEDED"),   # same instant: not after
+        (5, 9, None, "2024-03-03 10:01", "CAPTURE", "SUCCEEDED"),   # over 24 hours later
+        (6, 8, None, "2024-03-04 10:00", "CAPTURE", "FAILED"),
+        (7, 8, None, "2024-03-05 10:00", "CAPTURE", "SUCCEEDED"),   # exactly 24 hours: recovers 6
+        (8, None, None, "2024-03-06 10:00", "DEPOSIT_HOLD", "FAILED"),
+    ]
+    rows = [(pid, agr, res, 1, ts(t), kind, Decimal("10.00"), "CARD", status, "1234", f"P{pid}")
+            for pid, agr, res, t, kind, status in attempts]
+    folder = tempfile.mkdtemp(prefix="pay-")
+    spark.createDataFrame(rows, schema).write.parquet(f"{folder}/payments.parquet")
+    got = {r.month: (r.failed, r.recovered) for r in payments.payment_failures(spark, folder).collect()}
+    assert got == {dt.date(2024, 3, 1): (4, 2)}
