@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from fleetlens.operators.constraints import orphans
 from fleetlens.operators.versions import latest_versions
 from fleetlens.session import storage_root
-from fleetlens.sources.storage import (commit_version, has_children, latest_version,
-                                      list_versions, publish_folder, read_version)
+from fleetlens.sources.storage import (commit_version, filesystem, has_children,
+                                      latest_version, list_versions, read_version,
+                                      rename_into)
 from fleetlens.sources.tables import Tables
 
 POPULATE_REQUIRED = ["agreement_id", "renter_id", "vehicle_id", "pickup_branch_id", "pickup_at",
@@ -66,18 +67,29 @@ def agreement_batch_report(batch: DataFrame, stored: DataFrame | None, fleet: Da
 def append_if_valid(spark: SparkSession, batch: DataFrame, store_path: str, parents: Tables) -> DataFrame:
     """Validate ``batch`` and append it to the store only if nothing is violated.
 
-    The report is computed (it is one row per constraint) before anything is
-    written, and the batch lands in the store as one new folder renamed into
-    place, so a failed or rejected load leaves the store unchanged.
+    The batch is first written to a staging folder and the checks run on that
+    written copy, so the rows published are exactly the rows validated. The
+    report (one row per constraint) is computed before anything is published;
+    a passing batch becomes one new folder of the store by rename, a failing
+    one is removed from staging, so the store never changes on a failed load.
     """
+    store_path = store_path.rstrip("/")
     stored = None
     if has_children(spark, store_path, "batch="):
         stored = spark.read.parquet(store_path).drop("batch")
-    report_rows = agreement_batch_report(batch, stored, parents.fleet, parents.renters,
+    load_id = uuid.uuid4().hex
+    stage = f"{store_path}/_staging/{load_id}"
+    batch.write.parquet(stage)
+    staged = spark.read.parquet(stage)
+    report_rows = agreement_batch_report(staged, stored, parents.fleet, parents.renters,
                                          parents.rental_branches).collect()
     report = spark.createDataFrame(report_rows, "constraint_name string, kind string, violating_rows bigint")
     if all(r.violating_rows == 0 for r in report_rows):
-        publish_folder(batch, f"{store_path.rstrip('/')}/batch={uuid.uuid4().hex}")
+        if not rename_into(spark, stage, f"{store_path}/batch={load_id}"):
+            raise RuntimeError(f"could not publish batch {load_id}")
+    else:
+        fs, staged_path = filesystem(spark, stage)
+        fs.delete(staged_path, True)
     return report
 
 

@@ -80,20 +80,6 @@ def commit_version(df: DataFrame, table_path: str, version: int) -> str:
     return target
 
 
-def publish_folder(df: DataFrame, folder: str) -> str:
-    """Write ``df`` under a fresh staging name and rename it to ``folder`` (new)."""
-    spark = df.sparkSession
-    parent = folder.rstrip("/").rsplit("/", 1)[0]
-    stage = f"{parent}/_staging/{uuid.uuid4().hex}"
-    df.write.parquet(stage)
-    fs, dst = filesystem(spark, folder)
-    _, src = filesystem(spark, stage)
-    fs.mkdirs(dst.getParent())
-    if not fs.rename(src, dst):
-        raise RuntimeError(f"could not publish {stage} as {folder}")
-    return folder
-
-
 def list_children(spark: SparkSession, folder: str) -> list[str]:
     """Names of the entries of ``folder`` (empty when it does not exist)."""
     fs, root = filesystem(spark, folder)
