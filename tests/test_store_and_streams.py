@@ -103,3 +103,44 @@ def test_stream_hourly_pickups_matches_batch_definition(spark, odd_dir):
                 .groupBy(F.col("f.pickup_branch_id").alias("pickup_branch_id"),
                          hour.alias("window_start")).agg(F.count(F.lit(1)).alias("pickups")))
     assert _rows(got) == _rows(expected)
+
+
+def _two_phase(spark, odd_dir, run):
+    """Run a stream on half the export files, add the rest, run it again from
+    the same checkpoint; return the source folder and the work folder."""
+    source = _split_source(spark, odd_dir)
+    files = sorted(f for f in os.listdir(source) if f.endswith(".parquet"))
+    live = tempfile.mkdtemp(prefix="live-")
+    work = tempfile.mkdtemp(prefix="restart-")
+    for name in files[: len(files) // 2]:
+        shutil.copy(os.path.join(source, name), live)
+    run(live, work, False)
+    for name in files[len(files) // 2:]:
+        shutil.copy(os.path.join(source, name), live)
+    run(live, work, True)
+    return source, work
+
+
+def test_open_rentals_resume_after_restart(spark, odd_dir):
+    source, work = _two_phase(spark, odd_dir, lambda live, w, last: streams.track_open_rentals(
+        spark, live, f"{w}/out", f"{w}/cp", 1))
+    latest = latest_versions(spark.read.parquet(source)).filter(F.col("status") == "OPEN")
+    expected = latest.groupBy("pickup_branch_id").agg(
+        F.count(F.lit(1)).alias("open_rentals"), F.min("pickup_at").alias("oldest_pickup_at"))
+    assert _rows(read_version(spark, f"{work}/out")) == _rows(expected)
+
+
+def test_hourly_pickups_resume_after_restart_without_double_counting(spark, odd_dir):
+    source, work = _two_phase(spark, odd_dir, lambda live, w, last: streams.count_hourly_pickups(
+        spark, live, f"{w}/w", f"{w}/cp", max_files_per_trigger=1, flush_at_end=last))
+    got = spark.read.parquet(f"{work}/w/*").select("pickup_branch_id", "window_start", "pickups")
+    assert got.count() == got.select("pickup_branch_id", "window_start").distinct().count()
+    rows = spark.read.parquet(source)
+    firsts = rows.groupBy("agreement_id").agg(F.min(F.struct(
+        "exported_at", "updated_at", "pickup_at", "pickup_branch_id")).alias("f"))
+    hour = F.date_trunc("hour", F.col("f.pickup_at"))
+    expected = (firsts.filter(F.col("f.exported_at") < hour + F.expr("INTERVAL 1 HOUR")
+                              + F.expr("INTERVAL 7 DAYS"))
+                .groupBy(F.col("f.pickup_branch_id").alias("pickup_branch_id"),
+                         hour.alias("window_start")).agg(F.count(F.lit(1)).alias("pickups")))
+    assert _rows(got) == _rows(expected)
