@@ -6,8 +6,9 @@ priced rentals. Spark sizes each dimension at planning time and again at
 runtime (adaptive execution): the fixed-size branch list is broadcast, while
 fleet and reservations, which grow with the business, are broadcast only while
 they stay under ``spark.sql.autoBroadcastJoinThreshold`` and are otherwise
-sort-merge joined. Walk-in rentals carry a null reservation_id; if they pile up
-in one join partition, adaptive skew-join splitting breaks it up.
+sort-merge joined, with adaptive skew-join splitting for hot keys. Walk-in
+rentals (NULL reservation_id) are salted so they never pile up in one
+partition of the booking join.
 """
 
 from __future__ import annotations
@@ -52,7 +53,16 @@ def rental_facts(agreements: DataFrame, fleet: DataFrame, branches: DataFrame,
                               "branch_code", "country_code", "region_name")
         facts = facts.join(geo, "pickup_branch_id", "left")
     if needs & BOOKING_COLUMNS:
-        facts = facts.join(reservations.select("reservation_id", "channel"), "reservation_id", "left")
+        # Walk-ins (NULL reservation_id) can never match. Instead of letting them all
+        # hash into one shuffle partition, they get a salted key plus a flag that no
+        # reservation carries, so they spread out and still find no partner.
+        walk_in = F.col("reservation_id").isNull()
+        salt = F.pmod(F.xxhash64("agreement_id"), F.lit(1024))
+        keyed = facts.select("*", F.coalesce("reservation_id", salt).alias("_res_key"),
+                             walk_in.alias("_walk_in"))
+        channels = reservations.select(F.col("reservation_id").alias("_res_key"),
+                                       F.lit(False).alias("_walk_in"), "channel")
+        facts = keyed.join(channels, ["_res_key", "_walk_in"], "left").drop("_res_key", "_walk_in")
     present = set(facts.columns) | {"pickup_date"}
     columns = [F.to_date("pickup_at").alias("pickup_date") if c == "pickup_date" else F.col(c)
                for c in FACT_COLUMNS if c in present]
