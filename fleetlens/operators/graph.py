@@ -28,13 +28,16 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str, key: str
         key_labels = (edges.join(labels, node)
                       .groupBy(key).agg(F.min("component").alias("_key_label")))
         offered = (edges.join(key_labels, key)
-                   .select(node, F.col("_key_label").alias("component")))
-        updated = (labels.unionByName(offered).groupBy(node)
-                   .agg(F.min("component").alias("component"))
+                   .select(node, F.col("_key_label").alias("component"),
+                           F.lit(None).cast(labels.schema["component"].dataType).alias("_old")))
+        # The node's current label travels through the same aggregation, so a
+        # change is seen without joining the new labels back to the old ones.
+        updated = (labels.select(node, "component", F.col("component").alias("_old"))
+                   .unionByName(offered).groupBy(node)
+                   .agg(F.min("component").alias("component"), F.max("_old").alias("_old"))
                    .checkpoint(eager=True))
-        changed = (updated.join(labels.withColumnRenamed("component", "_old"), node)
-                   .filter(F.col("component") < F.col("_old")).limit(1).count())
-        labels = updated
+        changed = updated.filter(F.col("component") < F.col("_old")).limit(1).count()
+        labels = updated.select(node, "component")
         if changed == 0:
             return labels
     raise RuntimeError(f"components did not settle within {max_rounds} rounds")
