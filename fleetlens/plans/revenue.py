@@ -446,8 +446,8 @@ FROM j JOIN s USING (cohort) GROUP BY j.cohort, j.month_offset, s.cohort_size"""
 
 # --- rate leakage ---------------------------------------------------------------
 
-def rate_card_asof(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each priced rental's charged daily rate against the rate card in force at pickup.
+def rentals_with_cards(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Priced rentals with the rate card in force at pickup (``_card``, NULL if none).
 
     The card in force is the latest valid_from on or before the pickup date for
     the rental's branch and class (larger rate_card_id on ties). The as-of match
@@ -459,7 +459,7 @@ def rate_card_asof(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     rentals = (priced_rentals(t.agreements)
                .select("agreement_id", "pickup_branch_id", "vehicle_id", "daily_rate",
-                       "rental_days", F.to_date("pickup_at").alias("_day"))
+                       "rental_days", "net", F.to_date("pickup_at").alias("_day"))
                .join(t.fleet.select("vehicle_id", "class_code"), "vehicle_id", "left"))
     cards = t.rate_cards.select(F.col("branch_id").alias("_branch"),
                                 F.col("class_code").alias("_class"), "valid_from",
@@ -467,11 +467,18 @@ def rate_card_asof(spark: SparkSession, base_dir: str) -> DataFrame:
     in_force = ((rentals["pickup_branch_id"] == cards["_branch"])
                 & (rentals["class_code"] == cards["_class"])
                 & (cards["valid_from"] <= rentals["_day"]))
-    best = (rentals.join(cards, in_force, "left")
-            .groupBy("agreement_id", "daily_rate", "rental_days")
+    return (rentals.join(cards, in_force, "left")
+            .groupBy("agreement_id", "pickup_branch_id", "class_code", "_day", "daily_rate",
+                     "rental_days", "net")
             .agg(F.max(F.when(F.col("rate_card_id").isNotNull(),
                               F.struct("valid_from", "rate_card_id", "_card_rate")))
                  .alias("_card")))
+
+
+def rate_card_asof(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each priced rental's charged daily rate against the rate card in force at
+    pickup, with the leakage when the rental was charged less."""
+    best = rentals_with_cards(spark, base_dir)
     card_rate = F.col("_card._card_rate")
     leakage = (F.when(card_rate.isNull(), F.lit(None))
                .when(F.col("daily_rate") < card_rate,
@@ -483,6 +490,15 @@ def rate_card_asof(spark: SparkSession, base_dir: str) -> DataFrame:
                        leakage.cast(MONEY).alias("leakage"))
 
 
+def rate_card_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Branch and class pairs whose rentals had no rate card in force at pickup:
+    how many, over which pickup dates, and the revenue priced without a card."""
+    uncovered = rentals_with_cards(spark, base_dir).filter(F.col("_card").isNull())
+    return (uncovered.groupBy("pickup_branch_id", "class_code")
+            .agg(F.count(F.lit(1)).alias("rentals"), F.min("_day").alias("first_pickup"),
+                 F.max("_day").alias("last_pickup"), money_sum("net").alias("revenue")))
+
+
 RATE_CARD_ASOF_SQL = "WITH" + CURRENT_AGREEMENTS_CTE + """,
 r AS (SELECT p.agreement_id, p.pickup_branch_id, f.class_code, CAST(p.pickup_at AS DATE) AS d,
         p.daily_rate, p.rental_days FROM priced p LEFT JOIN fleet f ON f.vehicle_id = p.vehicle_id),
@@ -495,3 +511,13 @@ SELECT r.agreement_id, c.rate_card_id, r.daily_rate, c.card_rate,
   CAST(CASE WHEN c.card_rate IS NULL THEN NULL WHEN r.daily_rate < c.card_rate
             THEN r.rental_days * (c.card_rate - r.daily_rate) ELSE 0 END AS DECIMAL(18,2)) AS leakage
 FROM r LEFT JOIN c ON c.agreement_id = r.agreement_id AND c.rn = 1"""
+
+
+RATE_CARD_GAPS_SQL = "WITH" + CURRENT_AGREEMENTS_CTE + """,
+r AS (SELECT p.agreement_id, p.pickup_branch_id, f.class_code, CAST(p.pickup_at AS DATE) AS d, p.net
+      FROM priced p LEFT JOIN fleet f ON f.vehicle_id = p.vehicle_id)
+SELECT pickup_branch_id, class_code, count(*) AS rentals, min(d) AS first_pickup, max(d) AS last_pickup,
+       CAST(coalesce(sum(net), 0) AS DECIMAL(18,2)) AS revenue
+FROM r WHERE NOT EXISTS (SELECT 1 FROM rate_cards rc WHERE rc.branch_id = r.pickup_branch_id
+                         AND rc.class_code = r.class_code AND rc.valid_from <= r.d)
+GROUP BY ALL"""

@@ -84,3 +84,8 @@ def test_sheet_vs_system_match_reasons(spark, sf_dir):
 def test_rate_card_asof_matches_reference_sql(spark, sf_dir, odd_dir):
     assert_same_rows(revenue.rate_card_asof(spark, sf_dir), revenue.RATE_CARD_ASOF_SQL, sf_dir)
     assert_same_rows(revenue.rate_card_asof(spark, odd_dir), revenue.RATE_CARD_ASOF_SQL, odd_dir)
+
+
+def test_rate_card_gaps_match_reference_sql(spark, sf_dir, odd_dir):
+    assert_same_rows(revenue.rate_card_gaps(spark, sf_dir), revenue.RATE_CARD_GAPS_SQL, sf_dir)
+    assert_same_rows(revenue.rate_card_gaps(spark, odd_dir), revenue.RATE_CARD_GAPS_SQL, odd_dir)
