@@ -12,7 +12,7 @@ SELECT channel, count(*) AS reservations,
        count_if(status = 'COMPLETED') AS completed,
        CAST(sum(quoted_daily_rate) AS DECIMAL(18,2)) AS quoted_value
 FROM reservations
-WHERE pickup_due_at >= :start AND pickup_due_at < :end
+WHERE pickup_due_at >= CAST(:start AS TIMESTAMP_NTZ) AND pickup_due_at < CAST(:end AS TIMESTAMP_NTZ)
 GROUP BY channel"""
 
 
@@ -29,11 +29,12 @@ def run_query(spark: SparkSession, base_dir: str, sql: str = CHANNEL_MIX_SQL,
 
     Parameters are bound by Spark, never pasted into the text, and the statement
     goes through the same optimizer as the DataFrame jobs (pruning, pushdown).
+    The tables hold wall-clock times (TIMESTAMP_NTZ): pass times as text and
+    cast them in the statement, so no session time zone is involved.
     """
     register_tables(spark, base_dir)
     if params is None:
-        import datetime as dt
-        params = {"start": dt.datetime(2024, 1, 1), "end": dt.datetime(2025, 1, 1)}
+        params = {"start": "2024-01-01 00:00:00", "end": "2025-01-01 00:00:00"}
     return spark.sql(sql, args=params)
 
 

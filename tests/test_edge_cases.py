@@ -154,3 +154,14 @@ def test_payment_recovery_rules(spark, sf_dir):
     spark.createDataFrame(rows, schema).write.parquet(f"{folder}/payments.parquet")
     got = {r.month: (r.failed, r.recovered) for r in payments.payment_failures(spark, folder).collect()}
     assert got == {dt.date(2024, 3, 1): (4, 2)}
+
+
+def test_run_query_ignores_the_session_time_zone(spark, sf_dir):
+    from fleetlens.plans import sql
+    before = sorted(map(tuple, sql.run_query(spark, sf_dir).collect()))
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        after = sorted(map(tuple, sql.run_query(spark, sf_dir).collect()))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert before == after
