@@ -124,10 +124,10 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, sf_dir):
     from fleetlens.plans import payments
     jobs = [revenue.price_agreements, fleet.peak_concurrent_rentals, payments.payment_failures,
             fleet.late_returns]
-    before = [sorted(map(tuple, job(spark, sf_dir).collect())) for job in jobs]
+    before = [sorted(map(tuple, job(spark, sf_dir).collect()), key=repr) for job in jobs]
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")
     try:
-        after = [sorted(map(tuple, job(spark, sf_dir).collect())) for job in jobs]
+        after = [sorted(map(tuple, job(spark, sf_dir).collect()), key=repr) for job in jobs]
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert before == after
@@ -158,10 +158,10 @@ def test_payment_recovery_rules(spark, sf_dir):
 
 def test_run_query_ignores_the_session_time_zone(spark, sf_dir):
     from fleetlens.plans import sql
-    before = sorted(map(tuple, sql.run_query(spark, sf_dir).collect()))
+    before = sorted(map(tuple, sql.run_query(spark, sf_dir).collect()), key=repr)
     spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
     try:
-        after = sorted(map(tuple, sql.run_query(spark, sf_dir).collect()))
+        after = sorted(map(tuple, sql.run_query(spark, sf_dir).collect()), key=repr)
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert before == after
