@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetlens.operators.joins import left_join_nullable_key
 from fleetlens.operators.pricing import priced_rentals
 
 FACT_COLUMNS = [
@@ -53,16 +54,9 @@ def rental_facts(agreements: DataFrame, fleet: DataFrame, branches: DataFrame,
                               "branch_code", "country_code", "region_name")
         facts = facts.join(geo, "pickup_branch_id", "left")
     if needs & BOOKING_COLUMNS:
-        # Walk-ins (NULL reservation_id) can never match. Instead of letting them all
-        # hash into one shuffle partition, they get a salted key plus a flag that no
-        # reservation carries, so they spread out and still find no partner.
-        walk_in = F.col("reservation_id").isNull()
-        salt = F.pmod(F.xxhash64("agreement_id"), F.lit(1024))
-        keyed = facts.select("*", F.coalesce("reservation_id", salt).alias("_res_key"),
-                             walk_in.alias("_walk_in"))
-        channels = reservations.select(F.col("reservation_id").alias("_res_key"),
-                                       F.lit(False).alias("_walk_in"), "channel")
-        facts = keyed.join(channels, ["_res_key", "_walk_in"], "left").drop("_res_key", "_walk_in")
+        # Walk-ins have no reservation; their NULL keys are salted, not shuffled together.
+        facts = left_join_nullable_key(facts, reservations.select("reservation_id", "channel"),
+                                       "reservation_id", "agreement_id")
     present = set(facts.columns) | {"pickup_date"}
     columns = [F.to_date("pickup_at").alias("pickup_date") if c == "pickup_date" else F.col(c)
                for c in FACT_COLUMNS if c in present]

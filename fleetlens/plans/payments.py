@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions.dates import MICROS_PER_DAY, epoch_micros, micros_between, month_start, to_ts
 from fleetlens.functions.money import MONEY, ratio
 from fleetlens.operators.intervals import prior_max
+from fleetlens.operators.joins import left_join_nullable_key
 from fleetlens.operators.pricing import priced_rentals
 from fleetlens.plans.sql_fragments import CURRENT_AGREEMENTS_CTE
 from fleetlens.sources.tables import Tables
@@ -33,8 +34,8 @@ def reconcile(agreements: DataFrame, payments: DataFrame) -> DataFrame:
     by_reservation = (money.filter(F.col("agreement_id").isNull()
                                    & F.col("reservation_id").isNotNull())
                       .groupBy("reservation_id").agg(F.sum("amount").alias("_r")))
-    joined = (rentals.join(by_agreement, "agreement_id", "left")
-              .join(by_reservation, "reservation_id", "left"))
+    joined = left_join_nullable_key(rentals.join(by_agreement, "agreement_id", "left"),
+                                    by_reservation, "reservation_id", "agreement_id")
     collected = (F.coalesce("_a", F.lit(0)) + F.coalesce("_r", F.lit(0))).cast(MONEY)
     balance = (F.col("gross") - F.col("collected")).cast(MONEY)
     state = (F.when(F.abs("balance") <= F.lit(0.01).cast("decimal(3,2)"), "BALANCED")

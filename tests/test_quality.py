@@ -74,3 +74,14 @@ def test_lower_quantiles_match_sorting_on_skewed_groups(spark):
         for name, q in qs.items():
             rank = max(1, -(-int(round(q * 10000)) * len(vals) // 10000))
             assert getattr(got[g], name) == vals[rank - 1], (g, name)
+
+
+def test_left_join_nullable_key_keeps_every_left_row(spark):
+    from fleetlens.operators.joins import left_join_nullable_key
+    # Made-up rows: many NULL keys, one matching key, one unmatched key.
+    left = spark.createDataFrame([(i, None) for i in range(50)] + [(100, 1), (101, 2)],
+                                 "id int, ref int")
+    right = spark.createDataFrame([(1, "x"), (3, "y")], "ref int, label string")
+    got = {r.id: r.label for r in left_join_nullable_key(left, right, "ref", "id").collect()}
+    assert len(got) == 52 and got[100] == "x" and got[101] is None
+    assert all(got[i] is None for i in range(50))
