@@ -90,3 +90,24 @@ def test_no_cartesian_products(spark, sf_dir, job):
     plan = buffer.getvalue()
     assert "Physical Plan" in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def _formatted_plan(df) -> str:
+    buffer = io.StringIO()
+    with contextlib.redirect_stdout(buffer):
+        df.explain("formatted")
+    return buffer.getvalue()
+
+
+def test_filters_reach_the_parquet_scan(spark, sf_dir):
+    plan = _formatted_plan(fleet.fleet_age_profile(spark, sf_dir))
+    assert "PushedFilters: [IsNotNull(in_fleet_on), LessThanOrEqual(in_fleet_on" in plan
+
+
+def test_flagship_reads_only_the_columns_it_needs(spark, sf_dir):
+    plan = _formatted_plan(revenue.revenue_by(spark, sf_dir))
+    scans = [line for line in plan.splitlines() if line.startswith("ReadSchema:")]
+    agreements = [line for line in scans if "agreement_id" in line]
+    assert agreements and all("extras" not in line and "odometer" not in line
+                              and "reservation_id" not in line for line in agreements)
+    assert not any("reservations" in line for line in plan.splitlines() if "Location" in line)
