@@ -115,3 +115,44 @@ def sheet_vs_system_match(spark: SparkSession, base_dir: str) -> DataFrame:
     reason = (F.when(F.col("_has_renter").isNull(), "NO_RENTER")
               .when(F.col("_has_vehicle").isNull(), "NO_VEHICLE").otherwise("NO_AGREEMENT"))
     return flagged.select("source_file", "row_no", reason.alias("reason"))
+
+
+CONFORM_SHEET_ROWS_SQL = r"""
+WITH t AS (
+  SELECT source_file, row_no,
+    nullif(trim(booking_ref), '') AS booking_ref, nullif(trim(renter_email), '') AS renter_email,
+    nullif(trim(plate), '') AS plate, nullif(trim(pickup_date), '') AS pd,
+    nullif(trim(return_date), '') AS rd, nullif(trim(daily_rate), '') AS dr,
+    nullif(trim(discount), '') AS dc, nullif(trim(status), '') AS st
+  FROM sheet_rows),
+p AS (
+  SELECT *, coalesce(booking_ref = 'Booking Ref', false) AS hdr,
+    CASE WHEN regexp_full_match(pd, '\d{4}-\d{2}-\d{2}') THEN CAST(try_strptime(pd, '%Y-%m-%d') AS DATE)
+         WHEN regexp_full_match(pd, '\d{2}/\d{2}/\d{4}') THEN CAST(try_strptime(pd, '%d/%m/%Y') AS DATE)
+         WHEN regexp_full_match(pd, '\d{2}\.\d{2}\.\d{4} \d{2}:\d{2}') THEN CAST(try_strptime(pd, '%d.%m.%Y %H:%M') AS DATE)
+         WHEN regexp_full_match(pd, '\d+') AND length(pd) <= 7 AND CAST(pd AS INTEGER) <= 2958465
+              THEN CAST(DATE '1899-12-30' + CAST(pd AS INTEGER) AS DATE) END AS pdate,
+    CASE WHEN regexp_full_match(rd, '\d{4}-\d{2}-\d{2}') THEN CAST(try_strptime(rd, '%Y-%m-%d') AS DATE)
+         WHEN regexp_full_match(rd, '\d{2}/\d{2}/\d{4}') THEN CAST(try_strptime(rd, '%d/%m/%Y') AS DATE)
+         WHEN regexp_full_match(rd, '\d{2}\.\d{2}\.\d{4} \d{2}:\d{2}') THEN CAST(try_strptime(rd, '%d.%m.%Y %H:%M') AS DATE)
+         WHEN regexp_full_match(rd, '\d+') AND length(rd) <= 7 AND CAST(rd AS INTEGER) <= 2958465
+              THEN CAST(DATE '1899-12-30' + CAST(rd AS INTEGER) AS DATE) END AS rdate,
+    CASE WHEN regexp_full_match(regexp_replace(dr, '[€\s,]', '', 'g'), '-?\d+(\.\d+)?')
+         THEN TRY_CAST(regexp_replace(dr, '[€\s,]', '', 'g') AS DECIMAL(10,2)) END AS rate,
+    CASE WHEN dc IS NULL THEN CAST(0 AS DECIMAL(5,4))
+         WHEN regexp_full_match(dc, '\d+(\.\d+)?\s?%')
+              THEN TRY_CAST(CAST(regexp_extract(dc, '^(\d+(\.\d+)?)', 1) AS DECIMAL(18,6)) / 100 AS DECIMAL(5,4))
+         WHEN regexp_full_match(dc, '\d+(\.\d+)?') THEN TRY_CAST(dc AS DECIMAL(5,4)) END AS disc
+  FROM t)
+SELECT source_file, row_no, booking_ref, renter_email, plate,
+  CASE WHEN NOT hdr THEN pdate END AS pickup_date,
+  CASE WHEN NOT hdr THEN rdate END AS return_date,
+  CASE WHEN NOT hdr THEN rate END AS daily_rate,
+  CASE WHEN NOT hdr THEN disc END AS discount_rate,
+  CASE WHEN hdr THEN NULL WHEN upper(st) IN ('NO SHOW', 'NO-SHOW') THEN 'NO_SHOW' ELSE upper(st) END AS status,
+  CASE WHEN hdr THEN CAST([] AS VARCHAR[]) ELSE list_filter([
+    CASE WHEN pd IS NOT NULL AND pdate IS NULL THEN 'pickup_date' END,
+    CASE WHEN rd IS NOT NULL AND rdate IS NULL THEN 'return_date' END,
+    CASE WHEN dr IS NOT NULL AND rate IS NULL THEN 'daily_rate' END,
+    CASE WHEN dc IS NOT NULL AND disc IS NULL THEN 'discount' END], lambda x: x IS NOT NULL) END AS errors
+FROM p"""

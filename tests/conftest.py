@@ -61,6 +61,8 @@ def duck_for(base_dir: str):
 
 
 def _norm(v):
+    if v is not None and not isinstance(v, (list, tuple, str, bytes)) and _is_na(v):
+        return None
     if hasattr(v, "to_pydatetime"):
         v = v.to_pydatetime()
     if isinstance(v, datetime.datetime):

@@ -89,3 +89,9 @@ def test_rate_card_asof_matches_reference_sql(spark, sf_dir, odd_dir):
 def test_rate_card_gaps_match_reference_sql(spark, sf_dir, odd_dir):
     assert_same_rows(revenue.rate_card_gaps(spark, sf_dir), revenue.RATE_CARD_GAPS_SQL, sf_dir)
     assert_same_rows(revenue.rate_card_gaps(spark, odd_dir), revenue.RATE_CARD_GAPS_SQL, odd_dir)
+
+
+def test_conform_matches_reference_sql(spark, sf_dir, odd_dir):
+    for folder in (sf_dir, odd_dir):
+        assert_same_rows(sheets.conform_sheet_rows(spark, folder), sheets.CONFORM_SHEET_ROWS_SQL,
+                         folder)
