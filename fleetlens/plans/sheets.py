@@ -156,3 +156,20 @@ SELECT source_file, row_no, booking_ref, renter_email, plate,
     CASE WHEN dr IS NOT NULL AND rate IS NULL THEN 'daily_rate' END,
     CASE WHEN dc IS NOT NULL AND disc IS NULL THEN 'discount' END], lambda x: x IS NOT NULL) END AS errors
 FROM p"""
+
+
+SHEET_VS_SYSTEM_MATCH_SQL = "WITH conf AS (" + CONFORM_SHEET_ROWS_SQL + r"""),
+s AS (SELECT DISTINCT source_file, row_no, lower(trim(renter_email)) AS e,
+        upper(regexp_replace(plate, '[\s\-]', '', 'g')) AS p, pickup_date
+      FROM conf WHERE coalesce(booking_ref <> 'Booking Ref', true)
+        AND renter_email IS NOT NULL AND plate IS NOT NULL AND pickup_date IS NOT NULL),
+r AS (SELECT renter_id, lower(trim(email)) AS e FROM renters),
+f AS (SELECT vehicle_id, upper(regexp_replace(plate, '[\s\-]', '', 'g')) AS p FROM fleet),
+m AS (SELECT DISTINCT r.e, f.p, CAST(a.pickup_at AS DATE) AS d FROM agreements a
+      JOIN r ON r.renter_id = a.renter_id JOIN f ON f.vehicle_id = a.vehicle_id
+      WHERE a.status <> 'VOID')
+SELECT s.source_file, s.row_no,
+  CASE WHEN NOT EXISTS (SELECT 1 FROM r WHERE r.e = s.e) THEN 'NO_RENTER'
+       WHEN NOT EXISTS (SELECT 1 FROM f WHERE f.p = s.p) THEN 'NO_VEHICLE'
+       ELSE 'NO_AGREEMENT' END AS reason
+FROM s WHERE NOT EXISTS (SELECT 1 FROM m WHERE m.e = s.e AND m.p = s.p AND m.d = s.pickup_date)"""

@@ -95,3 +95,9 @@ def test_conform_matches_reference_sql(spark, sf_dir, odd_dir):
     for folder in (sf_dir, odd_dir):
         assert_same_rows(sheets.conform_sheet_rows(spark, folder), sheets.CONFORM_SHEET_ROWS_SQL,
                          folder)
+
+
+def test_sheet_matching_matches_reference_sql(spark, sf_dir, odd_dir):
+    for folder in (sf_dir, odd_dir):
+        assert_same_rows(sheets.sheet_vs_system_match(spark, folder),
+                         sheets.SHEET_VS_SYSTEM_MATCH_SQL, folder)
