@@ -402,3 +402,46 @@ SELECT month, count(*) AS rows,
   max(delay) FILTER (WHERE rn = (n * 99 + 99) // 100) AS p99_delay,
   count(*) FILTER (WHERE delay > 1440) AS late_rows, count(*) FILTER (WHERE delay < 0) AS negative_rows
 FROM k GROUP BY month"""
+
+
+# Row rules as SQL predicates, for the reference statement of the report.
+RULE_SQL = [
+    ("agreements", "return_after_pickup", "returned_at > pickup_at"),
+    ("agreements", "due_after_pickup", "due_back_at > pickup_at"),
+    ("agreements", "odometer_forward", "odometer_in_km >= odometer_out_km"),
+    ("agreements", "rate_positive", "daily_rate > 0"),
+    ("agreements", "discount_range", "discount_rate >= 0 AND discount_rate < 1"),
+    ("agreements", "tax_range", "tax_rate >= 0 AND tax_rate < 1"),
+    ("agreements", "fuel_range", "fuel_out_pct BETWEEN 0 AND 100 AND fuel_in_pct BETWEEN 0 AND 100"),
+    ("reservations", "return_due_after_pickup", "return_due_at > pickup_due_at"),
+    ("reservations", "booked_before_pickup", "booked_at <= pickup_due_at"),
+]
+
+
+def _constraint_report_sql() -> str:
+    from fleetlens.plans.fleet import VEHICLE_DOUBLE_BOOKINGS_SQL
+    parts = []
+    for c in AGREEMENT_REQUIRED:
+        parts.append(f"SELECT 'agreements' AS table_name, 'not_null_{c}' AS constraint_name, "
+                     f"'NOT_NULL' AS kind, count(*) FILTER (WHERE {c} IS NULL) AS violating_rows "
+                     "FROM agreements")
+    for c in AGREEMENT_REQUIRED_WHEN_CLOSED:
+        parts.append(f"SELECT 'agreements', 'not_null_{c}', 'NOT_NULL', "
+                     f"count(*) FILTER (WHERE status = 'CLOSED' AND {c} IS NULL) FROM agreements")
+    for table, name, predicate in RULE_SQL:
+        parts.append(f"SELECT '{table}', '{name}', 'CHECK', "
+                     f"count(*) FILTER (WHERE NOT ({predicate})) FROM {table}")
+    for table, cols in TABLE_KEYS.items():
+        keys = ", ".join(cols)
+        parts.append(f"SELECT '{table}', 'unique_{table}', 'UNIQUE', CAST(coalesce(sum(n), 0) AS BIGINT) "
+                     f"FROM (SELECT count(*) AS n FROM {table} GROUP BY {keys} HAVING count(*) > 1)")
+    for fk in FOREIGN_KEYS:
+        parts.append(f"SELECT '{fk.child_table}', '{fk.name}', 'FOREIGN_KEY', count(*) "
+                     f"FROM {fk.child_table} c WHERE c.{fk.child_column} IS NOT NULL AND NOT EXISTS "
+                     f"(SELECT 1 FROM {fk.parent_table} p WHERE p.{fk.parent_column} = c.{fk.child_column})")
+    parts.append("SELECT 'agreements', 'no_overlap', 'NO_OVERLAP', count(*) FROM ("
+                 + VEHICLE_DOUBLE_BOOKINGS_SQL + ")")
+    return "\nUNION ALL\n".join(parts)
+
+
+CONSTRAINT_REPORT_SQL = _constraint_report_sql()

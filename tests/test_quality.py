@@ -85,3 +85,13 @@ def test_left_join_nullable_key_keeps_every_left_row(spark):
     got = {r.id: r.label for r in left_join_nullable_key(left, right, "ref", "id").collect()}
     assert len(got) == 52 and got[100] == "x" and got[101] is None
     assert all(got[i] is None for i in range(50))
+
+
+def test_constraint_report_matches_reference_sql(spark, sf_dir, odd_dir):
+    for folder in (sf_dir, odd_dir):
+        assert_same_rows(quality.constraint_report(spark, folder), quality.CONSTRAINT_REPORT_SQL,
+                         folder)
+
+
+def test_rule_sql_lists_the_same_rules(spark):
+    assert [(t, n) for t, n, _ in quality.RULE_SQL] == [(r.table, r.name) for r in quality.business_rules()]
