@@ -99,3 +99,12 @@ WITH d AS (SELECT DISTINCT * FROM damage_reports),
 p AS (SELECT report_id, repair_estimate, unnest(list_distinct(list_transform(damaged_parts, lambda x: lower(trim(x))))) AS part FROM d)
 SELECT part, count(*) AS reports, CAST(sum(repair_estimate) AS DECIMAL(18,2)) AS estimate
 FROM p WHERE part IS NOT NULL GROUP BY part"""
+
+
+DAMAGE_TEXT_SEARCH_SQL = r"""
+WITH d AS (SELECT DISTINCT report_id,
+             replace(lower(strip_accents(replace(replace(description, 'ß', 'ss'), 'ẞ', 'SS'))), 'ß', 'ss') AS t
+           FROM damage_reports),
+terms(term) AS (VALUES ('windscreen'), ('glass'), ('kratzer'), ('rayure'))
+SELECT DISTINCT d.report_id, terms.term FROM d CROSS JOIN terms
+WHERE regexp_matches(d.t, '(^|[^\p{L}])' || terms.term || '([^\p{L}]|$)')"""

@@ -135,3 +135,9 @@ def test_renter_risk_profile_rolls_up_every_record(spark, odd_dir):
     from fleetlens.plans.fleet import late_returns
     late = {r.agreement_id for r in late_returns(spark, odd_dir).collect()}
     assert totals[2] == sum(1 for r in facts if r.agreement_id in late and r.renter_id in renters)
+
+
+def test_damage_text_search_matches_reference_sql(spark, sf_dir, odd_dir):
+    for folder in (sf_dir, odd_dir):
+        assert_same_rows(damage.damage_text_search(spark, folder), damage.DAMAGE_TEXT_SEARCH_SQL,
+                         folder)
