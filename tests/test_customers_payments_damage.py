@@ -141,3 +141,7 @@ def test_damage_text_search_matches_reference_sql(spark, sf_dir, odd_dir):
     for folder in (sf_dir, odd_dir):
         assert_same_rows(damage.damage_text_search(spark, folder), damage.DAMAGE_TEXT_SEARCH_SQL,
                          folder)
+
+
+def test_renter_dedup_matches_reference_sql(spark, sf_dir):
+    assert_same_rows(customers.renter_dedup(spark, sf_dir), customers.RENTER_DEDUP_SQL, sf_dir)
