@@ -117,14 +117,15 @@ def sheet_vs_system_match(spark: SparkSession, base_dir: str) -> DataFrame:
     return flagged.select("source_file", "row_no", reason.alias("reason"))
 
 
-CONFORM_SHEET_ROWS_SQL = r"""
-WITH t AS (
+# Sheet conforming as reference SQL over a relation named ``source_rows``.
+SHEET_CONFORM_CTES = r"""t AS (
   SELECT source_file, row_no,
     nullif(trim(booking_ref), '') AS booking_ref, nullif(trim(renter_email), '') AS renter_email,
-    nullif(trim(plate), '') AS plate, nullif(trim(pickup_date), '') AS pd,
+    nullif(trim(plate), '') AS plate, nullif(trim(pickup_branch), '') AS pb,
+    nullif(trim(pickup_date), '') AS pd,
     nullif(trim(return_date), '') AS rd, nullif(trim(daily_rate), '') AS dr,
     nullif(trim(discount), '') AS dc, nullif(trim(status), '') AS st
-  FROM sheet_rows),
+  FROM source_rows),
 p AS (
   SELECT *, coalesce(booking_ref = 'Booking Ref', false) AS hdr,
     CASE WHEN regexp_full_match(pd, '\d{4}-\d{2}-\d{2}') THEN CAST(try_strptime(pd, '%Y-%m-%d') AS DATE)
@@ -143,8 +144,8 @@ p AS (
          WHEN regexp_full_match(dc, '\d+(\.\d+)?\s?%')
               THEN TRY_CAST(CAST(regexp_extract(dc, '^(\d+(\.\d+)?)', 1) AS DECIMAL(18,6)) / 100 AS DECIMAL(5,4))
          WHEN regexp_full_match(dc, '\d+(\.\d+)?') THEN TRY_CAST(dc AS DECIMAL(5,4)) END AS disc
-  FROM t)
-SELECT source_file, row_no, booking_ref, renter_email, plate,
+  FROM t),
+conformed AS (SELECT source_file, row_no, booking_ref, renter_email, plate, hdr AS is_header, pb,
   CASE WHEN NOT hdr THEN pdate END AS pickup_date,
   CASE WHEN NOT hdr THEN rdate END AS return_date,
   CASE WHEN NOT hdr THEN rate END AS daily_rate,
@@ -155,7 +156,11 @@ SELECT source_file, row_no, booking_ref, renter_email, plate,
     CASE WHEN rd IS NOT NULL AND rdate IS NULL THEN 'return_date' END,
     CASE WHEN dr IS NOT NULL AND rate IS NULL THEN 'daily_rate' END,
     CASE WHEN dc IS NOT NULL AND disc IS NULL THEN 'discount' END], lambda x: x IS NOT NULL) END AS errors
-FROM p"""
+FROM p)"""
+
+CONFORM_SHEET_ROWS_SQL = ("WITH source_rows AS (SELECT * FROM sheet_rows), " + SHEET_CONFORM_CTES
+                          + "\nSELECT source_file, row_no, booking_ref, renter_email, plate, pickup_date, "
+                          "return_date, daily_rate, discount_rate, status, errors FROM conformed")
 
 
 SHEET_VS_SYSTEM_MATCH_SQL = "WITH conf AS (" + CONFORM_SHEET_ROWS_SQL + r"""),
@@ -173,3 +178,20 @@ SELECT s.source_file, s.row_no,
        WHEN NOT EXISTS (SELECT 1 FROM f WHERE f.p = s.p) THEN 'NO_VEHICLE'
        ELSE 'NO_AGREEMENT' END AS reason
 FROM s WHERE NOT EXISTS (SELECT 1 FROM m WHERE m.e = s.e AND m.p = s.p AND m.d = s.pickup_date)"""
+
+
+QUARANTINE_SHEET_ROWS_SQL = ("WITH source_rows AS (SELECT DISTINCT * FROM sheet_rows), "
+                             + SHEET_CONFORM_CTES + r""",
+codes AS (SELECT DISTINCT upper(trim(branch_code)) AS code FROM rental_branches),
+judged AS (
+  SELECT c.source_file, is_header OR len(errors) > 0 OR booking_ref IS NULL
+           OR (NOT is_header AND (pickup_date IS NULL OR return_date IS NULL))
+           OR return_date < pickup_date
+           OR NOT EXISTS (SELECT 1 FROM codes WHERE codes.code = upper(c.pb)) AS rejected
+  FROM conformed c),
+totals AS (SELECT source_file, count(*) AS rows_read, count(*) - count(DISTINCT sheet_rows) AS copies
+           FROM sheet_rows GROUP BY source_file)
+SELECT t.source_file, t.rows_read, count(*) FILTER (WHERE NOT j.rejected) AS rows_loaded,
+  count(*) FILTER (WHERE j.rejected) AS rows_rejected, CAST(t.copies AS BIGINT) AS copies_dropped
+FROM totals t JOIN judged j ON j.source_file = t.source_file
+GROUP BY t.source_file, t.rows_read, t.copies""")

@@ -101,3 +101,10 @@ def test_sheet_matching_matches_reference_sql(spark, sf_dir, odd_dir):
     for folder in (sf_dir, odd_dir):
         assert_same_rows(sheets.sheet_vs_system_match(spark, folder),
                          sheets.SHEET_VS_SYSTEM_MATCH_SQL, folder)
+
+
+def test_quarantine_report_matches_reference_sql(spark, sf_dir, odd_dir):
+    for folder in (sf_dir, odd_dir):
+        scratch = tempfile.mkdtemp(prefix="sheet-sql-")
+        report = sheets.quarantine_sheet_rows(spark, folder, f"{scratch}/b", f"{scratch}/q")
+        assert_same_rows(report, sheets.QUARANTINE_SHEET_ROWS_SQL, folder)
