@@ -712,3 +712,7 @@ SELECT r.pickup_branch_id, r.day, r.on_rent, s.home_fleet,
   CASE WHEN s.home_fleet = 0 THEN NULL ELSE r.on_rent / s.home_fleet END AS occupancy
 FROM r JOIN s ON s.pickup_branch_id = r.pickup_branch_id AND s.day = r.day
 WHERE r.on_rent > 0.9 * s.home_fleet"""
+
+
+APPROX_TOP_ROUTES_SQL = ONE_WAY_FLOWS_SQL + """
+ORDER BY rentals DESC, pickup_branch_id, return_branch_id LIMIT 20"""

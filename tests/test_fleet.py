@@ -35,3 +35,7 @@ def test_matches_reference_sql(spark, sf_dir, job, sql):
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference_sql_on_odd_rows(spark, odd_dir, job, sql):
     assert_same_rows(job(spark, odd_dir), sql, odd_dir)
+
+
+def test_top_routes_match_reference_sql(spark, sf_dir):
+    assert_same_rows(fleet.approx_top_routes(spark, sf_dir), fleet.APPROX_TOP_ROUTES_SQL, sf_dir)
