@@ -145,3 +145,9 @@ def test_damage_text_search_matches_reference_sql(spark, sf_dir, odd_dir):
 
 def test_renter_dedup_matches_reference_sql(spark, sf_dir):
     assert_same_rows(customers.renter_dedup(spark, sf_dir), customers.RENTER_DEDUP_SQL, sf_dir)
+
+
+def test_renter_risk_profile_matches_reference_sql(spark, sf_dir, odd_dir):
+    for folder in (sf_dir, odd_dir):
+        assert_same_rows(customers.renter_risk_profile(spark, folder),
+                         customers.RENTER_RISK_PROFILE_SQL, folder)
