@@ -95,3 +95,18 @@ def demand_forecast(spark: SparkSession, base_dir: str, as_of: str = "2026-01-01
             .join(per_weekday, ["pickup_branch_id", "class_code", "weekday"], "left")
             .select("pickup_branch_id", "class_code", "day",
                     F.coalesce("forecast", F.lit(0.0)).alias("forecast_reservations")))
+
+
+DEMAND_FORECAST_SQL = """
+WITH recent AS (
+  SELECT pickup_branch_id, class_code, CAST(pickup_due_at AS DATE) AS day FROM reservations
+  WHERE CAST(pickup_due_at AS DATE) >= DATE '2026-01-01' - INTERVAL 56 DAY
+    AND CAST(pickup_due_at AS DATE) < DATE '2026-01-01'),
+per_weekday AS (SELECT pickup_branch_id, class_code, dayofweek(day) AS wd, count(*) / 8.0 AS f
+                FROM recent GROUP BY ALL),
+pairs AS (SELECT DISTINCT pickup_branch_id, class_code FROM recent),
+days AS (SELECT CAST(unnest(generate_series(DATE '2026-01-01', DATE '2026-01-28', INTERVAL 1 DAY)) AS DATE) AS day)
+SELECT pairs.pickup_branch_id, pairs.class_code, days.day, coalesce(w.f, 0.0) AS forecast_reservations
+FROM pairs CROSS JOIN days
+LEFT JOIN per_weekday w ON w.pickup_branch_id IS NOT DISTINCT FROM pairs.pickup_branch_id
+  AND w.class_code IS NOT DISTINCT FROM pairs.class_code AND w.wd = dayofweek(days.day)"""

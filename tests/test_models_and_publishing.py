@@ -83,3 +83,7 @@ def test_approx_top_routes_are_the_heaviest(spark, sf_dir):
     assert len(top) == min(20, len(exact))
     threshold = exact[min(19, len(exact) - 1)]
     assert min(r.rentals for r in top) >= threshold
+
+
+def test_demand_forecast_matches_reference_sql(spark, sf_dir):
+    assert_same_rows(ml.demand_forecast(spark, sf_dir), ml.DEMAND_FORECAST_SQL, sf_dir)
