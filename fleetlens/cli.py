@@ -51,10 +51,14 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--param", action="append", default=[], metavar="NAME=VALUE",
                         help="job parameter, e.g. --param k=5 or --param class_code=EDMR,EDAR")
     parser.add_argument("--master", help="Spark master, e.g. local[8]")
+    parser.add_argument("--checkpoint-dir",
+                        help="shared folder for checkpoints and written tables (needed by "
+                             "loads, merges, streams and dashboard snapshots)")
     parser.add_argument("--rows", type=int, default=20, help="rows to print without --out")
     args = parser.parse_args(argv)
     params = dict(p.split("=", 1) for p in args.param)
-    spark = build_session(app_name=f"fleetlens-{args.job}", master=args.master)
+    conf = {"spark.checkpoint.dir": args.checkpoint_dir} if args.checkpoint_dir else None
+    spark = build_session(app_name=f"fleetlens-{args.job}", master=args.master, conf=conf)
     result = jobs[args.job](spark, args.base_dir, **{k: _parse_value(v) for k, v in params.items()})
     if args.out:
         result.write.parquet(args.out)
