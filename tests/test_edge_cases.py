@@ -165,3 +165,21 @@ def test_run_query_ignores_the_session_time_zone(spark, sf_dir):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert before == after
+
+
+def test_prior_max_matches_brute_force_with_a_hot_key(spark):
+    import random
+    from pyspark.sql import functions as F
+    from fleetlens.operators.intervals import prior_max
+    rng = random.Random(11)
+    # Made-up rows: key 0 holds most rows across many buckets; values may be NULL.
+    rows = []
+    for i in range(3000):
+        key = 0 if rng.random() < 0.7 else rng.randint(1, 20)
+        rows.append((i, key, rng.randint(0, 400), rng.choice([None] + list(range(1000)))))
+    df = spark.createDataFrame(rows, "id int, k int, t int, v int")
+    got = {r.id: r.prev for r in prior_max(df, "k", ["t", "id"], F.col("v"), "prev",
+                                           F.floor(F.col("t") / 30)).collect()}
+    for i, k, t, _ in rows:
+        earlier = [v for (j, k2, t2, v) in rows if k2 == k and (t2, j) < (t, i) and v is not None]
+        assert got[i] == (max(earlier) if earlier else None), i
