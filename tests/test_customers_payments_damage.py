@@ -35,7 +35,10 @@ def test_matches_reference_sql_on_odd_rows(spark, odd_dir, job, sql):
     assert_same_rows(job(spark, odd_dir), sql, odd_dir)
 
 
-def test_approx_distinct_renters_within_error(spark, sf_dir):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_approx_distinct_renters_within_error(spark, folder):
+    import os
+    sf_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     exact = dict(((b, str(m)[:10]), (n, r)) for b, m, n, r in duck_for(sf_dir).execute(
         "SELECT pickup_branch_id, CAST(date_trunc('month', pickup_due_at) AS DATE), count(*), "
         "count(DISTINCT renter_id) FROM reservations GROUP BY ALL").fetchall())
@@ -47,7 +50,10 @@ def test_approx_distinct_renters_within_error(spark, sf_dir):
         assert abs(row.renters - r) <= (2 if r < 40 else 0.05 * r)
 
 
-def test_approx_duration_quantiles_rank_error(spark, sf_dir):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_approx_duration_quantiles_rank_error(spark, folder):
+    import os
+    sf_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     rows = duck_for(sf_dir).execute("""
         WITH l AS (SELECT * EXCLUDE (_rn) FROM (SELECT *, row_number() OVER (PARTITION BY agreement_id
               ORDER BY updated_at DESC, exported_at DESC) AS _rn FROM agreements) WHERE _rn = 1)
