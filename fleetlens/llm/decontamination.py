@@ -76,7 +76,7 @@ def _item_words(span: int):
                 for i, (start, end) in enumerate(zip(found.first, found.first[1:])):
                     if end > start:
                         own = min(span, int(end - start))
-                        item = texts.Words(found.hashes[start:end], found.starts, found.ends, np.array([0, end - start]))
+                        item = texts.Words(found.hashes[start:end], found.starts[start:end], found.ends[start:end], np.array([0, end - start]), found.sums)
                         rows.append((batch.column("item_id")[row + i].as_py(), item.hashes.tobytes(), own,
                                      winnow(item, own)[0].view(np.int64)))
             columns = list(zip(*rows)) or [()] * 4

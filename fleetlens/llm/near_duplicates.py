@@ -176,7 +176,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     white space, A-Z count as a-z. Returns `doc_id`, `n_shingles`, `component_id`
     (smallest id of the group) and `kept` (true for that document), one row per
     input row. Null or blank text has no shingles and is linked with nothing.
-    Rows that repeat a doc_id are one node. A null doc_id keeps its row, with a
+    Rows that repeat a doc_id are grouped by their own text. A null doc_id keeps its row, with a
     null `component_id` and `kept` true.
     """
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
@@ -196,11 +196,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
 
     families = link_components(candidates, "a", "b")
     members = materialize(families.join(firsts.select(F.col("doc_id").alias("node"), "n_shingles"), "node"), "families")
+    # Members grow with the corpus: they are never broadcast to find their texts.
     slices = members.groupBy("component").agg(
         F.greatest(F.ceil(F.count("*") / SLICE_DOCS), F.ceil(F.sum("n_shingles") / SLICE_SHINGLES)).alias("slices"))
     compared = (members.join(slices, "component")
                 .select(F.col("node").alias("doc_id"), F.explode(_cells(F.col("component"), F.col("slices"), F.col("node"))).alias("cell"))
-                .join(docs, "doc_id").select("cell", "doc_id", "text"))
+                .join(docs.hint("merge"), "doc_id").select("cell", "doc_id", "text"))
     links = (compared.repartition("cell").sortWithinPartitions("cell")
              .mapInArrow(_confirmed_links(shingle_words, threshold_percent), "a long, b long"))
     components = link_components(links, "a", "b")

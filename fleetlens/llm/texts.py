@@ -46,13 +46,23 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass
 class Words:
-    """Words of a run of documents: 64-bit hashes, byte bounds, and for document
-    `i` its words `first[i]` to `first[i + 1]`."""
+    """Words of a run of documents: 64-bit hashes, byte bounds, for document `i` its
+    words `first[i]` to `first[i + 1]`, and the running sums that hashes come from."""
 
     hashes: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
     first: np.ndarray
+    sums: np.ndarray
+
+    def prefixes(self, size: int) -> np.ndarray:
+        """Hashes of the first `size` bytes of each word, or of all of a shorter one."""
+        return span_hashes(self.sums, self.starts, np.minimum(self.ends, self.starts + size))
+
+
+def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    shift = _powers(1 << max(16, (len(sums) - 1).bit_length()))[1]
+    return mix((sums[ends] - sums[starts]) * shift[starts] + (ends - starts).astype(np.uint64))
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -86,7 +96,7 @@ def words(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray) -> Word
     n = len(data)
     if n == 0:
         none = np.zeros(0, np.int64)
-        return Words(none.astype(np.uint64), none, none, np.zeros(len(offsets), np.int64))
+        return Words(none.astype(np.uint64), none, none, np.zeros(len(offsets), np.int64), np.zeros(1, np.uint64))
     inside = word_bytes[data]
     cut = np.zeros(n + 1, bool)
     cut[offsets] = True
@@ -98,11 +108,9 @@ def words(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray) -> Word
     after[-1] = False
     after[:-1] = inside[1:]
     ends = np.flatnonzero(inside & (~after | cut[1:])) + 1
-    powers, shift = _powers(1 << max(16, n.bit_length()))
-    total = np.zeros(n + 1, np.uint64)
-    np.cumsum(_LOWER_CODES[data] * powers[:n], out=total[1:])
-    hashes = mix((total[ends] - total[starts]) * shift[starts] + (ends - starts).astype(np.uint64))
-    return Words(hashes, starts, ends, np.searchsorted(starts, offsets))
+    sums = np.zeros(n + 1, np.uint64)
+    np.cumsum(_LOWER_CODES[data] * _powers(1 << max(16, n.bit_length()))[0][:n], out=sums[1:])
+    return Words(span_hashes(sums, starts, ends), starts, ends, np.searchsorted(starts, offsets), sums)
 
 
 def grams(hashes: np.ndarray, size: int) -> np.ndarray:
