@@ -122,9 +122,8 @@ def phrases(texts: list[np.ndarray], samples: tuple[str, ...]) -> np.ndarray:
     return out
 
 
-def _identify(samples: dict[str, str]):
+def _identify(samples: dict[str, str], keep_text: bool):
     names, texts = list(samples), tuple(samples.values())
-    schema = pa.schema([("lang_pred", pa.string()), ("score", pa.float64())])
 
     def run(batches):
         for batch in batches:
@@ -141,8 +140,9 @@ def _identify(samples: dict[str, str]):
                         best = int(needed.argmin())
                         langs.append(names[best])
                         scores.append(1 - needed[best] / (len(letters) + 1))
-            yield pa.record_batch([*batch.columns[:-1], pa.array(langs, pa.string()), pa.array(scores, pa.float64())],
-                                  names=[*batch.schema.names[:-1], *schema.names])
+            kept = [name for name in batch.schema.names if keep_text or name != "text"]
+            yield pa.record_batch([*(batch.column(name) for name in kept), pa.array(langs, pa.string()), pa.array(scores, pa.float64())],
+                                  names=[*kept, "lang_pred", "score"])
 
     return run
 
@@ -163,18 +163,19 @@ def language_samples(labelled: DataFrame, sample_chars: int = SAMPLE_CHARS, samp
     return samples
 
 
-def identify_language(docs: DataFrame, samples: dict[str, str]) -> DataFrame:
-    """Add `lang_pred` and `score` to the rows of `docs`, whose other columns are kept.
+def identify_language(docs: DataFrame, samples: dict[str, str], keep_text: bool = False) -> DataFrame:
+    """Add `lang_pred` and `score` to the rows of `docs`, whose other columns are kept;
+    `text` is kept on request.
 
     Reads `text` alone. `score` is 1 minus the phrases per letter: near 1 for text
     like the language's sample, near 0 for text like none. Null text and text
     without a letter give `und` and 0, as does an empty `samples`. Ties go to the
     first language in code point order.
     """
-    docs = docs.drop("lang_pred", "score")
-    kept = [c for c in docs.columns if c != "text"]
-    schema = docs.select(*kept).schema.add("lang_pred", "string").add("score", "double")
-    return docs.select(*kept, F.col("text").cast("string").alias("text")).mapInArrow(_identify(dict(sorted(samples.items()))), schema)
+    docs = docs.drop("lang_pred", "score").withColumn("text", F.col("text").cast("string"))
+    kept = docs if keep_text else docs.drop("text")
+    schema = kept.schema.add("lang_pred", "string").add("score", "double")
+    return docs.mapInArrow(_identify(dict(sorted(samples.items())), keep_text), schema)
 
 
 def in_fold(doc_id: Column, folds: int, fold: int) -> Column:
