@@ -27,9 +27,15 @@ from fleetlens.sources.scratch import materialize
 LEAST_LANGUAGE_SCORE = 0.4
 
 
+def _with_row(docs: DataFrame, *inputs: str) -> DataFrame:
+    """The columns an operator reads, and the whole row aside, so that the columns it adds
+    cannot clash with those of `docs`."""
+    return docs.select(F.struct(*docs.columns).alias("_row"), *inputs)
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    found = identify_language(docs, language_samples(docs), keep_text=True)
-    return found.filter((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE)).select(*docs.columns)
+    found = identify_language(_with_row(docs, "text"), language_samples(docs))
+    return found.filter((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE)).select("_row.*")
 
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,15 +49,16 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def masked(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    found = find_personal_data(docs)
+    found = find_personal_data(_with_row(docs, "doc_id", "text"))
     text = F.when(F.size("spans") > 0, redact(F.col("text"), F.col("spans"))).otherwise(F.col("text"))
-    return found.withColumn("text", text).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    return (found.select("_row", text.alias("_masked")).select("_row.*", "_masked").withColumn("text", F.col("_masked"))
+            .withColumn("n_chars", F.length("text").cast("bigint")).select(*docs.columns))
 
 
 def weighted_mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per copy taken, numbered from 1 in `copy`."""
-    mixed = mix_sources(docs).filter("copies > 0")
-    return mixed.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("bigint"), "copies"))).select(*docs.columns, "copy")
+    mixed = mix_sources(_with_row(docs.drop("copy"), "doc_id", "text", "source")).filter("copies > 0")
+    return mixed.select("_row.*", F.explode(F.sequence(F.lit(1).cast("bigint"), "copies")).alias("copy"))
 
 
 STAGES = [

@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 UNDETERMINED = "und"
 SAMPLE_CHARS = 30_000
@@ -122,7 +123,7 @@ def phrases(texts: list[np.ndarray], samples: tuple[str, ...]) -> np.ndarray:
     return out
 
 
-def _identify(samples: dict[str, str], keep_text: bool):
+def _identify(samples: dict[str, str]):
     names, texts = list(samples), tuple(samples.values())
 
     def run(batches):
@@ -140,7 +141,7 @@ def _identify(samples: dict[str, str], keep_text: bool):
                         best = int(needed.argmin())
                         langs.append(names[best])
                         scores.append(1 - needed[best] / (len(letters) + 1))
-            kept = [name for name in batch.schema.names if keep_text or name != "text"]
+            kept = [name for name in batch.schema.names if name != "text"]
             yield pa.record_batch([*(batch.column(name) for name in kept), pa.array(langs, pa.string()), pa.array(scores, pa.float64())],
                                   names=[*kept, "lang_pred", "score"])
 
@@ -163,9 +164,8 @@ def language_samples(labelled: DataFrame, sample_chars: int = SAMPLE_CHARS, samp
     return samples
 
 
-def identify_language(docs: DataFrame, samples: dict[str, str], keep_text: bool = False) -> DataFrame:
-    """Add `lang_pred` and `score` to the rows of `docs`, whose other columns are kept;
-    `text` is kept on request.
+def identify_language(docs: DataFrame, samples: dict[str, str]) -> DataFrame:
+    """Add `lang_pred` and `score` to the rows of `docs`, whose other columns are kept.
 
     Reads `text` alone. `score` is 1 minus the phrases per letter: near 1 for text
     like the language's sample, near 0 for text like none. Null text and text
@@ -173,9 +173,9 @@ def identify_language(docs: DataFrame, samples: dict[str, str], keep_text: bool
     first language in code point order.
     """
     docs = docs.drop("lang_pred", "score").withColumn("text", F.col("text").cast("string"))
-    kept = docs if keep_text else docs.drop("text")
-    schema = kept.schema.add("lang_pred", "string").add("score", "double")
-    return docs.mapInArrow(_identify(dict(sorted(samples.items())), keep_text), schema)
+    kept = docs.drop("text")
+    schema = StructType([*kept.schema.fields, StructField("lang_pred", StringType()), StructField("score", DoubleType())])
+    return docs.mapInArrow(_identify(dict(sorted(samples.items()))), schema)
 
 
 def in_fold(doc_id: Column, folds: int, fold: int) -> Column:
