@@ -9,12 +9,12 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from fleetlens.plans import (customers, damage, dashboard, fleet, ml, payments, quality,
+from fleetlens.plans import (charges, customers, damage, dashboard, fleet, ml, payments, quality,
                              revenue, sheets, sql, store)
 from fleetlens.session import build_session
 from fleetlens.streaming import agreements as streams
 
-MODULES = (revenue, fleet, quality, customers, payments, damage, sheets, store, dashboard,
+MODULES = (charges, revenue, fleet, quality, customers, payments, damage, sheets, store, dashboard,
            sql, ml, streams)
 
 

@@ -273,7 +273,9 @@ def branch_capacity_alerts(spark: SparkSession, base_dir: str, first: str = "202
         F.coalesce(F.date_sub("out_of_fleet_on", 1), hi).alias("_b"))
     stock = daily_running_count(stock_spans, "pickup_branch_id", lo, hi, "home_fleet")
     on_rent = branch_daily_on_rent(spark, base_dir, first, last)
-    return (on_rent.join(stock, ["pickup_branch_id", "day"])
+    # A branch without vehicles of its own still sends out rentals.
+    return (on_rent.join(stock, ["pickup_branch_id", "day"], "left")
+            .withColumn("home_fleet", F.coalesce("home_fleet", F.lit(0).cast("bigint")))
             .filter(F.col("on_rent") > F.lit(threshold) * F.col("home_fleet"))
             .select("pickup_branch_id", "day", "on_rent", "home_fleet",
                     ratio(F.col("on_rent"), F.col("home_fleet")).alias("occupancy")))
@@ -443,6 +445,8 @@ def fleet_drift_stationary(spark: SparkSession, base_dir: str, tol: float = 1e-1
             share = nxt
             if done:
                 break
+        else:
+            raise RuntimeError(f"shares did not settle within {max_steps} steps")
         return pd.DataFrame({"branch_id": nodes.astype("int64"), "share": share})
 
     return (moves.withColumn("_all", F.lit(0)).groupBy("_all")
@@ -708,10 +712,10 @@ s AS (SELECT b.pickup_branch_id, d.day,
   (SELECT count(*) FROM fleet f WHERE f.home_branch_id = b.pickup_branch_id AND f.in_fleet_on <= d.day
      AND (f.out_of_fleet_on IS NULL OR f.out_of_fleet_on > d.day)) AS home_fleet
   FROM (SELECT DISTINCT home_branch_id AS pickup_branch_id FROM fleet) b CROSS JOIN days d)
-SELECT r.pickup_branch_id, r.day, r.on_rent, s.home_fleet,
-  CASE WHEN s.home_fleet = 0 THEN NULL ELSE r.on_rent / s.home_fleet END AS occupancy
-FROM r JOIN s ON s.pickup_branch_id = r.pickup_branch_id AND s.day = r.day
-WHERE r.on_rent > 0.9 * s.home_fleet"""
+SELECT r.pickup_branch_id, r.day, r.on_rent, coalesce(s.home_fleet, 0) AS home_fleet,
+  r.on_rent / nullif(s.home_fleet, 0) AS occupancy
+FROM r LEFT JOIN s ON s.pickup_branch_id = r.pickup_branch_id AND s.day = r.day
+WHERE r.on_rent > 0.9 * coalesce(s.home_fleet, 0)"""
 
 
 APPROX_TOP_ROUTES_SQL = ONE_WAY_FLOWS_SQL + """

@@ -88,7 +88,9 @@ def demand_forecast(spark: SparkSession, base_dir: str, as_of: str = "2026-01-01
     per_weekday = (recent.groupBy("pickup_branch_id", "class_code",
                                   F.dayofweek("day").alias("weekday"))
                    .agg((F.count(F.lit(1)) / F.lit(float(history_weeks))).alias("forecast")))
-    pairs = recent.select("pickup_branch_id", "class_code").distinct()
+    # Every pair ever booked is still offered, also where nobody booked it lately.
+    pairs = (res.filter(F.to_date("pickup_due_at") < start)
+             .select("pickup_branch_id", "class_code").distinct())
     grid = pairs.select("pickup_branch_id", "class_code", F.explode(F.sequence(
         start, F.date_add(start, horizon_days - 1))).alias("day"))
     return (grid.withColumn("weekday", F.dayofweek("day"))
@@ -104,7 +106,8 @@ WITH recent AS (
     AND CAST(pickup_due_at AS DATE) < DATE '2026-01-01'),
 per_weekday AS (SELECT pickup_branch_id, class_code, dayofweek(day) AS wd, count(*) / 8.0 AS f
                 FROM recent GROUP BY ALL),
-pairs AS (SELECT DISTINCT pickup_branch_id, class_code FROM recent),
+pairs AS (SELECT DISTINCT pickup_branch_id, class_code FROM reservations
+          WHERE CAST(pickup_due_at AS DATE) < DATE '2026-01-01'),
 days AS (SELECT CAST(unnest(generate_series(DATE '2026-01-01', DATE '2026-01-28', INTERVAL 1 DAY)) AS DATE) AS day)
 SELECT pairs.pickup_branch_id, pairs.class_code, days.day, coalesce(w.f, 0.0) AS forecast_reservations
 FROM pairs CROSS JOIN days

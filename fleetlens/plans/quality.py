@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.dates import micros_between, minutes_between, month_start, to_day
@@ -247,11 +247,15 @@ def rate_card_overlaps(spark: SparkSession, base_dir: str,
     validity touches, cards meet only within (branch, class, month), and a pair
     is kept only in the month where its overlap starts, so each pair is emitted
     once and candidate pairs are limited to cards valid in the same month.
+    Days count up to ``open_end`` for open cards, so an overlap that starts later
+    is listed with 0 days.
     """
     end_cap = to_day(open_end)
     cards = Tables(spark, base_dir).rate_cards.select(
         "rate_card_id", "branch_id", "class_code", "valid_from",
-        F.coalesce("valid_to", F.greatest(end_cap, F.col("valid_from"))).alias("_to"),
+        # An open card is listed up to the last start of any card it could meet.
+        F.coalesce("valid_to", F.max("valid_from").over(
+            Window.partitionBy("branch_id", "class_code"))).alias("_to"),
         "valid_to")
     months = F.explode(F.sequence(F.trunc("valid_from", "month"), F.trunc("_to", "month"),
                                   F.expr("INTERVAL 1 MONTH")))
@@ -274,13 +278,14 @@ def rate_card_overlaps(spark: SparkSession, base_dir: str,
                     F.col("b.rate_card_id").alias("second_card_id"),
                     F.col("a.branch_id").alias("branch_id"),
                     F.col("a.class_code").alias("class_code"),
-                    (F.datediff(overlap_end, start) + 1).cast("int").alias("overlap_days")))
+                    F.greatest(F.lit(0), F.datediff(overlap_end, start) + 1)
+                    .cast("int").alias("overlap_days")))
 
 
 RATE_CARD_OVERLAPS_SQL = """
 SELECT a.rate_card_id AS first_card_id, b.rate_card_id AS second_card_id, a.branch_id, a.class_code,
-  CAST(date_diff('day', greatest(a.valid_from, b.valid_from),
-        least(coalesce(a.valid_to, DATE '2026-01-01'), coalesce(b.valid_to, DATE '2026-01-01'))) + 1 AS INTEGER) AS overlap_days
+  CAST(greatest(0, date_diff('day', greatest(a.valid_from, b.valid_from),
+        least(coalesce(a.valid_to, DATE '2026-01-01'), coalesce(b.valid_to, DATE '2026-01-01'))) + 1) AS INTEGER) AS overlap_days
 FROM rate_cards a JOIN rate_cards b ON a.branch_id = b.branch_id AND a.class_code = b.class_code
   AND a.rate_card_id < b.rate_card_id
   AND a.valid_from <= coalesce(b.valid_to, DATE '9999-12-31')

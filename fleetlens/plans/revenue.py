@@ -228,7 +228,11 @@ def revenue_trend_of(facts: DataFrame) -> DataFrame:
     grid = regions.select(
         "region_name",
         F.explode(F.sequence("_lo", "_hi", F.expr("INTERVAL 1 MONTH"))).alias("month"))
-    filled = (grid.join(monthly, ["region_name", "month"], "left")
+    # Rentals of branches without a region are a group of their own.
+    same = (F.col("g.region_name").eqNullSafe(F.col("m.region_name"))
+            & (F.col("g.month") == F.col("m.month")))
+    filled = (grid.alias("g").join(monthly.alias("m"), same, "left")
+              .select("g.region_name", "g.month", "m.revenue")
               .withColumn("revenue", F.coalesce("revenue", F.lit(0)).cast(MONEY)))
     by_region = Window.partitionBy("region_name").orderBy("month")
     by_year = (Window.partitionBy("region_name", F.year("month")).orderBy("month")

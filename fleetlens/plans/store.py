@@ -19,7 +19,6 @@ from fleetlens.operators.constraints import orphans
 from fleetlens.operators.versions import latest_versions
 from fleetlens.session import storage_root
 from fleetlens.sources.storage import (commit_version, filesystem, has_children,
-                                      latest_version, list_versions, read_version,
                                       rename_into)
 from fleetlens.sources.tables import Tables
 
@@ -102,22 +101,29 @@ def populate_agreements(spark: SparkSession, base_dir: str, store_path: str | No
 
 
 def merge_current(spark: SparkSession, table_path: str, rows: DataFrame,
-                  version: int | None = None) -> int:
-    """Merge export rows into the current-state table and commit a new version.
+                  batch: str | None = None) -> None:
+    """Add export rows to the current-state table as one batch of changes.
 
-    Version ``k`` is always built from version ``k - 1``. ``version`` defaults
-    to the next number; streaming callers pass their batch id, so a replayed
-    batch rebuilds the same version from the same base.
+    Only the batch's own latest rows are written; ``read_current`` finds the latest
+    version over all batches. Writers never touch each other's batches, so any
+    number of them may run at once. ``batch`` names a batch that may be replayed,
+    such as one of a stream: a name that is already there is not added again.
     """
-    if version is None:
-        previous = latest_version(spark, table_path)
-        version = 0 if previous is None else previous + 1
-    base = None
-    if version > 0 and (version - 1) in list_versions(spark, table_path):
-        base = read_version(spark, table_path, version - 1)
-    merged = rows if base is None else base.unionByName(rows)
-    commit_version(latest_versions(merged), table_path, version)
-    return version
+    stage = f"{table_path.rstrip('/')}/_staging/{uuid.uuid4().hex}"
+    target = f"{table_path.rstrip('/')}/batch={batch or uuid.uuid4().hex}"
+    latest_versions(rows).write.parquet(stage)
+    if not rename_into(spark, stage, target) and batch is None:
+        raise RuntimeError(f"could not publish {stage} as {target}")
+
+
+def read_current(spark: SparkSession, table_path: str) -> DataFrame:
+    """Latest version of every agreement over all batches of the table."""
+    return latest_versions(spark.read.parquet(table_path).drop("batch"))
+
+
+def compact_current(spark: SparkSession, table_path: str, target_path: str) -> None:
+    """Write the table's current state to a new table as a single batch."""
+    merge_current(spark, target_path, read_current(spark, table_path))
 
 
 def upsert_current_agreements(spark: SparkSession, base_dir: str,
@@ -126,7 +132,7 @@ def upsert_current_agreements(spark: SparkSession, base_dir: str,
     rows = Tables(spark, base_dir).agreements
     table_path = table_path or f"{storage_root(spark)}/current_agreements/{uuid.uuid4().hex}"
     merge_current(spark, table_path, rows)
-    return read_version(spark, table_path)
+    return read_current(spark, table_path)
 
 
 UPSERT_CURRENT_AGREEMENTS_SQL = """

@@ -10,16 +10,16 @@ twice.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.plans.store import merge_current
+from fleetlens.plans.store import merge_current, read_current
 from fleetlens.session import storage_root
-from fleetlens.sources.storage import (commit_version, list_versions, read_version,
-                                       version_path)
+from fleetlens.sources.storage import commit_version, filesystem, read_version
 from fleetlens.sources.tables import table_path
 
 
@@ -32,7 +32,8 @@ def export_stream(spark: SparkSession, source: str, max_files_per_trigger: int =
     schema = spark.read.parquet(source).schema
     reader = (spark.readStream.schema(schema)
               .option("maxFilesPerTrigger", max_files_per_trigger))
-    if source.endswith(".parquet") and not os.path.isdir(source):
+    fs, path = filesystem(spark, source)
+    if not fs.getFileStatus(path).isDirectory():
         folder, name = os.path.split(source.rstrip("/"))
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(source)
@@ -49,8 +50,10 @@ def _run(writer, checkpoint: str, until_done: bool = True):
 def ingest_exports(spark: SparkSession, source: str, table: str, checkpoint: str,
                    max_files_per_trigger: int = 1) -> None:
     """Stream export rows into the current-state table (latest version per agreement)."""
+    stream = hashlib.sha1(checkpoint.rstrip("/").encode()).hexdigest()[:16]
+
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        merge_current(batch.sparkSession, table, batch, version=batch_id)
+        merge_current(batch.sparkSession, table, batch, batch=f"{stream}-{batch_id}")
 
     _run(export_stream(spark, source, max_files_per_trigger).writeStream
          .foreachBatch(merge_batch), checkpoint)
@@ -66,7 +69,7 @@ def stream_agreement_exports(spark: SparkSession, base_dir: str, work_dir: str |
     work_dir = work_dir or f"{storage_root(spark)}/agreement_stream/{uuid.uuid4().hex}"
     ingest_exports(spark, table_path(base_dir, "agreements"), f"{work_dir}/current",
                    f"{work_dir}/checkpoint", max_files_per_trigger)
-    return read_version(spark, f"{work_dir}/current").select(*CURRENT_STATE_COLUMNS)
+    return read_current(spark, f"{work_dir}/current").select(*CURRENT_STATE_COLUMNS)
 
 
 # --- live open rentals per branch ---------------------------------------------------
@@ -109,61 +112,31 @@ def stream_open_rentals_by_branch(spark: SparkSession, base_dir: str, work_dir:
 # --- hourly pickups with a lateness limit -----------------------------------------------
 
 def count_hourly_pickups(spark: SparkSession, source: str, output: str, checkpoint: str,
-                         allowed_lateness: str = "7 days", max_files_per_trigger: int = 1,
-                         flush_at_end: bool = True) -> None:
+                         allowed_lateness: str = "7 days", max_files_per_trigger: int = 1) -> None:
     """Count each agreement once in the pickup hour of its first-exported row.
 
     The first export per agreement (smallest exported_at, then updated_at) is a
     streaming minimum kept in the checkpoint's state store. A row counts only if
-    it was exported before its window's end plus ``allowed_lateness``; later
-    rows are dropped. The stream's progress is the latest first-export time
-    seen: once it passes a window's end plus the lateness, that window can no
-    longer change and is emitted, exactly once, in that micro-batch's output
-    version. When the input is exhausted the remaining windows are emitted.
+    it was exported before its window's end plus ``allowed_lateness``, whatever the
+    order in which files arrive. Every micro-batch publishes all windows as the
+    next version of ``output``, so the latest version is complete after any stop.
     """
     firsts = (export_stream(spark, source, max_files_per_trigger)
               .groupBy("agreement_id")
               .agg(F.min(F.struct("exported_at", "updated_at", "pickup_at",
                                   "pickup_branch_id")).alias("f")))
-    late = F.expr(f"INTERVAL {allowed_lateness}")
-
-    def windows_of(snapshot: DataFrame) -> DataFrame:
-        hour = F.date_trunc("hour", F.col("_pickup"))
-        return (snapshot.select("pickup_branch_id", hour.alias("window_start"), "_exported")
-                .filter(F.col("_exported") < F.col("window_start") + F.expr("INTERVAL 1 HOUR") + late)
-                .groupBy("pickup_branch_id", "window_start")
-                .agg(F.count(F.lit(1)).alias("pickups")))
-
-    def emitted_before(batch_id: int, session: SparkSession) -> DataFrame | None:
-        done = [v for v in list_versions(session, output) if v < batch_id]
-        if not done:
-            return None
-        return session.read.parquet(*[version_path(output, v) for v in done])
-
-    pending_path = f"{output.rstrip('/')}_pending"
+    closes = (F.col("window_start") + F.expr("INTERVAL 1 HOUR")
+              + F.expr(f"INTERVAL {allowed_lateness}"))
 
     def publish(state: DataFrame, batch_id: int) -> None:
-        session = state.sparkSession
-        snapshot = state.select(F.col("f.exported_at").alias("_exported"),
-                                F.col("f.pickup_at").alias("_pickup"),
-                                F.col("f.pickup_branch_id").alias("pickup_branch_id"))
-        progress = snapshot.agg(F.max("_exported")).first()[0]
-        closes = F.col("window_start") + F.expr("INTERVAL 1 HOUR") + late
-        windows = windows_of(snapshot)
-        ready = windows.filter(closes <= F.lit(progress))
-        seen = emitted_before(batch_id, session)
-        if seen is not None:
-            ready = ready.join(seen.select("pickup_branch_id", "window_start"),
-                               ["pickup_branch_id", "window_start"], "left_anti")
-        commit_version(ready, output, batch_id)
-        commit_version(windows.filter(closes > F.lit(progress)), pending_path, batch_id)
+        windows = (state.select("f.pickup_branch_id", "f.exported_at",
+                                F.date_trunc("hour", "f.pickup_at").alias("window_start"))
+                   .filter(F.col("exported_at") < closes)
+                   .groupBy("pickup_branch_id", "window_start")
+                   .agg(F.count(F.lit(1)).alias("pickups")))
+        commit_version(windows, output, batch_id)
 
     _run(firsts.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
-    if flush_at_end:
-        pending = read_version(spark, pending_path)
-        versions = list_versions(spark, output)
-        if pending is not None:
-            commit_version(pending, output, (versions[-1] + 1) if versions else 0)
 
 
 def stream_hourly_pickups(spark: SparkSession, base_dir: str, work_dir: str | None = None,
@@ -173,9 +146,7 @@ def stream_hourly_pickups(spark: SparkSession, base_dir: str, work_dir: str | No
     output = f"{work_dir}/windows"
     count_hourly_pickups(spark, table_path(base_dir, "agreements"), output,
                          f"{work_dir}/checkpoint", max_files_per_trigger=max_files_per_trigger)
-    versions = list_versions(spark, output)
-    return (spark.read.parquet(*[version_path(output, v) for v in versions])
-            .select("pickup_branch_id", "window_start", "pickups"))
+    return read_version(spark, output)
 
 
 STREAM_AGREEMENT_EXPORTS_SQL = """

@@ -46,8 +46,8 @@ def test_merge_is_idempotent_and_order_independent(spark, odd_dir):
     path1 = tempfile.mkdtemp(prefix="merge-") + "/t"
     for part in (b, a, a):
         store.merge_current(spark, path1, part)
-    assert _rows(read_version(spark, path1)) == expected
-    assert read_version(spark, path1).count() == rows.select("agreement_id").distinct().count()
+    assert _rows(store.read_current(spark, path1)) == expected
+    assert store.read_current(spark, path1).count() == rows.select("agreement_id").distinct().count()
 
 
 def _split_source(spark, odd_dir, parts=4):
@@ -72,7 +72,7 @@ def test_stream_exports_survive_restart(spark, odd_dir):
         shutil.copy(os.path.join(source, name), live)
     streams.ingest_exports(spark, live, f"{work}/current", f"{work}/cp", 1)
     streams.ingest_exports(spark, live, f"{work}/current", f"{work}/cp", 1)
-    got = read_version(spark, f"{work}/current")
+    got = store.read_current(spark, f"{work}/current")
     expected = latest_versions(spark.read.parquet(source))
     assert _rows(got) == _rows(expected)
 
@@ -92,7 +92,7 @@ def test_stream_hourly_pickups_matches_batch_definition(spark, odd_dir):
     source = _split_source(spark, odd_dir)
     work = tempfile.mkdtemp(prefix="hourly-")
     streams.count_hourly_pickups(spark, source, f"{work}/w", f"{work}/cp", max_files_per_trigger=1)
-    got = spark.read.parquet(f"{work}/w/*").select("pickup_branch_id", "window_start", "pickups")
+    got = read_version(spark, f"{work}/w").select("pickup_branch_id", "window_start", "pickups")
     assert got.count() == got.select("pickup_branch_id", "window_start").distinct().count()
     rows = spark.read.parquet(source)
     firsts = rows.groupBy("agreement_id").agg(F.min(F.struct(
@@ -132,8 +132,8 @@ def test_open_rentals_resume_after_restart(spark, odd_dir):
 
 def test_hourly_pickups_resume_after_restart_without_double_counting(spark, odd_dir):
     source, work = _two_phase(spark, odd_dir, lambda live, w, last: streams.count_hourly_pickups(
-        spark, live, f"{w}/w", f"{w}/cp", max_files_per_trigger=1, flush_at_end=last))
-    got = spark.read.parquet(f"{work}/w/*").select("pickup_branch_id", "window_start", "pickups")
+        spark, live, f"{w}/w", f"{w}/cp", max_files_per_trigger=1))
+    got = read_version(spark, f"{work}/w").select("pickup_branch_id", "window_start", "pickups")
     assert got.count() == got.select("pickup_branch_id", "window_start").distinct().count()
     rows = spark.read.parquet(source)
     firsts = rows.groupBy("agreement_id").agg(F.min(F.struct(
@@ -144,3 +144,12 @@ def test_hourly_pickups_resume_after_restart_without_double_counting(spark, odd_
                 .groupBy(F.col("f.pickup_branch_id").alias("pickup_branch_id"),
                          hour.alias("window_start")).agg(F.count(F.lit(1)).alias("pickups")))
     assert _rows(got) == _rows(expected)
+
+
+def test_streams_into_one_table_keep_each_others_agreements(spark, odd_dir):
+    source = _split_source(spark, odd_dir)
+    work = tempfile.mkdtemp(prefix="shared-")
+    rows = spark.read.parquet(source)
+    store.merge_current(spark, f"{work}/current", rows.filter("agreement_id % 2 = 0"))
+    streams.ingest_exports(spark, f"file://{source}", f"{work}/current", f"{work}/cp", 1)
+    assert _rows(store.read_current(spark, f"{work}/current")) == _rows(latest_versions(rows))
