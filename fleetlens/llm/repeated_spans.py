@@ -7,7 +7,8 @@ stretches whose key two documents share are compared. Each task lays the differe
 stretches of its keys end to end and builds their suffix array by grouping. Equal
 passages stand side by side in it, and the smallest id among them decides.
 
-Equal stretches are kept once, so a passage that very many documents share takes no
+Documents that copy an earlier one whole are known by their digest and take no further
+part. Equal stretches are kept once, so a passage that very many documents share takes no
 more room in a task than one copy.
 """
 
@@ -15,14 +16,16 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.llm import texts
 from fleetlens.llm.suffix_groups import suffix_array
+from fleetlens.sources.scratch import materialize
 
 SPAN = 50
-GRAM_BYTES = 12
+GRAM_BYTES = 20
 #: Bytes of different stretches per suffix array.
 ARRAY_BYTES = 1 << 18
 
@@ -34,7 +37,8 @@ def _stretches(data: np.ndarray, offsets: np.ndarray, span: int):
         return (np.zeros(0, np.uint64), *(np.zeros(0, np.int64),) * 3)
     two = data[:-1].astype(np.uint64) | data[1:].astype(np.uint64) << np.uint64(8)
     four = two[:-2] | two[2:] << np.uint64(16)
-    grams = texts.mix((four[:-8] ^ texts.mix(four[4:-4] ^ texts.mix(four[8:]))))
+    eight = four[:-4] | four[4:] << np.uint64(32)
+    grams = texts.mix(eight[:-12] ^ texts.mix(eight[8:-4] ^ texts.mix(eight[12:])))
     least = texts.window_minimum(grams, span - GRAM_BYTES + 1)[:n]
     owner = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[:n]
     starts = np.flatnonzero(np.arange(n) + span <= offsets[1:][owner])
@@ -88,6 +92,7 @@ def _texts_of_keys(span: int):
 
     def run(batches):
         for batch in batches:
+            batch = batch.filter(pc.and_(pc.is_valid(batch.column("keys")), pc.is_null(batch.column("copy"))))
             ids, rows, shared = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("doc_id", "row_key", "keys"))
             for row, data, offsets in texts.blocks(batch.column("text")):
                 keys, starts, counts, owner = _stretches(data, offsets, span)
@@ -182,13 +187,15 @@ def _cut(span: int):
     def run(batches):
         for batch in batches:
             rows = []
-            for doc_id, row_key, text, repeats in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "row_key", "text", "repeats"))):
+            for doc_id, row_key, copy, text, repeats in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "row_key", "copy", "text", "repeats"))):
                 data = (text or "").encode("utf-8", "surrogatepass")
                 change = np.zeros(len(data) + 1, np.int64)
                 for repeat in repeats or ():
                     if repeat["row_key"] == row_key:
                         change[repeat["first"]] += 1
                         change[repeat["last"] + span - 1] -= 1
+                if copy and len(data) >= span:
+                    change[0] += 1
                 gone = np.cumsum(change)[:-1] > 0
                 edges = np.diff(np.concatenate([[False], gone]).astype(np.int8))
                 kept = np.frombuffer(data, np.uint8)[~gone].tobytes() if gone.any() else data
@@ -211,17 +218,22 @@ def remove_repeated_spans(docs: DataFrame, span: int = SPAN) -> DataFrame:
     if span < GRAM_BYTES:
         raise ValueError(f"span must be at least {GRAM_BYTES}")
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("doc_id", "text").alias("row_key"), F.col("text").cast("string").alias("text"))
-    named = docs.filter("doc_id is not null")
+    whole = docs.filter("doc_id is not null and text is not null").select("doc_id", "row_key", F.sha2("text", 256).alias("same"))
+    copies = materialize(whole.join(whole.groupBy("same").agg(F.min("doc_id").alias("first")), "same")
+                         .filter("doc_id > first").select("row_key").distinct().withColumn("copy", F.lit(True)), "copies")
+    docs = docs.join(copies, "row_key", "left")
     # Equal keys meet sorted, so a task reads them as a stream whatever their number.
-    shared = (named.select("doc_id", "text").mapInArrow(_keys(span), "key long, doc_id long")
+    shared = (docs.filter("copy is null and doc_id is not null").select("doc_id", "text").mapInArrow(_keys(span), "key long, doc_id long")
               .repartition("key").sortWithinPartitions("key", "doc_id").mapInArrow(_shared, "key long, doc_id long")
               .groupBy("doc_id").agg(F.collect_set("key").alias("keys")))
-    repeats = (docs.hint("merge").join(shared, "doc_id").select("doc_id", "row_key", "keys", "text")
+    # Both joins of the texts are by document and read one shuffle of them.
+    docs = docs.hint("merge")
+    repeats = (docs.join(shared, "doc_id", "left").select("doc_id", "row_key", "keys", "copy", "text")
                .mapInArrow(_texts_of_keys(span), "key long, doc_id long, row_key long, start long, n long, bytes binary")
                .repartition("key").sortWithinPartitions("key", "doc_id")
                .mapInArrow(_repeats(span), "doc_id long, row_key long, first long, last long")
                .groupBy("doc_id").agg(F.collect_list(F.struct("row_key", "first", "last")).alias("repeats")))
-    return (docs.hint("merge").join(repeats, "doc_id", "left").select("doc_id", "row_key", "text", "repeats")
+    return (docs.join(repeats, "doc_id", "left").select("doc_id", "row_key", "copy", "text", "repeats")
             .mapInArrow(_cut(span), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"))
 
 

@@ -71,18 +71,33 @@ def suffix_array(strings: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     previous = previous_smaller(length, starts[sizes > 0])
     following = np.arange(n) + length
 
-    # Phase 1. A group is known by its first place; `end` maps it to the place after its last.
+    # Phase 1. A group is known by its first place; `end` has the place after its last,
+    # and `first` the group that ends at a place. Members that have moved on stay listed.
     order = np.argsort(symbols, kind="stable")
     cuts = [0, *(np.flatnonzero(np.diff(symbols[order])) + 1).tolist(), n] if n else [0]
-    members = {a: order[a:b].tolist() for a, b in zip(cuts, cuts[1:])}
-    end = dict(zip(cuts, cuts[1:]))
-    first = {b: a for a, b in end.items()}
-    group = np.searchsorted(cuts, np.argsort(order, kind="stable"), "right") - 1
-    group = np.array(cuts)[group].tolist()
-    parent = previous.tolist()
+    members: list = [None] * (n + 1)
+    end, first = [0] * (n + 1), [0] * (n + 1)
+    group = np.zeros(n, np.int64)
+    for a, b in zip(cuts, cuts[1:]):
+        members[a], end[a], first[b] = order[a:b].tolist(), b, a
+        group[order[a:b]] = a
+    group, parent = group.tolist(), previous.tolist()
     top = n
     while top:
         current = first[top]
+        if top - current == 1:
+            suffix = next(s for s in members[current] if group[s] == current)
+            smaller = parent[suffix]
+            if smaller >= 0:
+                old = group[smaller]
+                last = end[old]
+                if last - old > 1:
+                    new = last - 1
+                    first[last], first[new], end[old], end[new] = new, old, new, last
+                    members[new] = (smaller,)
+                    group[smaller] = new
+            top = current
+            continue
         times: dict[int, int] = {}
         for suffix in members[current]:
             if group[suffix] == current and (smaller := parent[suffix]) >= 0:
@@ -90,13 +105,13 @@ def suffix_array(strings: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         moves: dict[tuple[int, int], list[int]] = {}
         for smaller, count in times.items():
             moves.setdefault((group[smaller], count), []).append(smaller)
-        for old, count in sorted(moves, reverse=True) if len(moves) > 1 else moves:
+        # A prefix followed twice by the same word is greater than one followed once.
+        for old, count in sorted(moves, reverse=True):
             moved = moves[old, count]
             last = end[old]
             new = last - len(moved)
             if new > old:
-                first[last], first[new] = new, old
-                end[old], end[new] = new, last
+                first[last], first[new], end[old], end[new] = new, old, new, last
                 members[new] = moved
                 for suffix in moved:
                     group[suffix] = new
@@ -104,19 +119,15 @@ def suffix_array(strings: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
     # Phase 2. `free` is the next free place of each group.
     result = [0] * n
-    free = dict.fromkeys(end, 0)
-    for place in free:
-        free[place] = place
-    after = following.tolist()
-    for suffix in np.flatnonzero(following == ends).tolist():
-        place = free[group[suffix]]
-        result[place] = suffix
-        free[group[suffix]] = place + 1
-    begins = set(starts.tolist())
+    free = list(range(n))
+    last = following == ends
+    for suffix in np.flatnonzero(last).tolist():
+        own = group[suffix]
+        result[free[own]] = suffix
+        free[own] += 1
+    after = np.where(last, -1, following).tolist()
     for place in range(n):
         here = result[place]
-        if here in begins:
-            continue
         suffix = here - 1
         while suffix >= 0 and after[suffix] == here:
             own = group[suffix]
