@@ -10,8 +10,6 @@ block are merged.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -22,44 +20,47 @@ BLOCK_VECTORS = 16_384
 BLOCK_QUERIES = 2_048
 #: List entries read per dimension before the first check of the bound; doubled after each.
 FIRST_DEPTH = 32
+QUERIES_AT_ONCE = 256
 
 
 def threshold_top_k(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray,
-                    k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+                    k: int) -> list[tuple[np.ndarray, np.ndarray]]:
     """For each query the rows of its k best vectors and their scores. Ties go to the
-    smaller id; a vector with the query's own id is passed over."""
-    n, dims = vectors.shape
+    smaller id; a vector with the query's own id is passed over.
+
+    All queries read the lists to the same depth, from both ends, since each needs one
+    end of every list. Vectors met at a depth are scored for all open queries at once.
+    """
+    n = len(vectors)
     rising = np.argsort(vectors, axis=0, kind="stable")
-    for query, own in zip(queries, query_ids):
-        used = np.flatnonzero(query)
-        up = query[used] < 0
-        seen = np.zeros(n, bool)
-        rows, scores = np.zeros(0, np.int64), np.zeros(0, vectors.dtype)
-        done, depth = 0, FIRST_DEPTH
-        while done < n:
-            end = min(n, depth) if len(used) else n
-            if end > n // 4:  # from here on a plain read of the rest is shorter than the lists
-                end = n
-                new = np.flatnonzero(~seen)
-            else:
-                met = np.where(up, rising[done:end, used], rising[n - end : n - done, used][::-1])
-                new = np.unique(met)
-                new = new[~seen[new]]
-            seen[new] = True
-            rows = np.concatenate([rows, new[ids[new] != own]])
-            scores = np.concatenate([scores, vectors[new[ids[new] != own]] @ query])
-            if len(rows) > k:
-                enough = scores >= np.partition(scores, len(scores) - k)[len(scores) - k]
-                rows, scores = rows[enough], scores[enough]
-                best = np.lexsort((ids[rows], -scores))[:k]
-                rows, scores = rows[best], scores[best]
-            done, depth = end, depth * 2
-            if done < n and len(rows) == k:
-                at = np.where(up, rising[done - 1, used], rising[n - done, used])
-                if vectors[at, used] @ query[used] < scores.min():
-                    break
-        order = np.lexsort((ids[rows], -scores))
-        yield rows[order], scores[order]
+    sorted_values = np.take_along_axis(vectors, rising, axis=0)
+    best = [(np.zeros(0, np.int64), np.zeros(0, vectors.dtype)) for _ in queries]
+    active, seen, done, depth = np.arange(len(queries)), np.zeros(n, bool), 0, FIRST_DEPTH
+    while done < n and len(active):
+        end = depth if 2 * depth < n else n
+        met = np.zeros(n, bool)
+        met[rising[done:end]] = True
+        met[rising[n - end : n - done]] = True
+        new = np.flatnonzero(met & ~seen)
+        seen |= met
+        for start in range(0, len(active) if len(new) else 0, QUERIES_AT_ONCE):
+            some = active[start : start + QUERIES_AT_ONCE]
+            scores = queries[some] @ vectors[new].T
+            scores[query_ids[some][:, None] == ids[new]] = -np.inf
+            least = np.partition(scores, len(new) - k, axis=1)[:, len(new) - k] if len(new) > k else np.full(len(some), -np.inf)
+            for query, own, bound in zip(some, scores, least):
+                rows, held = best[query]
+                fine = np.flatnonzero((own >= max(bound, held[-1] if len(held) == k else -np.inf)) & (own > -np.inf))
+                rows, held = np.concatenate([rows, new[fine]]), np.concatenate([held, own[fine]])
+                order = np.lexsort((ids[rows], -held))[:k]
+                best[query] = rows[order], held[order]
+        done, depth = end, depth * 2
+        if done < n:
+            # No unseen vector has more than these values in any dimension.
+            limit = np.maximum(queries[active], 0) @ sorted_values[n - done] + np.minimum(queries[active], 0) @ sorted_values[done - 1]
+            kth = np.array([best[q][1][-1] if len(best[q][1]) == k else -np.inf for q in active])
+            active = active[limit >= kth]
+    return best
 
 
 def _search(k: int):
