@@ -68,16 +68,18 @@ def _paths(messages: DataFrame) -> tuple[list[DataFrame], DataFrame]:
     current = materialize(
         messages.join(known, F.col("parent_id") == F.col("known"), "left")
         .select(F.col("node_id").alias("node"), F.col("known").alias("up"), F.lit(1).cast("bigint").alias("steps"), F.col("score").alias("total")), "jumps")
-    jumps, limit = [], current.count()
-    while current.filter("up is not null").limit(1).count() and 2 ** len(jumps) <= limit:
-        jumps.append(current.filter("up is not null").select("node", "up"))
-        far = current.filter("up is not null").select(F.col("node").alias("up"), F.col("up").alias("_up"), F.col("steps").alias("_steps"), F.col("total").alias("_total"))
-        ends = current.filter("up is null").select(F.col("node").alias("up"), F.lit(None).cast("string").alias("_up"), F.col("steps").alias("_steps"), F.col("total").alias("_total"))
-        current = materialize(
-            current.join(far.unionByName(ends), "up", "left")
-            .select("node", F.col("_up").alias("up"), (F.col("steps") + F.coalesce("_steps", F.lit(0))).alias("steps"),
-                    (F.col("total") + F.coalesce("_total", F.lit(0.0))).alias("total")), "jumps")
-    return jumps, current.filter("up is null").drop("up")
+    limit = current.count()
+    jumps, arrived = [], current.filter("up is null")
+    current = current.filter("up is not null")
+    while current.limit(1).count() and 2 ** len(jumps) <= limit:
+        jumps.append(current.select("node", "up"))
+        # Only messages still on their way move; those that have arrived end a jump.
+        ahead = current.unionByName(arrived).select(F.col("node").alias("up"), F.col("up").alias("_up"), F.col("steps").alias("_steps"), F.col("total").alias("_total"))
+        moved = materialize(current.join(ahead, "up").select("node", F.col("_up").alias("up"), (F.col("steps") + F.col("_steps")).alias("steps"),
+                                                             (F.col("total") + F.col("_total")).alias("total")), "jumps")
+        arrived = arrived.unionByName(moved.filter("up is null"))
+        current = moved.filter("up is not null")
+    return jumps, arrived.drop("up")
 
 
 def _format(batches: Iterator[pd.DataFrame], learned_role: str) -> Iterator[pd.DataFrame]:
