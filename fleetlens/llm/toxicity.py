@@ -7,7 +7,7 @@ densities, their closeness to second-person words, and rates of capitals,
 punctuation and obfuscation. The third calibrates the trees' output to
 probabilities by isotonic regression.
 
-The model is fitted on at most `most_labelled` texts, picked by hash. Scoring
+The model is fitted on a bounded number of labelled texts (`label_sample`). Scoring
 reads whole texts of any number of documents.
 """
 
@@ -147,7 +147,7 @@ def text_features(docs: DataFrame, lexicon: tuple[np.ndarray, np.ndarray]) -> Da
             .withColumn("features", array_to_vector("features")))
 
 
-def score_toxicity(docs: DataFrame, labelled: DataFrame, most_labelled: int = MOST_LABELLED) -> DataFrame:
+def score_toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     """Add `score`, the probability that a text is toxic, and `predicted` (1 from 0.5).
 
     `labelled` has `text` and `toxic` (0 or 1; rows with another or no label are left
@@ -158,8 +158,7 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, most_labelled: int = MO
     docs = docs.drop("score", "predicted", "features")
     sample = materialize(
         labelled.filter("toxic in (0, 1)").select(F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"), "toxic")
-        .withColumn("pick", F.xxhash64("text")).orderBy("pick", "toxic").limit(most_labelled)
-        .withColumn("part", F.pmod(F.col("pick"), F.lit(20))).drop("pick"), "labelled")
+        .withColumn("part", F.pmod(F.xxhash64("text"), F.lit(20))), "labelled")
     parts = {"lexicon": "part < 9", "trees": "part >= 9 and part < 16", "calibration": "part >= 16"}
     classes = [sample.filter(part).select("toxic").distinct().count() for part in parts.values()]
     if min(classes) < 2:
@@ -174,9 +173,16 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, most_labelled: int = MO
     return scored.withColumn("score", F.greatest(F.lit(0.0), F.least(F.lit(1.0), "score"))).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
+def label_sample(labels: DataFrame, most: int = MOST_LABELLED) -> DataFrame:
+    """At most `most` rows of `labels` with a usable label, picked by a hash of `doc_id`."""
+    return (labels.filter("toxic in (0, 1)").select("doc_id", "toxic").withColumn("pick", F.xxhash64("doc_id"))
+            .orderBy("pick", "doc_id", "toxic").limit(most).drop("pick"))
+
+
 def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Scores of the whole documents table, learned from four of five parts of its labels."""
     docs = spark.read.parquet(f"{base_dir}/documents.parquet").withColumn("held_out", in_fold(F.col("doc_id"), 5, 0))
-    labels = spark.read.parquet(f"{base_dir}/labels.parquet").select("doc_id", "toxic")
-    labelled = docs.filter("not held_out").join(labels, "doc_id").select("text", "toxic")
+    labels = spark.read.parquet(f"{base_dir}/labels.parquet").filter(~in_fold(F.col("doc_id"), 5, 0))
+    # The sample has a fixed number of narrow rows at most, so every executor can hold it.
+    labelled = docs.join(F.broadcast(label_sample(labels)), "doc_id").select("text", "toxic")
     return score_toxicity(docs.select("doc_id", "held_out", "text"), labelled)
