@@ -86,18 +86,25 @@ def pattern_spans(text: Column) -> Column:
         find(r"[0-9][\x20-]?[0-9]", _CARD, "card", _is_card), find(r"\+[0-9]", _PHONE, "phone", _is_phone)))
 
 
-def _co_occurrence(found: DataFrame) -> DataFrame:
-    """Per value and nearby term: texts that hold the value, texts that hold both, and
-    different surroundings of the two."""
+def _co_occurrence(found: DataFrame, contexts: int) -> DataFrame:
+    """Per value and nearby term with enough surroundings in common: texts that hold the
+    value, texts that hold both, and texts that have the term beside any value."""
     at = F.col("span")
     values = found.filter(F.size("base") > 0).select("row_key", "text", F.explode("base").alias("span"))
     before = F.substring(F.col("text"), F.greatest(F.lit(1), at["start"] - NEAR_CHARS + 1), F.least(at["start"], F.lit(NEAR_CHARS)))
     near = F.concat_ws(" ", before, F.substring(F.col("text"), at["end"] + 1, F.lit(NEAR_CHARS)))
     values = values.select("row_key", F.lower(F.substring(F.col("text"), at["start"] + 1, at["end"] - at["start"])).alias("value"), F.lower(near).alias("near"))
     holding = values.groupBy("value").agg(F.count_distinct("row_key").alias("n_value"))
-    pairs = (values.select("row_key", "value", F.xxhash64("near").alias("context"), F.explode(F.array_distinct(F.regexp_extract_all("near", F.lit(TERM), F.lit(0)))).alias("term"))
-             .groupBy("value", "term").agg(F.count_distinct("row_key").alias("n_both"), F.count_distinct("context").alias("contexts")))
-    return pairs.join(holding, "value")
+    near = values.select("row_key", "value", F.xxhash64("near").alias("context"), F.explode(F.array_distinct(F.regexp_extract_all("near", F.lit(TERM), F.lit(0)))).alias("term"))
+    pairs = near.groupBy("value", "term").agg(F.count_distinct("row_key").alias("n_both"), F.count_distinct("context").alias("contexts")).filter(F.col("contexts") >= contexts)
+    beside_any = near.groupBy("term").agg(F.count_distinct("row_key").alias("n_beside"))
+    return pairs.join(holding, "value").join(beside_any, "term")
+
+
+def _disclosure(n_texts: int, n_term: str) -> Column:
+    """Share of a value's information that a term carries, if `n_term` texts hold the term."""
+    n = F.lit(float(max(2, n_texts)))
+    return F.log(n * F.col("n_both") / (F.col("n_value") * F.col(n_term))) / F.greatest(F.log(n / F.col("n_value")), F.lit(1e-9))
 
 
 def find_personal_data(docs: DataFrame, disclosure: float = DISCLOSURE, contexts: int = CONTEXTS) -> DataFrame:
@@ -112,13 +119,14 @@ def find_personal_data(docs: DataFrame, disclosure: float = DISCLOSURE, contexts
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     found = materialize(keyed.select("row_key", "doc_id", text.alias("text")).withColumn("base", pattern_spans(F.col("text")))
                         .filter(F.size("base") > 0).dropDuplicates(["row_key"]), "values")
-    candidates = materialize(_co_occurrence(found).filter(F.col("contexts") >= contexts), "terms")
+    n_texts = docs.count()
+    # A term is in at least the texts that have it beside a value. If that many already
+    # put it below the threshold, it need not be counted in the whole corpus.
+    candidates = materialize(_co_occurrence(found, contexts).filter(_disclosure(n_texts, "n_beside") >= disclosure), "terms")
     words = keyed.select("row_key", F.explode(F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(TERM), F.lit(0)))).alias("term"))
     holders = materialize(words.join(candidates.select("term").distinct(), "term"), "holders")
     seen = holders.groupBy("term").agg(F.count_distinct("row_key").alias("n_term"))
-    n = F.lit(float(max(2, docs.count())))
-    strength = F.log(n * F.col("n_both") / (F.col("n_value") * F.col("n_term"))) / F.greatest(F.log(n / F.col("n_value")), F.lit(1e-9))
-    revealing = candidates.join(seen, "term").filter(strength >= disclosure).select("term").distinct()
+    revealing = candidates.join(seen, "term").filter(_disclosure(n_texts, "n_term") >= disclosure).select("term").distinct()
     per_row = materialize(holders.join(revealing, "term").groupBy(F.col("row_key").alias("_key")).agg(F.array_sort(F.collect_set("term")).alias("_terms")), "revealing")
     joined = (keyed.join(found.select(F.col("row_key").alias("_found"), "base"), F.col("row_key") == F.col("_found"), "left")
               .join(per_row, F.col("row_key") == F.col("_key"), "left"))
