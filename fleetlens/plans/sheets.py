@@ -4,15 +4,15 @@ quarantine for bad rows, and matching them against system agreements."""
 from __future__ import annotations
 
 import uuid
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions.text import normalized_email, normalized_plate
 from fleetlens.session import storage_root
-from fleetlens.sources.storage import filesystem, list_children, rename_into
+from fleetlens.sources.scratch import materialize
 from fleetlens.sources.sheets import CONFORMED_COLUMNS, TEXT_COLUMNS, conform_rows
+from fleetlens.sources.storage import has_children, rename_into
 from fleetlens.sources.tables import Tables
 
 
@@ -21,9 +21,16 @@ def conform_sheet_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return conform_rows(Tables(spark, base_dir).sheet_rows).select(*CONFORMED_COLUMNS)
 
 
-def _loaded_files(spark: SparkSession, bookings_path: str) -> set[str]:
-    marks = list_children(spark, f"{bookings_path.rstrip('/')}/_loaded")
-    return {unquote(m.split("=", 1)[1]) for m in marks if m.startswith("source_file=")}
+def _append_new(spark: SparkSession, rows: DataFrame, table_path: str) -> None:
+    """Add the rows whose ``row_key`` the table does not hold yet, as one batch."""
+    if has_children(spark, table_path, "batch="):
+        rows = rows.join(spark.read.parquet(table_path).select("row_key"), "row_key", "left_anti")
+        if rows.isEmpty():
+            return
+    batch = uuid.uuid4().hex
+    rows.write.parquet(f"{table_path}/_staging/{batch}")
+    if not rename_into(spark, f"{table_path}/_staging/{batch}", f"{table_path}/batch={batch}"):
+        raise RuntimeError(f"could not publish batch {batch} of {table_path}")
 
 
 def quarantine_sheet_rows(spark: SparkSession, base_dir: str,
@@ -32,12 +39,10 @@ def quarantine_sheet_rows(spark: SparkSession, base_dir: str,
     """Load conformed sheet rows into a bookings table, divert rejected rows with
     their reasons to a quarantine folder, and report counts per source file.
 
-    Identical copies of a row are dropped, not rejected. Both outputs are
-    partitioned by source_file. Each run writes only files not loaded before
-    into a staging folder, moves each file's partitions into place by rename and
-    then marks the file as loaded, so loading the same files again adds nothing
-    and an interrupted load is completed by the next run. Nothing is deleted or
-    overwritten.
+    Identical copies of a row are dropped, not rejected. Both outputs know a row by
+    a digest of its cells and take only rows they do not hold yet: loading a file
+    again adds nothing, one that has grown adds its new rows, and an interrupted
+    load is completed by the next run. Loads into the same folders run one at a time.
     """
     t = Tables(spark, base_dir)
     root = storage_root(spark) if bookings_path is None or quarantine_path is None else None
@@ -46,9 +51,10 @@ def quarantine_sheet_rows(spark: SparkSession, base_dir: str,
 
     raw_cols = ["source_file", "sheet_name", "row_no", *TEXT_COLUMNS]
     grouped = t.sheet_rows.groupBy(*raw_cols).agg(F.count(F.lit(1)).alias("_n"))
+    grouped = grouped.withColumn("row_key", F.sha2(F.to_json(F.struct(*raw_cols)), 256))
     codes = t.rental_branches.select(F.upper(F.trim("branch_code")).alias("_code"),
-                                     F.lit(True).alias("_known"))
-    typed = conform_rows(grouped, carry=("_n",))
+                                     F.lit(True).alias("_known")).distinct()
+    typed = conform_rows(grouped, carry=("_n", "row_key"))
     typed = typed.join(codes, F.upper(typed["pickup_branch"]) == codes["_code"], "left")
     reasons = F.array_compact(F.array(
         F.when(F.col("is_header"), F.lit("HEADER_ROW")),
@@ -58,28 +64,13 @@ def quarantine_sheet_rows(spark: SparkSession, base_dir: str,
         F.when(~F.col("is_header") & F.col("return_date").isNull(), F.lit("MISSING_RETURN_DATE")),
         F.when(F.col("return_date") < F.col("pickup_date"), F.lit("RETURN_BEFORE_PICKUP")),
         F.when(F.col("_known").isNull(), F.lit("UNKNOWN_BRANCH"))))
-    classified = typed.withColumn("reasons", reasons)
-    out_cols = ["source_file", "sheet_name", "row_no", "booking_ref", "renter_email", "plate",
+    classified = materialize(typed.withColumn("reasons", reasons), "sheet_rows")
+    out_cols = ["row_key", "source_file", "sheet_name", "row_no", "booking_ref", "renter_email", "plate",
                 "pickup_branch", "return_branch", "pickup_date", "return_date", "daily_rate",
                 "discount_rate", "status", "notes"]
 
-    done = _loaded_files(spark, bookings_path)
-    fresh = classified.filter(~F.col("source_file").isin(sorted(done))) if done else classified
-    stage = f"{bookings_path}/_staging/{uuid.uuid4().hex}"
-    (fresh.filter(F.size("reasons") == 0).select(*out_cols)
-     .write.partitionBy("source_file").parquet(f"{stage}/bookings"))
-    (fresh.filter(F.size("reasons") > 0).select(*out_cols, "errors", "reasons")
-     .write.partitionBy("source_file").parquet(f"{stage}/quarantine"))
-    fs, _ = filesystem(spark, stage)
-    files = set()
-    for part, target in (("bookings", bookings_path), ("quarantine", quarantine_path)):
-        for name in list_children(spark, f"{stage}/{part}"):
-            if name.startswith("source_file="):
-                rename_into(spark, f"{stage}/{part}/{name}", f"{target}/{name}")
-                files.add(name)
-    for name in sorted(files):
-        _, mark = filesystem(spark, f"{bookings_path}/_loaded/{name}")
-        fs.mkdirs(mark)
+    _append_new(spark, classified.filter(F.size("reasons") == 0).select(*out_cols), bookings_path)
+    _append_new(spark, classified.filter(F.size("reasons") > 0).select(*out_cols, "errors", "reasons"), quarantine_path)
     return (classified.groupBy("source_file").agg(
         F.sum("_n").cast("bigint").alias("rows_read"),
         F.count_if(F.size("reasons") == 0).alias("rows_loaded"),

@@ -108,3 +108,15 @@ def test_quarantine_report_matches_reference_sql(spark, sf_dir, odd_dir):
         scratch = tempfile.mkdtemp(prefix="sheet-sql-")
         report = sheets.quarantine_sheet_rows(spark, folder, f"{scratch}/b", f"{scratch}/q")
         assert_same_rows(report, sheets.QUARANTINE_SHEET_ROWS_SQL, folder)
+
+
+def test_a_grown_workbook_adds_only_its_new_rows(spark, odd_dir):
+    scratch = tempfile.mkdtemp(prefix="sheet-grown-")
+    rows = spark.read.parquet(os.path.join(odd_dir, "sheet_rows.parquet"))
+    for name, part in (("before", rows.filter("row_no % 2 = 0")), ("after", rows)):
+        part.write.parquet(f"{scratch}/{name}/sheet_rows.parquet")
+        spark.read.parquet(os.path.join(odd_dir, "rental_branches.parquet")).write.parquet(f"{scratch}/{name}/rental_branches.parquet")
+        report = sheets.quarantine_sheet_rows(spark, f"{scratch}/{name}", f"{scratch}/b", f"{scratch}/q").collect()
+        for path, column in (("b", "rows_loaded"), ("q", "rows_rejected")):
+            stored = spark.read.parquet(f"{scratch}/{path}")
+            assert stored.count() == stored.select("row_key").distinct().count() == sum(r[column] for r in report)
