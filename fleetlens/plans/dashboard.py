@@ -1,8 +1,9 @@
 """Publishing the dashboard datasets as one consistent snapshot.
 
-The rental fact table is computed once and written as the snapshot's first
-dataset; every other dataset is derived from that written copy (which also
-cuts the lineage), so all of them describe exactly the same rentals. The
+The source tables are copied into the snapshot first, agreements in their latest
+version only, and the rental fact table is computed from the copies and written.
+Every other dataset is derived from what the snapshot holds, so all of them describe
+exactly the same rentals even if the tables change meanwhile. The
 datasets are written into a staging folder that is renamed to its final
 snapshot name only when complete. Snapshot names start with their UTC build
 time, so the current snapshot is simply the greatest name: a dashboard sees
@@ -17,10 +18,12 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetlens.operators.versions import latest_versions
 from fleetlens.plans import revenue
 from fleetlens.plans.fleet import fleet_utilization
 from fleetlens.session import storage_root
 from fleetlens.sources.storage import list_children, rename_into
+from fleetlens.sources.tables import Tables, table_path
 
 # The datasets behind the dashboard, each derived from the shared fact table.
 DATASETS = {
@@ -41,15 +44,21 @@ def refresh_dashboard(spark: SparkSession, base_dir: str, target: str) -> DataFr
 
     Returns the manifest: one row per dataset with its row count and path.
     """
-    snapshot_id = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
+    snapshot_id = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
     staging = f"{target.rstrip('/')}/_staging/{snapshot_id}"
     final = f"{target.rstrip('/')}/snapshots/{snapshot_id}"
 
-    revenue.facts_of(spark, base_dir).write.parquet(f"{staging}/rental_facts")
+    live, tables = Tables(spark, base_dir), f"{staging}/tables"
+    for name, rows in {"agreements": latest_versions(live.agreements), "fleet": live.fleet,
+                       "rental_branches": live.rental_branches,
+                       "reservations": live.reservations.select("reservation_id", "channel")}.items():
+        rows.write.parquet(table_path(tables, name))
+
+    revenue.facts_of(spark, tables).write.parquet(f"{staging}/rental_facts")
     facts = spark.read.parquet(f"{staging}/rental_facts")
     for name, build in DATASETS.items():
         build(facts).write.parquet(f"{staging}/{name}")
-    fleet_utilization(spark, base_dir).write.parquet(f"{staging}/fleet_utilization")
+    fleet_utilization(spark, tables).write.parquet(f"{staging}/fleet_utilization")
 
     if not rename_into(spark, staging, final):
         raise RuntimeError(f"could not publish snapshot {snapshot_id}")
