@@ -23,14 +23,18 @@ from pyspark.sql import functions as F
 
 
 def prior_max(df: DataFrame, key: str, order: list[Column | str], value: Column,
-              out: str, bucket: Column) -> DataFrame:
+              out: str, bucket: Column | None = None) -> DataFrame:
     """Add ``out``: max of ``value`` over the rows of the same ``key`` that come
     strictly earlier in ``order`` (NULL when there are none).
 
     ``bucket`` must be non-decreasing along ``order`` within a key (for example
     the month of the first order column). ``order`` must be a total order
-    within a key.
+    within a key. Without ``bucket`` one window does it, which suits keys with a
+    short history, such as the rentals of a vehicle.
     """
+    if bucket is None:
+        before = Window.partitionBy(key).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        return df.withColumn(out, F.max(value).over(before))
     staged = df.withColumn("_bucket", bucket).withColumn("_value", value)
     # Bucket maxima come straight from the rows (combined map-side), so the
     # window below is evaluated once.
@@ -48,8 +52,3 @@ def prior_max(df: DataFrame, key: str, order: list[Column | str], value: Column,
     return (staged.join(carry, [key, "_bucket"], "left")
             .withColumn(out, combined)
             .drop("_bucket", "_value", "_local", "_carry"))
-
-
-def month_bucket(ts: str) -> Column:
-    """A month-sized bucket of a timestamp column, for ``prior_max``."""
-    return F.date_trunc("month", F.col(ts))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions.money import MONEY, money_sum
 from fleetlens.functions.text import fold_text, folded, whole_word_pattern
 from fleetlens.operators.pricing import priced_rentals
+from fleetlens.operators.versions import latest_versions
 from fleetlens.plans.sql_fragments import CURRENT_AGREEMENTS_CTE
 from fleetlens.sources.tables import Tables
 
@@ -108,3 +109,38 @@ WITH d AS (SELECT DISTINCT report_id,
 terms(term) AS (VALUES ('windscreen'), ('glass'), ('kratzer'), ('rayure'))
 SELECT DISTINCT d.report_id, terms.term FROM d CROSS JOIN terms
 WHERE regexp_matches(d.t, '(^|[^\p{L}])' || terms.term || '([^\p{L}]|$)')"""
+
+
+def damage_claims(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each renter owes for reported damage.
+
+    The workshop's bill counts once all visits for the report are completed and
+    priced, until then the estimate. With a damage waiver the renter owes nothing.
+    Reports whose agreement is unknown are not listed.
+    """
+    t = Tables(spark, base_dir)
+    billed = (t.maintenance.filter("report_id is not null").distinct().groupBy("report_id")
+              .agg(F.sum("cost").cast(MONEY).alias("_billed"),
+                   (F.count_if(F.col("completed_at").isNull() | F.col("cost").isNull()) == 0).alias("_final")))
+    renters = latest_versions(t.agreements).select(
+        "agreement_id", "renter_id", F.coalesce(F.array_contains("extras", "CDW"), F.lit(False)).alias("covered"))
+    final = F.coalesce("_final", F.lit(False))
+    return (t.damage_reports.distinct().join(renters, "agreement_id").join(billed, "report_id", "left")
+            .withColumn("cost", F.when(final, F.col("_billed")).otherwise(F.col("repair_estimate").cast(MONEY)))
+            .select("report_id", "agreement_id", "renter_id", "covered",
+                    F.when(final, "INVOICED").when(F.col("cost").isNotNull(), "ESTIMATED").otherwise("PENDING").alias("basis"),
+                    "cost", F.when(F.col("covered"), F.lit(0)).otherwise(F.col("cost")).cast(MONEY).alias("claim")))
+
+
+DAMAGE_CLAIMS_SQL = """
+WITH a AS (SELECT agreement_id, arg_max(renter_id, updated_at) AS renter_id,
+             coalesce(list_contains(arg_max({'e': extras}, updated_at).e, 'CDW'), false) AS covered
+           FROM agreements GROUP BY agreement_id),
+m AS (SELECT report_id, sum(cost) AS billed, count(*) = count(completed_at) AND count(*) = count(cost) AS final
+      FROM (SELECT DISTINCT * FROM maintenance) GROUP BY report_id),
+c AS (SELECT report_id, agreement_id, renter_id, covered, coalesce(final, false) AS final,
+        CAST(CASE WHEN final THEN billed ELSE repair_estimate END AS DECIMAL(18,2)) AS cost
+      FROM (SELECT DISTINCT * FROM damage_reports) JOIN a USING (agreement_id) LEFT JOIN m USING (report_id))
+SELECT report_id, agreement_id, renter_id, covered,
+  CASE WHEN final THEN 'INVOICED' WHEN cost IS NULL THEN 'PENDING' ELSE 'ESTIMATED' END AS basis,
+  cost, CASE WHEN covered THEN 0 ELSE cost END AS claim FROM c"""

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.dates import MICROS_PER_HOUR, epoch_micros, micros_between, to_day, to_ts
 from fleetlens.functions.money import MONEY, cents, ratio
-from fleetlens.operators.intervals import month_bucket, prior_max
+from fleetlens.operators.intervals import prior_max
 from fleetlens.operators.pricing import priced_rentals
 from fleetlens.operators.versions import current_agreements, latest_versions, rental_end
 from fleetlens.plans.sql_fragments import CURRENT_AGREEMENTS_CTE
@@ -40,7 +40,7 @@ def vehicle_double_bookings(spark: SparkSession, base_dir: str) -> DataFrame:
     periods = _current_periods(Tables(spark, base_dir).agreements)
     blocker = F.struct(F.col("end").alias("end"), (-F.col("agreement_id")).alias("neg_id"))
     scanned = prior_max(periods, "vehicle_id", ["pickup_at", "end", "agreement_id"],
-                        blocker, "_blocker", month_bucket("pickup_at"))
+                        blocker, "_blocker")
     return (scanned.filter(F.col("pickup_at") < F.col("_blocker.end"))
             .select("agreement_id", "vehicle_id", "pickup_at",
                     (-F.col("_blocker.neg_id")).alias("blocking_agreement_id"),
@@ -61,7 +61,7 @@ def vehicle_idle_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
     """Idle spells between a vehicle's rentals and its longest idle spell."""
     periods = _current_periods(Tables(spark, base_dir).agreements)
     scanned = prior_max(periods, "vehicle_id", ["pickup_at", "agreement_id"],
-                        F.col("end"), "_prev_end", month_bucket("pickup_at"))
+                        F.col("end"), "_prev_end")
     gap = micros_between("_prev_end", "pickup_at")
     positive = F.when(gap > 0, gap / F.lit(float(MICROS_PER_HOUR)))
     per_vehicle = scanned.groupBy("vehicle_id").agg(
@@ -92,7 +92,7 @@ def odometer_continuity(spark: SparkSession, base_dir: str) -> DataFrame:
     last_reading = F.when(F.col("odometer_in_km").isNotNull(), F.struct(
         "pickup_at", "agreement_id", "odometer_in_km"))
     scanned = prior_max(periods, "vehicle_id", ["pickup_at", "agreement_id"],
-                        last_reading, "_prev", month_bucket("pickup_at"))
+                        last_reading, "_prev")
     return (scanned.filter(F.col("odometer_out_km") < F.col("_prev.odometer_in_km"))
             .select("agreement_id", "vehicle_id",
                     F.col("_prev.agreement_id").alias("previous_agreement_id"),
@@ -144,7 +144,7 @@ def fleet_utilization(spark: SparkSession, base_dir: str, start: str = "2024-01-
                        F.least("end", "_svc_to").alias("_to"))
                .filter(F.col("_to") > F.col("_from")))
     scanned = prior_max(periods, "vehicle_id", ["_from", "_to", "agreement_id"],
-                        F.col("_to"), "_prev_to", month_bucket("_from"))
+                        F.col("_to"), "_prev_to")
     fresh_from = F.greatest("_from", F.coalesce("_prev_to", "_from"))
     added = F.greatest(F.lit(0), micros_between(fresh_from, F.col("_to")))
     occupied = scanned.groupBy("class_code").agg(F.sum(added).alias("_occ"))

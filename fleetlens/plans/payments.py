@@ -3,7 +3,7 @@ charges, receivables aging and failed-payment recovery."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.dates import MICROS_PER_DAY, epoch_micros, micros_between, month_start, to_ts
@@ -69,25 +69,18 @@ def duplicate_captures(spark: SparkSession, base_dir: str, window_seconds: int =
     """Successful captures repeating an earlier capture of the same amount for the
     same rental within ``window_seconds``, with the first payment of their run.
 
-    Per (agreement, amount) in (paid_at, payment_id) order: the previous capture
-    and then the latest run start at or before each capture are both running
-    maxima, computed with the two-level scan so no single rental's payment
-    history has to fit one task.
+    A rental has a handful of captures, so one window per agreement and amount holds them.
     """
-    key = F.concat_ws("|", F.col("agreement_id").cast("string"), F.col("amount").cast("string"))
     pays = (Tables(spark, base_dir).payments
             .filter((F.col("kind") == "CAPTURE") & (F.col("status") == "SUCCEEDED")
                     & F.col("agreement_id").isNotNull())
-            .select("payment_id", "agreement_id", "amount", "paid_at", key.alias("_key")))
-    order = ["paid_at", "payment_id"]
-    bucket = F.date_trunc("day", F.col("paid_at"))
-    stamp = F.struct("paid_at", "payment_id")
-    prev = prior_max(pays, "_key", order, stamp, "_prev", bucket)
-    gap = micros_between("_prev.paid_at", "paid_at")
-    flagged = prev.withColumn("_dup", F.coalesce(gap <= window_seconds * 1_000_000, F.lit(False)))
-    starts = prior_max(flagged, "_key", order, F.when(~F.col("_dup"), stamp), "_start", bucket)
-    original = F.when(~F.col("_dup"), stamp).otherwise(F.col("_start"))
-    return (starts.filter("_dup").withColumn("_first", original)
+            .select("payment_id", "agreement_id", "amount", "paid_at"))
+    in_order = Window.partitionBy("agreement_id", "amount").orderBy("paid_at", "payment_id")
+    gap = micros_between(F.lag("paid_at").over(in_order), F.col("paid_at"))
+    repeats = pays.withColumn("_dup", F.coalesce(gap <= window_seconds * 1_000_000, F.lit(False)))
+    run_start = F.when(~F.col("_dup"), F.struct("paid_at", "payment_id"))
+    return (repeats.withColumn("_first", F.last(run_start, ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+            .filter("_dup")
             .select("payment_id", "agreement_id", "amount",
                     F.col("_first.payment_id").alias("original_payment_id"),
                     F.floor(micros_between("_first.paid_at", "paid_at")

@@ -346,14 +346,12 @@ def agreement_change_log(spark: SparkSession, base_dir: str) -> DataFrame:
     """For each agreement revision, the business columns changed since the previous one.
 
     The previous version of a row is the greatest (updated_at, exported_at, ...)
-    among the agreement's earlier rows, found with the two-level running
-    maximum, so an agreement with a very long history is still spread over
-    many tasks.
+    among the agreement's earlier rows.
     """
     rows = Tables(spark, base_dir).agreements.distinct()
     version = F.struct("updated_at", "exported_at", *CHANGE_COLUMNS)
     scanned = prior_max(rows, "agreement_id", ["updated_at", "exported_at", *CHANGE_COLUMNS],
-                        version, "_prev", F.date_trunc("month", F.col("updated_at")))
+                        version, "_prev")
     changed = F.array_compact(F.array(*[
         F.when(~F.col(c).eqNullSafe(F.col(f"_prev.{c}")), F.lit(c)) for c in CHANGE_COLUMNS]))
     return (scanned.filter(F.col("_prev").isNotNull())

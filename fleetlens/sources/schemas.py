@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetlens.session import storage_root
+
 SCHEMAS = {
     "rental_branches": "branch_id BIGINT, branch_code STRING, branch_name STRING, city STRING, "
                        "country_code STRING, region_name STRING, is_airport BOOLEAN, "
@@ -46,6 +48,9 @@ SCHEMAS = {
                       "reported_at TIMESTAMP_NTZ, reported_by STRING, severity STRING, "
                       "damaged_parts ARRAY<STRING>, repair_estimate DECIMAL(12,2), "
                       "description STRING",
+    "maintenance": "visit_id BIGINT, vehicle_id BIGINT, branch_id BIGINT, kind STRING, "
+                   "report_id BIGINT, taken_out_at TIMESTAMP_NTZ, completed_at TIMESTAMP_NTZ, "
+                   "odometer_km INT, workshop STRING, cost DECIMAL(12,2)",
     "sheet_rows": "source_file STRING, sheet_name STRING, row_no INT, booking_ref STRING, "
                   "renter_email STRING, plate STRING, pickup_branch STRING, "
                   "return_branch STRING, pickup_date STRING, return_date STRING, "
@@ -77,6 +82,13 @@ def create_tables(spark: SparkSession, database: str, names=tuple(SCHEMAS),
         else:
             where = f" LOCATION '{location.rstrip('/')}/{name}'" if location else ""
             spark.sql(f"CREATE TABLE {qualified} ({SCHEMAS[name]}) USING parquet{where}")
-        listing += [(name, i + 1, col, typ) for i, (col, typ) in enumerate(expected)]
+        listing += [(name, i + 1, col, typ) for i, (col, typ) in enumerate(_shape(spark.table(qualified).schema))]
     return spark.createDataFrame(
         listing, "table_name string, position int, column_name string, data_type string")
+
+
+def create_rental_tables(spark: SparkSession, base_dir: str, database: str = "rental") -> DataFrame:
+    """Create the rental database's empty tables on the shared storage folder and list
+    their columns. The tables are declared, so nothing is read from ``base_dir``."""
+    names = tuple(name for name in SCHEMAS if name != "sheet_rows")
+    return create_tables(spark, database, names, f"{storage_root(spark)}/databases/{database}")

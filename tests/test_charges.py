@@ -1,9 +1,9 @@
 """Charges after a rental, compared with SQL over the same tables."""
 
 from fleetlens.operators.pricing import priced_rentals
-from fleetlens.plans import charges
+from fleetlens.plans import charges, damage, elasticity
 from fleetlens.sources.tables import Tables
-from tests.conftest import duck_for
+from tests.conftest import assert_same_rows, duck_for
 
 
 def test_excess_km_uses_one_card_per_rental(spark, odd_dir, sf_dir):
@@ -40,3 +40,13 @@ def test_fuel_and_deposits_add_up(spark, sf_dir):
     expected = {a: (h, c) for a, h, c in paid if a in ids and h is not None}
     got = {r.agreement_id: (r.held, r.captured) for r in charges.deposit_holds_open(spark, sf_dir).collect()}
     assert got == expected
+
+
+def test_damage_claims_match_reference_sql(spark, odd_dir, sf_dir):
+    for base in (odd_dir, sf_dir):
+        assert_same_rows(damage.damage_claims(spark, base), damage.DAMAGE_CLAIMS_SQL, base)
+
+
+def test_price_elasticity_matches_reference_sql(spark, odd_dir, sf_dir):
+    for base in (odd_dir, sf_dir):
+        assert_same_rows(elasticity.class_price_elasticity(spark, base), elasticity.CLASS_PRICE_ELASTICITY_SQL, base)

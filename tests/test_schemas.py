@@ -5,7 +5,7 @@ import tempfile
 
 import pytest
 
-from fleetlens.sources.schemas import SCHEMAS, create_tables
+from fleetlens.sources.schemas import SCHEMAS, create_rental_tables, create_tables
 
 
 def test_declared_schemas_match_the_files(spark, sf_dir, odd_dir):
@@ -28,3 +28,10 @@ def test_create_tables_is_repeatable_and_rejects_drift(spark):
     spark.sql(f"CREATE TABLE rental_test.fleet (vehicle_id STRING) USING parquet LOCATION '{where}/fleet2'")
     with pytest.raises(ValueError):
         create_tables(spark, "rental_test", names=("fleet",))
+
+
+def test_rental_tables_are_created_once(spark, sf_dir):
+    first = create_rental_tables(spark, sf_dir, "rental_once").collect()
+    assert {r.table_name for r in first} == set(SCHEMAS) - {"sheet_rows"}
+    assert create_rental_tables(spark, sf_dir, "rental_once").collect() == first
+    assert spark.table("rental_once.agreements").isEmpty()
