@@ -3,8 +3,7 @@ checks, branch stock movement and vehicle life-cycle figures.
 
 Rental periods are half-open ``[pickup_at, end)`` where ``end`` is returned_at,
 or due_back_at while the vehicle is still out; touching periods never clash.
-Per-vehicle scans use the two-level ``prior_max`` so a vehicle (or branch) with
-a very long history is spread over many tasks; per-branch day series are built
+Per-vehicle scans use one window, as a vehicle has few rentals; per-branch day series are built
 from pre-aggregated deltas so their size depends on branches x days only.
 """
 
