@@ -28,6 +28,20 @@ SPAN = 50
 GRAM_BYTES = 20
 #: Bytes of different stretches per suffix array.
 ARRAY_BYTES = 1 << 18
+#: Bytes of text hashed at a time, few enough for the processor's cache.
+HASH_BYTES = 1 << 17
+#: Places of the key in a passage that share one comparison of the bytes around it.
+PLACES = 4
+
+_GRAM_CODES = np.random.default_rng(50).integers(0, 2**63, 3, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+
+
+def _grams(data: np.ndarray) -> np.ndarray:
+    """Hash of the `GRAM_BYTES` bytes from each place on."""
+    two = data[:-1].astype(np.uint64) | data[1:].astype(np.uint64) << np.uint64(8)
+    four = two[:-2] | two[2:] << np.uint64(16)
+    eight = four[:-4] | four[4:] << np.uint64(32)
+    return texts.mix(eight[:-12] * _GRAM_CODES[0] + eight[8:-4] * _GRAM_CODES[1] + eight[12:] * _GRAM_CODES[2])
 
 
 def _stretches(data: np.ndarray, offsets: np.ndarray, span: int):
@@ -35,11 +49,7 @@ def _stretches(data: np.ndarray, offsets: np.ndarray, span: int):
     n = len(data) - span + 1
     if n <= 0:
         return (np.zeros(0, np.uint64), *(np.zeros(0, np.int64),) * 3)
-    two = data[:-1].astype(np.uint64) | data[1:].astype(np.uint64) << np.uint64(8)
-    four = two[:-2] | two[2:] << np.uint64(16)
-    eight = four[:-4] | four[4:] << np.uint64(32)
-    grams = texts.mix(eight[:-12] ^ texts.mix(eight[8:-4] ^ texts.mix(eight[12:])))
-    least = texts.window_minimum(grams, span - GRAM_BYTES + 1)[:n]
+    least = texts.window_minimum(_grams(data), span - GRAM_BYTES + 1)[:n]
     owner = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[:n]
     starts = np.flatnonzero(np.arange(n) + span <= offsets[1:][owner])
     least, owner = least[starts], owner[starts]
@@ -56,7 +66,7 @@ def _keys(span: int):
     def run(batches):
         for batch in batches:
             ids = batch.column("doc_id").to_numpy()
-            for row, data, offsets in texts.blocks(batch.column("text")):
+            for row, data, offsets in texts.blocks(batch.column("text"), HASH_BYTES):
                 keys, _, _, owner = _stretches(data, offsets, span)
                 order = np.lexsort((owner, keys))
                 keys, owner = keys[order], owner[order]
@@ -94,7 +104,7 @@ def _texts_of_keys(span: int):
         for batch in batches:
             batch = batch.filter(pc.and_(pc.is_valid(batch.column("keys")), pc.is_null(batch.column("copy"))))
             ids, rows, shared = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("doc_id", "row_key", "keys"))
-            for row, data, offsets in texts.blocks(batch.column("text")):
+            for row, data, offsets in texts.blocks(batch.column("text"), HASH_BYTES):
                 keys, starts, counts, owner = _stretches(data, offsets, span)
                 bounds = np.searchsorted(owner, np.arange(len(offsets)))
                 keep = np.concatenate([np.isin(keys[a:b].view(np.int64), shared[row + i]) for i, (a, b) in enumerate(zip(bounds, bounds[1:]))])
@@ -106,6 +116,31 @@ def _texts_of_keys(span: int):
     return run
 
 
+def _comparable(strings: list[bytes], keys: np.ndarray, span: int) -> np.ndarray:
+    """Whether a string agrees with another one of its key on most bytes around the key,
+    as it must if they share a passage."""
+    data = np.frombuffer(b"".join(strings), np.uint8)
+    sizes = np.array([len(s) for s in strings])
+    ends = np.cumsum(sizes)
+    owner = np.repeat(np.arange(len(strings)), sizes)
+    grams = _grams(data)
+    found = np.flatnonzero(grams == keys[owner[: len(grams)]])
+    result = np.zeros(len(strings), bool)
+    # A passage has its key after 0 to `around` bytes. Each turn covers a few such places.
+    around = span - GRAM_BYTES
+    codes = np.random.default_rng(span).integers(0, 2**64, span, dtype=np.uint64)
+    for left in range(0, around + 1, PLACES):
+        size = left + GRAM_BYTES + max(0, around - left - PLACES + 1)
+        own = owner[found]
+        inside = (found - left >= (ends - sizes)[own]) & (found - left + size <= ends[own])
+        start, own = found[inside] - left, own[inside]
+        around_key = np.lib.stride_tricks.sliding_window_view(data, size)[start].astype(np.uint64)
+        token = around_key @ codes[:size] + keys[own]
+        _, group, times = np.unique(token, return_inverse=True, return_counts=True)
+        result[own[times[group] > 1]] = True
+    return result
+
+
 def _first_documents(strings: list[bytes], ids: np.ndarray, span: int) -> tuple[np.ndarray, np.ndarray]:
     """For each passage of the strings the smallest id of those that hold it, by place in
     the strings laid end to end, and the strings' starts."""
@@ -132,27 +167,35 @@ def _repeats(span: int):
     """Passages to remove as (doc_id, row_key, first, last + 1), from stretches sorted by key and document."""
     schema = pa.schema([(name, pa.int64()) for name in ("doc_id", "row_key", "first", "last")])
 
-    def solve(strings, first_ids, held, rows):
+    def solve(strings, keys, first_ids, held, rows):
         if not held:
             return
-        least, starts = _first_documents(strings, np.array(first_ids), span)
+        chosen = np.flatnonzero(_comparable(strings, np.array(keys, np.int64).view(np.uint64), span))
+        if not len(chosen):
+            return
+        least, found = _first_documents([strings[i] for i in chosen], np.array(first_ids)[chosen], span)
+        starts = np.full(len(strings), -1)
+        starts[chosen] = found
         for string, doc_id, row_key, start, n in held:
+            if starts[string] < 0:
+                continue
             flags = np.concatenate([[False], least[starts[string] : starts[string] + n] < doc_id, [False]])
             edges = np.flatnonzero(flags[1:] != flags[:-1])
             rows.extend((doc_id, row_key, start + a, start + b) for a, b in zip(edges[::2].tolist(), edges[1::2].tolist()))
 
     def run(batches):
         key, known = None, {}
-        strings, first_ids, held, size = [], [], [], 0
+        strings, keys, first_ids, held, size = [], [], [], [], 0
         group: list[tuple] = []
         rows: list[tuple] = []
 
         def close():
             """A stretch that is alone under its key has nothing to be compared with."""
             nonlocal size
-            if len(known) > 1 or len(group) > 1:
+            if len(known) > 1:
                 base = len(strings)
                 strings.extend(known)
+                keys.extend([key] * len(known))
                 first_ids.extend(doc_id for _, doc_id in known.values())
                 held.extend((base + string, *rest) for string, *rest in group)
                 size += sum(map(len, known))
@@ -163,8 +206,8 @@ def _repeats(span: int):
                     close()
                     key, known, group = new, {}, []
                     if size > ARRAY_BYTES:
-                        solve(strings, first_ids, held, rows)
-                        strings, first_ids, held, size = [], [], [], 0
+                        solve(strings, keys, first_ids, held, rows)
+                        strings, keys, first_ids, held, size = [], [], [], [], 0
                 string, first = known.setdefault(text, (len(known), doc_id))
                 if doc_id > first:
                     rows.append((doc_id, row_key, start, start + n))
@@ -174,7 +217,7 @@ def _repeats(span: int):
                 yield pa.record_batch([pa.array(c, pa.int64()) for c in zip(*rows)], schema=schema)
                 rows.clear()
         close()
-        solve(strings, first_ids, held, rows)
+        solve(strings, keys, first_ids, held, rows)
         if rows:
             yield pa.record_batch([pa.array(c, pa.int64()) for c in zip(*rows)], schema=schema)
 

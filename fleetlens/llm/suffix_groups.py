@@ -86,7 +86,8 @@ def suffix_array(strings: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     while top:
         current = first[top]
         if top - current == 1:
-            suffix = next(s for s in members[current] if group[s] == current)
+            listed = members[current]
+            suffix = listed[0] if len(listed) == 1 else next(s for s in listed if group[s] == current)
             smaller = parent[suffix]
             if smaller >= 0:
                 old = group[smaller]
