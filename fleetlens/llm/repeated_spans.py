@@ -116,29 +116,32 @@ def _texts_of_keys(span: int):
     return run
 
 
-def _comparable(strings: list[bytes], keys: np.ndarray, span: int) -> np.ndarray:
-    """Whether a string agrees with another one of its key on most bytes around the key,
-    as it must if they share a passage."""
+def _comparable(strings: list[bytes], keys: np.ndarray, span: int) -> tuple[np.ndarray, np.ndarray]:
+    """The part of each string, as first and last + 1 byte, that can hold passages of
+    another string of its key: there both agree on most bytes around the key."""
     data = np.frombuffer(b"".join(strings), np.uint8)
     sizes = np.array([len(s) for s in strings])
     ends = np.cumsum(sizes)
+    starts = ends - sizes
     owner = np.repeat(np.arange(len(strings)), sizes)
     grams = _grams(data)
     found = np.flatnonzero(grams == keys[owner[: len(grams)]])
-    result = np.zeros(len(strings), bool)
+    low, high = ends.copy(), starts.copy()
     # A passage has its key after 0 to `around` bytes. Each turn covers a few such places.
     around = span - GRAM_BYTES
     codes = np.random.default_rng(span).integers(0, 2**64, span, dtype=np.uint64)
     for left in range(0, around + 1, PLACES):
         size = left + GRAM_BYTES + max(0, around - left - PLACES + 1)
         own = owner[found]
-        inside = (found - left >= (ends - sizes)[own]) & (found - left + size <= ends[own])
+        inside = (found - left >= starts[own]) & (found - left + size <= ends[own])
         start, own = found[inside] - left, own[inside]
         around_key = np.lib.stride_tricks.sliding_window_view(data, size)[start].astype(np.uint64)
         token = around_key @ codes[:size] + keys[own]
         _, group, times = np.unique(token, return_inverse=True, return_counts=True)
-        result[own[times[group] > 1]] = True
-    return result
+        start, own = start[times[group] > 1], own[times[group] > 1]
+        np.minimum.at(low, own, start - PLACES + 1)
+        np.maximum.at(high, own, start + span)
+    return np.maximum(low, starts) - starts, np.minimum(high, ends) - starts
 
 
 def _first_documents(strings: list[bytes], ids: np.ndarray, span: int) -> tuple[np.ndarray, np.ndarray]:
@@ -170,16 +173,22 @@ def _repeats(span: int):
     def solve(strings, keys, first_ids, held, rows):
         if not held:
             return
-        chosen = np.flatnonzero(_comparable(strings, np.array(keys, np.int64).view(np.uint64), span))
+        low, high = _comparable(strings, np.array(keys, np.int64).view(np.uint64), span)
+        chosen = np.flatnonzero(high - low >= span)
         if not len(chosen):
             return
-        least, found = _first_documents([strings[i] for i in chosen], np.array(first_ids)[chosen], span)
+        parts = [strings[i][a:b] for i, a, b in zip(chosen.tolist(), low[chosen].tolist(), high[chosen].tolist())]
+        least, found = _first_documents(parts, np.array(first_ids)[chosen], span)
         starts = np.full(len(strings), -1)
         starts[chosen] = found
-        for string, doc_id, row_key, start, n in held:
-            if starts[string] < 0:
+        starts, low, passages = starts.tolist(), low.tolist(), (high - low - span + 1).tolist()
+        for string, doc_id, row_key, start, _ in held:
+            at = starts[string]
+            if at < 0:
                 continue
-            flags = np.concatenate([[False], least[starts[string] : starts[string] + n] < doc_id, [False]])
+            start += low[string]
+            flags = np.zeros(passages[string] + 2, bool)
+            np.less(least[at : at + passages[string]], doc_id, out=flags[1:-1])
             edges = np.flatnonzero(flags[1:] != flags[:-1])
             rows.extend((doc_id, row_key, start + a, start + b) for a, b in zip(edges[::2].tolist(), edges[1::2].tolist()))
 
@@ -232,7 +241,10 @@ def _cut(span: int):
             rows = []
             for doc_id, row_key, copy, text, repeats in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "row_key", "copy", "text", "repeats"))):
                 data = (text or "").encode("utf-8", "surrogatepass")
-                change = np.zeros(len(data) + 1, np.int64)
+                if not repeats and not copy:
+                    rows.append((doc_id, len(data), 0, 0, data))
+                    continue
+                change = np.zeros(len(data) + 1, np.int32)
                 for repeat in repeats or ():
                     if repeat["row_key"] == row_key:
                         change[repeat["first"]] += 1

@@ -73,6 +73,7 @@ def suffix_array(strings: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
     # Phase 1. A group is known by its first place; `end` has the place after its last,
     # and `first` the group that ends at a place. Members that have moved on stay listed.
+    # A suffix that is alone in its group needs no list.
     order = np.argsort(symbols, kind="stable")
     cuts = [0, *(np.flatnonzero(np.diff(symbols[order])) + 1).tolist(), n] if n else [0]
     members: list = [None] * (n + 1)
@@ -87,15 +88,17 @@ def suffix_array(strings: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         current = first[top]
         if top - current == 1:
             listed = members[current]
-            suffix = listed[0] if len(listed) == 1 else next(s for s in listed if group[s] == current)
+            suffix = listed if type(listed) is int else next(s for s in listed if group[s] == current)
             smaller = parent[suffix]
             if smaller >= 0:
                 old = group[smaller]
                 last = end[old]
                 if last - old > 1:
                     new = last - 1
-                    first[last], first[new], end[old], end[new] = new, old, new, last
-                    members[new] = (smaller,)
+                    first[last] = end[old] = new
+                    first[new] = old
+                    end[new] = last
+                    members[new] = smaller
                     group[smaller] = new
             top = current
             continue
