@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions.dates import MICROS_PER_DAY, micros_between
+from fleetlens.functions.dates import MICROS_PER_DAY, MICROS_PER_HOUR, micros_between
 from fleetlens.functions.money import cents
 from fleetlens.operators.versions import closed_agreements
 
@@ -42,6 +42,18 @@ def priced_rentals(agreements: DataFrame) -> DataFrame:
     return add_prices(closed_agreements(agreements))
 
 
+def late_hours(grace_minutes: int = 59) -> Column:
+    """Started hours between due and return time; null within the grace period."""
+    late = micros_between("due_back_at", "returned_at")
+    hours = F.floor((late + F.lit(MICROS_PER_HOUR - 1)) / F.lit(MICROS_PER_HOUR)).cast("bigint")
+    return F.when(late > F.lit(grace_minutes * 60_000_000), hours)
+
+
+def late_fee(hours: Column) -> Column:
+    """A quarter of the daily rate per hour, or a full day's rate for over three hours."""
+    return cents(F.when(hours > 3, F.col("daily_rate")).otherwise(hours.cast("decimal(20,0)") * F.col("daily_rate") / F.lit(4)))
+
+
 PRICE_COLUMNS = ["agreement_id", "rental_days", "net", "tax", "gross"]
 
 

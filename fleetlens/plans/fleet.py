@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.dates import MICROS_PER_HOUR, epoch_micros, micros_between, to_day, to_ts
-from fleetlens.functions.money import MONEY, cents, ratio
+from fleetlens.functions.money import MONEY, ratio
 from fleetlens.operators.intervals import prior_max
-from fleetlens.operators.pricing import priced_rentals
+from fleetlens.operators.pricing import late_fee, late_hours, priced_rentals
 from fleetlens.operators.versions import current_agreements, latest_versions, rental_end
 from fleetlens.plans.sql_fragments import CURRENT_AGREEMENTS_CTE
 from fleetlens.sources.tables import Tables
@@ -595,14 +595,8 @@ def late_returns(spark: SparkSession, base_dir: str, grace_minutes: int = 59) ->
     """
     closed = (latest_versions(Tables(spark, base_dir).agreements)
               .filter((F.col("status") == "CLOSED") & F.col("returned_at").isNotNull()))
-    late = micros_between("due_back_at", "returned_at")
-    hours = F.floor((late + F.lit(MICROS_PER_HOUR - 1)) / F.lit(MICROS_PER_HOUR)).cast("bigint")
-    fee = F.when(F.col("late_hours") > 3, F.col("daily_rate")).otherwise(
-        F.col("late_hours").cast("decimal(20,0)") * F.col("daily_rate") / F.lit(4))
-    return (closed.filter(late > F.lit(grace_minutes * 60_000_000))
-            .withColumn("late_hours", hours)
-            .select("agreement_id", "pickup_branch_id", "late_hours",
-                    cents(fee).alias("late_fee")))
+    return (closed.withColumn("late_hours", late_hours(grace_minutes)).filter("late_hours is not null")
+            .select("agreement_id", "pickup_branch_id", "late_hours", late_fee(F.col("late_hours")).alias("late_fee")))
 
 
 LATE_RETURNS_SQL = "WITH" + CURRENT_AGREEMENTS_CTE + """,
