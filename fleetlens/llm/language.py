@@ -148,19 +148,33 @@ def _identify(samples: dict[str, str]):
     return run
 
 
+def _equal_part(sizes: list[int], total: int) -> int:
+    """Characters to take at most from each text so that together they have up to `total`."""
+    for taken, size in enumerate(sorted(sizes)):
+        share = total // (len(sizes) - taken)
+        if size > share:
+            return share
+        total -= size
+    return max(sizes)
+
+
 def language_samples(labelled: DataFrame, sample_chars: int = SAMPLE_CHARS, sample_docs: int = SAMPLE_DOCS) -> dict[str, str]:
-    """Up to `sample_chars` characters of text per language, from up to `sample_docs`
-    documents picked by a hash of their text, with equal parts of each."""
-    part = sample_chars // sample_docs * 4
-    picked = (labelled.filter("lang is not null and length(trim(text)) > 0")
-              .select("lang", F.xxhash64("text").alias("pick"), F.substring("text", 1, part).alias("part"))
-              .withColumn("turn", F.row_number().over(Window.partitionBy("lang").orderBy("pick", "part")))
-              .filter(F.col("turn") <= sample_docs).select("lang", "turn", "part").collect())
+    """Up to `sample_chars` characters of text per language, in equal parts from up to
+    `sample_docs` different texts. A hash of the text picks it and the place of its part,
+    so copies count once and a common header does not stand for the texts below it."""
+    texts = (labelled.filter("lang is not null and length(trim(text)) > 0")
+             .select("lang", F.xxhash64("text").alias("pick"), F.length("text").alias("size"), "text"))
+    turn = F.row_number().over(Window.partitionBy("lang").orderBy("pick", "size"))
+    picked: dict[str, list] = {}
+    for row in texts.select("lang", "pick", "size").distinct().withColumn("turn", turn).filter(F.col("turn") <= sample_docs).collect():
+        picked.setdefault(row.lang, []).append(row)
+    parts = [(row.lang, row.pick, _equal_part([r.size for r in rows], sample_chars)) for rows in picked.values() for row in rows]
+    chosen = labelled.sparkSession.createDataFrame(parts, "lang string, pick long, part int")
+    start = F.pmod("pick", F.greatest(F.col("size") - F.col("part"), F.lit(0)) + 1).cast("int") + 1
+    found = texts.join(F.broadcast(chosen), ["lang", "pick"]).select("lang", "pick", F.substring("text", start, F.col("part")).alias("part")).distinct()
     samples: dict[str, str] = {}
-    for row in sorted(picked, key=lambda r: (r.lang, r.turn)):
-        samples[row.lang] = samples.get(row.lang, "")
-        if len(samples[row.lang]) < sample_chars:
-            samples[row.lang] += " " + row.part
+    for row in sorted(found.collect()):
+        samples[row.lang] = samples.get(row.lang, "") + " " + row.part
     return samples
 
 

@@ -112,6 +112,17 @@ def test_language(spark):
     assert all(r.lang_pred == (r.lang if r.doc_id < 90 else "und") and 0 <= r.score <= 1 for r in found)
 
 
+def test_language_samples_hold_many_different_texts(spark):
+    made = [(lang, f"{'header ' * 100}{lang}{i} {'body ' * 100}") for lang in ("x", "y") for i in range(100)]
+    copies = [(lang, f"copied{i} text") for lang in ("x", "y") for i in range(3) for _ in range(300)]
+    samples = language.language_samples(spark.createDataFrame(made + copies, "lang string, text string"), sample_chars=20_000, sample_docs=150)
+    for sample in samples.values():
+        assert all(sample.count(f"copied{i} text") == 1 for i in range(3))
+        assert 19_000 < len(sample) < 20_200 and min(sample.count("header"), sample.count("body")) > 500
+    few = language.language_samples(spark.createDataFrame([("x", "long " * 2000), ("x", "short")], "lang string, text string"), sample_chars=5000)
+    assert len(few["x"]) == 5002
+
+
 def test_top_k(spark):
     rng = np.random.default_rng(2)
     vectors = [(i, v.tolist()) for i, v in enumerate(np.round(rng.normal(size=(300, 6)), 1))] + [(300, None), (301, [float("nan")] * 6), (302, [None] * 6)]
