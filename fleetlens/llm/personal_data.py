@@ -1,15 +1,16 @@
 """Personal data: patterns, and terms that give protected values away.
 
 E-mail and IP addresses, card and phone numbers are found by pattern. Other words can
-reveal them too: a word that is seen near one address, and hardly anywhere else,
+reveal them too: a word in texts that hold one address, and hardly anywhere else,
 points to that address even where it has been masked. Over the whole corpus the
 information that a term carries about a value is compared with the value's own:
 
     disclosure = log(p(value, term) / (p(value) p(term))) / -log(p(value))
 
 It is 1 if the term never appears without the value and 0 if they are independent.
-Terms from `disclosure` upwards are masked like the values. A term needs `contexts`
-different surroundings with a value, so that copies of one text prove nothing.
+Terms from `disclosure` upwards are masked like the values, however short they are and
+wherever they stand in the text. A term needs `contexts` different texts with a value,
+so that copies of one text prove nothing.
 
 All steps are DataFrame expressions. Offsets count code points.
 """
@@ -25,11 +26,9 @@ from fleetlens.sources.scratch import materialize
 
 DISCLOSURE = 0.9
 CONTEXTS = 3
-#: Characters on either side of a value whose words may reveal it.
-NEAR_CHARS = 80
 KINDS = ("email", "ip", "card", "phone", "term")
-#: Words that can be terms: letters and digits, four or more.
-TERM = r"[\p{L}\p{M}\p{N}]{4,}+"
+#: Words that can be terms: letters and digits.
+TERM = r"[\p{L}\p{M}\p{N}]++"
 
 # A match starts where a run of its first characters does, or where the last match
 # ended. No other start can match, and long runs are read once. For the same reason
@@ -86,19 +85,25 @@ def pattern_spans(text: Column) -> Column:
         find(r"[0-9][\x20-]?[0-9]", _CARD, "card", _is_card), find(r"\+[0-9]", _PHONE, "phone", _is_phone)))
 
 
+def _terms(text: Column) -> Column:
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(TERM), F.lit(0)))
+
+
 def _co_occurrence(found: DataFrame, contexts: int) -> DataFrame:
-    """Per value and nearby term with enough surroundings in common: texts that hold the
-    value, texts that hold both, and texts that have the term beside any value."""
-    at = F.col("span")
-    values = found.filter(F.size("base") > 0).select("row_key", "text", F.explode("base").alias("span"))
-    before = F.substring(F.col("text"), F.greatest(F.lit(1), at["start"] - NEAR_CHARS + 1), F.least(at["start"], F.lit(NEAR_CHARS)))
-    near = F.concat_ws(" ", before, F.substring(F.col("text"), at["end"] + 1, F.lit(NEAR_CHARS)))
-    values = values.select("row_key", F.lower(F.substring(F.col("text"), at["start"] + 1, at["end"] - at["start"])).alias("value"), F.lower(near).alias("near"))
-    holding = values.groupBy("value").agg(F.count_distinct("row_key").alias("n_value"))
-    near = values.select("row_key", "value", F.xxhash64("near").alias("context"), F.explode(F.array_distinct(F.regexp_extract_all("near", F.lit(TERM), F.lit(0)))).alias("term"))
-    pairs = near.groupBy("value", "term").agg(F.count_distinct("row_key").alias("n_both"), F.count_distinct("context").alias("contexts")).filter(F.col("contexts") >= contexts)
-    beside_any = near.groupBy("term").agg(F.count_distinct("row_key").alias("n_beside"))
-    return pairs.join(holding, "value").join(beside_any, "term")
+    """Per value and term with enough different texts in common: texts that hold the value,
+    texts that hold both, and texts that hold the term and any value."""
+    held = F.array_distinct(F.transform("base", lambda s: F.lower(F.substring(F.col("text"), s["start"] + 1, s["end"] - s["start"]))))
+    values = found.select("row_key", F.xxhash64("text").alias("content"), F.explode(held).alias("value"))
+    holding = values.groupBy("value").agg(F.count("*").alias("n_value"), F.count_distinct("content").alias("different")).filter(F.col("different") >= contexts)
+    # Equal texts hold equal values: one of them is read, and counts for all.
+    one_each = (values.join(holding, "value").groupBy("content", "value", "n_value").agg(F.min("row_key").alias("row_key"), F.count("*").alias("copies"))
+                .groupBy("row_key", "copies").agg(F.collect_list(F.struct("value", "n_value")).alias("values")))
+    outside = _replaced(F.col("text"), F.col("base"), [" "] * len(KINDS))
+    terms = found.join(one_each, "row_key").select("copies", "values", F.explode(_terms(outside)).alias("term"))
+    pairs = (terms.select("term", "copies", F.explode("values").alias("of")).groupBy("of.value", "of.n_value", "term")
+             .agg(F.sum("copies").alias("n_both"), F.count("*").alias("different")).filter(F.col("different") >= contexts))
+    beside_any = found.filter(F.size("base") > 0).select(F.explode(_terms(F.col("text"))).alias("term")).groupBy("term").agg(F.count("*").alias("n_beside"))
+    return pairs.join(beside_any, "term")
 
 
 def _disclosure(n_texts: int, n_term: str) -> Column:
@@ -123,7 +128,7 @@ def find_personal_data(docs: DataFrame, disclosure: float = DISCLOSURE, contexts
     # A term is in at least the texts that have it beside a value. If that many already
     # put it below the threshold, it need not be counted in the whole corpus.
     candidates = materialize(_co_occurrence(found, contexts).filter(_disclosure(n_texts, "n_beside") >= disclosure), "terms")
-    words = keyed.select("row_key", F.explode(F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(TERM), F.lit(0)))).alias("term"))
+    words = keyed.select("row_key", F.explode(_terms(text)).alias("term"))
     holders = materialize(words.join(candidates.select("term").distinct(), "term"), "holders")
     seen = holders.groupBy("term").agg(F.count_distinct("row_key").alias("n_term"))
     revealing = candidates.join(seen, "term").filter(_disclosure(n_texts, "n_term") >= disclosure).select("term").distinct()
@@ -137,10 +142,8 @@ def find_personal_data(docs: DataFrame, disclosure: float = DISCLOSURE, contexts
     return joined.select(*docs.columns, base.alias("base"), F.array_sort(F.concat(base, F.filter(terms, apart))).alias("spans"))
 
 
-def redact(text: Column, spans: Column) -> Column:
-    """`text` with each span replaced by its kind in brackets. Of overlapping spans the
-    first names the kind, and all of their characters go."""
-    labels = F.array(*(F.lit(f"[{kind.upper()}]") for kind in KINDS))
+def _replaced(text: Column, spans: Column, by_kind: list[str]) -> Column:
+    labels = F.array(*map(F.lit, by_kind))
 
     def step(state: Column, span: Column) -> Column:
         more = F.concat(state["done"], F.substring(text, state["at"] + 1, span["start"] - state["at"]), F.element_at(labels, span["kind"] + 1))
@@ -151,6 +154,12 @@ def redact(text: Column, spans: Column) -> Column:
                        lambda state: F.concat(state["done"], F.substring(text, state["at"] + 1, F.length(text))))
 
 
+def redact(text: Column, spans: Column) -> Column:
+    """`text` with each span replaced by its kind in brackets. Of overlapping spans the
+    first names the kind, and all of their characters go."""
+    return _replaced(text, spans, [f"[{kind.upper()}]" for kind in KINDS])
+
+
 def span_list(spans: Column) -> Column:
     """Spans as text: kind:start:end, joined by commas."""
     names = F.array(*map(F.lit, KINDS))

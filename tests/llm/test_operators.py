@@ -94,6 +94,17 @@ def test_personal_data(spark):
     assert spans[10].s == "" and spans[901].s == ""
 
 
+def test_short_and_distant_terms_give_values_away(spark):
+    # Made-up letters: the name stands at the top, the address at the end.
+    body = lambda i: " ".join(f"word{(i * 7 + k) % 50}" for k in range(40))
+    rows = [(i, f"Dear Kim, {body(i)} to kim.l@host.org") for i in range(5)] + [(10 + i, f"Dear all, {body(i)} to you") for i in range(300)]
+    rows += [(900, "Kim was here")] + [(1000 + i, "copied Lee lee@host.org") for i in range(9)]
+    found = personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string"))
+    spans = {r.doc_id: r.s for r in found.select("doc_id", personal_data.span_list(F.col("spans")).alias("s")).collect()}
+    assert spans[900] == "term:0:3" and spans[0].startswith("term:5:8,email:") and spans[10] == ""
+    assert spans[1000] == "email:11:23"
+
+
 def test_mixing(spark, docs):
     sizes = spark.createDataFrame([("a", 10), ("b", 1000), ("c", 1000), (None, 0)], "source string, source_size long")
     targets = {r.source: r.target for r in mixing.source_targets(sizes).collect()}
