@@ -257,15 +257,21 @@ def branch_daily_on_rent(spark: SparkSession, base_dir: str, first: str = "2022-
     return counts.unionByName(missing)
 
 
-def branch_capacity_alerts(spark: SparkSession, base_dir: str, first: str = "2022-01-01",
-                           last: str = "2025-12-31", threshold: float = 0.9) -> DataFrame:
+def branch_capacity_alerts(spark: SparkSession, base_dir: str, first: str | None = None,
+                           last: str | None = None, threshold: float = 0.9) -> DataFrame:
     """Days on which the vehicles on rent from a branch exceed ``threshold`` of the
-    vehicles homed there and in service, for fleet rebalancing.
+    vehicles homed there and in service, for fleet rebalancing. Without ``first`` or
+    ``last``, the days reach from the first pickup to the last end of a rental.
 
     Both daily series are built with ``daily_running_count``: vehicles homed at
     a branch are in service on days in [in_fleet_on, out_of_fleet_on).
     """
     t = Tables(spark, base_dir)
+    if first is None or last is None:
+        period = _current_periods(t.agreements).agg(
+            F.to_date(F.min("pickup_at")).cast("string").alias("first"),
+            F.to_date(F.max(F.greatest("pickup_at", "end"))).cast("string").alias("last")).first()
+        first, last = first or period["first"], last or period["last"]
     lo, hi = to_day(first), to_day(last)
     stock_spans = t.fleet.select(
         F.col("home_branch_id").alias("pickup_branch_id"), F.col("in_fleet_on").alias("_a"),
@@ -694,7 +700,8 @@ WHERE reason IS NOT NULL"""
 
 
 BRANCH_CAPACITY_ALERTS_SQL = "WITH" + CURRENT_AGREEMENTS_CTE + """,
-days AS (SELECT CAST(unnest(generate_series(DATE '2022-01-01', DATE '2025-12-31', INTERVAL 1 DAY)) AS DATE) AS day),
+period AS (SELECT CAST(min(pickup_at) AS DATE) AS lo, CAST(max(coalesce(returned_at, due_back_at)) AS DATE) AS hi FROM current_agreements),
+days AS (SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS day FROM period),
 br AS (SELECT DISTINCT pickup_branch_id FROM current_agreements),
 r AS (SELECT br.pickup_branch_id, d.day,
   (SELECT count(*) FROM current_agreements c WHERE c.pickup_branch_id = br.pickup_branch_id

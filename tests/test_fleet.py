@@ -1,5 +1,7 @@
 """Fleet jobs against their reference SQL, on the regular and the odd tables."""
 
+import datetime
+
 import pytest
 
 from fleetlens.plans import fleet
@@ -39,3 +41,8 @@ def test_matches_reference_sql_on_odd_rows(spark, odd_dir, job, sql):
 
 def test_top_routes_match_reference_sql(spark, sf_dir):
     assert_same_rows(fleet.approx_top_routes(spark, sf_dir), fleet.APPROX_TOP_ROUTES_SQL, sf_dir)
+
+
+def test_capacity_alerts_reach_the_last_rental(spark, sf_dir):
+    days = [r.day for r in fleet.branch_capacity_alerts(spark, sf_dir).select("day").distinct().collect()]
+    assert max(days) > datetime.date(2025, 12, 31)
