@@ -63,10 +63,10 @@ def _shape(schema) -> list[tuple[str, str]]:
 
 
 def create_tables(spark: SparkSession, database: str, names=tuple(SCHEMAS),
-                  location: str | None = None) -> DataFrame:
-    """Create missing catalog tables with their declared schemas and list their columns.
+                  location: str | None = None, schemas=SCHEMAS) -> DataFrame:
+    """Create missing catalog tables with the given schemas and list their columns.
 
-    An existing table whose columns or types differ from the declaration is an
+    An existing table whose columns or types differ from its schema is an
     error, never silently altered. ``location`` places each table's files under
     ``<location>/<table>``.
     """
@@ -74,14 +74,15 @@ def create_tables(spark: SparkSession, database: str, names=tuple(SCHEMAS),
     listing = []
     for name in names:
         qualified = f"`{database}`.`{name}`"
-        expected = _shape(spark.createDataFrame([], SCHEMAS[name]).schema)
+        expected = _shape(spark.createDataFrame([], schemas[name]).schema)
         if spark.catalog.tableExists(name, database):
             found = _shape(spark.table(qualified).schema)
             if found != expected:
                 raise ValueError(f"table {database}.{name} has columns {found}, expected {expected}")
         else:
             where = f" LOCATION '{location.rstrip('/')}/{name}'" if location else ""
-            spark.sql(f"CREATE TABLE {qualified} ({SCHEMAS[name]}) USING parquet{where}")
+            columns = ", ".join(f"`{col}` {typ}" for col, typ in expected)
+            spark.sql(f"CREATE TABLE {qualified} ({columns}) USING parquet{where}")
         listing += [(name, i + 1, col, typ) for i, (col, typ) in enumerate(_shape(spark.table(qualified).schema))]
     return spark.createDataFrame(
         listing, "table_name string, position int, column_name string, data_type string")
@@ -89,6 +90,7 @@ def create_tables(spark: SparkSession, database: str, names=tuple(SCHEMAS),
 
 def create_rental_tables(spark: SparkSession, base_dir: str, database: str = "rental") -> DataFrame:
     """Create the rental database's empty tables on the shared storage folder and list
-    their columns. The tables are declared, so nothing is read from ``base_dir``."""
+    their columns. Names, order and types of the columns are those of the files in ``base_dir``."""
     names = tuple(name for name in SCHEMAS if name != "sheet_rows")
-    return create_tables(spark, database, names, f"{storage_root(spark)}/databases/{database}")
+    schemas = {name: spark.read.parquet(f"{base_dir}/{name}.parquet").schema for name in names}
+    return create_tables(spark, database, names, f"{storage_root(spark)}/databases/{database}", schemas)
