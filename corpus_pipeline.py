@@ -33,32 +33,67 @@ def _with_row(docs: DataFrame, *inputs: str) -> DataFrame:
     return docs.select(F.struct(*docs.columns).alias("_row"), *inputs)
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """`_with_row` with a `doc_id` that no other row has, so that each row is decided on by itself.
+
+    That is the document's own id where all differ. Otherwise the rows are numbered and
+    written, as numbers given on the fly may change when a lost task runs again."""
+    repeated = docs.groupBy("doc_id").count().filter("doc_id is null or count > 1")
+    if repeated.isEmpty():
+        return _with_row(docs, "doc_id", "text")
+    return materialize(_with_row(docs, "text").withColumn("doc_id", F.monotonically_increasing_id()), "numbered")
+
+
+def _without(docs: DataFrame, dropped: DataFrame, name: str) -> DataFrame:
+    return docs.join(materialize(dropped.select("doc_id"), name), "doc_id", "left_anti").select("_row.*")
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop texts in no known language. The languages are learned from `docs` itself.
+
+    Null texts and texts without letters go; rows with a null `lang` are judged, but not
+    learned from. Without any labelled text no language is known, and nothing is kept."""
     found = identify_language(_with_row(docs, "text"), language_samples(docs))
     return found.filter((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE)).select("_row.*")
 
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    copies = materialize(near_duplicates(docs).filter("not kept").select("doc_id"), "copies")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of each group of near copies, that with the smallest `doc_id`.
+
+    Rows are compared by text alone: of repeated rows one stays, while different texts
+    with one `doc_id`, or without any, all stay. Texts without words resemble nothing."""
+    docs = _numbered(docs)
+    return _without(docs, near_duplicates(docs.select("doc_id", "text")).filter("not kept"), "copies")
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    found = contamination(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(materialize(found.filter("contaminated").select("doc_id"), "contaminated"), "doc_id", "left_anti").select(*docs.columns)
+    """Drop each row whose text holds benchmark items. Other rows with its `doc_id` stay, and
+    so do null and empty texts."""
+    docs = _numbered(docs)
+    found = contamination(docs.select("doc_id", "text"), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return _without(docs, found.filter("contaminated"), "contaminated")
 
 
 def masked(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Mask personal data in `text` and set `n_chars`, if there is one, to the new length.
+
+    All rows stay, also repeated ones and those without id or text."""
     found = find_personal_data(_with_row(docs, "doc_id", "text"))
     text = F.when(F.size("spans") > 0, redact(F.col("text"), F.col("spans"))).otherwise(F.col("text"))
-    return (found.select("_row", text.alias("_masked")).select("_row.*", "_masked").withColumn("text", F.col("_masked"))
-            .withColumn("n_chars", F.length("text").cast("bigint")).select(*docs.columns))
+    changed = {"text": F.col("_masked"), "n_chars": F.length("_masked").cast("bigint")}
+    return found.select("_row", text.alias("_masked")).select(
+        *[(changed[c] if c in changed else F.col("_row")[c]).alias(c) for c in docs.columns])
 
 
 def weighted_mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per copy taken, numbered from 1 in `copy`."""
-    mixed = mix_sources(_with_row(docs.drop("copy"), "doc_id", "text", "source")).filter("copies > 0")
-    return mixed.select("_row.*", F.explode(F.sequence(F.lit(1).cast("bigint"), "copies")).alias("copy"))
+    """One row per copy taken, numbered from 1 in `copy`. If `docs` have a column of that name,
+    it is kept instead.
+
+    A null source is a source of its own. Texts without words have no size to count and
+    are taken as often as others of their source."""
+    mixed = mix_sources(_with_row(docs, "doc_id", "text", "source")).filter("copies > 0")
+    taken = mixed.select("_row", F.explode(F.sequence(F.lit(1).cast("bigint"), "copies")).alias("_copy"))
+    return taken.select("_row.*", *([] if "copy" in docs.columns else [F.col("_copy").alias("copy")]))
 
 
 STAGES = [
