@@ -6,9 +6,8 @@ vehicles, their rentals and the payments for them along. Rejected rows are kept
 their reasons.
 
 A store is a folder of loads, ``<store>/load=<id>/<table>``, each table split by
-``quarantined``. A load counts from the moment its name stands in ``<store>/_loads``,
-which is written last: a run that fails on the way leaves nothing that readers see, on
-file systems with and without an atomic rename. Loads into one store take turns.
+``quarantined``. A load counts once it is marked as committed, which happens last: a run
+that fails on the way leaves nothing that readers see. Loads into one store take turns.
 """
 
 from __future__ import annotations
@@ -23,7 +22,7 @@ from fleetlens.operators.constraints import ForeignKey, broken_rules, null_colum
 from fleetlens.plans.quality import (AGREEMENT_REQUIRED, AGREEMENT_REQUIRED_WHEN_CLOSED, FOREIGN_KEYS, business_rules)
 from fleetlens.session import storage_root
 from fleetlens.sources.scratch import materialize
-from fleetlens.sources.storage import filesystem, list_children
+from fleetlens.sources.storage import committed, filesystem, list_children, mark_committed
 from fleetlens.sources.tables import Tables
 
 #: Every table after the tables it refers to.
@@ -45,7 +44,7 @@ class RentalDatabase:
         self.spark, self.path = spark, path.rstrip("/")
 
     def loads(self) -> list[str]:
-        return list_children(self.spark, f"{self.path}/_loads")
+        return committed(self.spark, self.path)
 
     def _read(self, name: str, quarantined: bool, also: tuple[str, ...] = ()) -> DataFrame | None:
         paths = [f"{self.path}/load={load}/{name}" for load in (*self.loads(), *also)]
@@ -126,11 +125,11 @@ def load_database(spark: SparkSession, tables: dict[str, DataFrame], store_path:
             added |= dict(spark.read.parquet(f"{folder}/{name}").groupBy(F.col(_QUARANTINED).cast("boolean")).count().collect())
         read = given.count()
         counts.append((name, read, added[False], added[True], read - added[False] - added[True]))
-    fs, mark = filesystem(spark, f"{database.path}/_loads/{load}")
     if any(loaded or rejected for _, _, loaded, rejected, _ in counts):
-        fs.create(mark, False).close()
+        mark_committed(spark, database.path, load)
     else:
-        fs.delete(filesystem(spark, folder)[1], True)
+        fs, written = filesystem(spark, folder)
+        fs.delete(written, True)
     return spark.createDataFrame(counts, "table_name string, rows_read bigint, rows_loaded bigint, rows_rejected bigint, copies_dropped bigint")
 
 

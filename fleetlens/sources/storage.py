@@ -96,3 +96,17 @@ def rename_into(spark: SparkSession, source: str, target: str) -> bool:
     _, src = filesystem(spark, source)
     fs.mkdirs(dst.getParent())
     return bool(fs.rename(src, dst))
+
+
+def committed(spark: SparkSession, store: str) -> list[str]:
+    """Names of the parts of a store that are completely written."""
+    return list_children(spark, f"{store.rstrip('/')}/_committed")
+
+
+def mark_committed(spark: SparkSession, store: str, name: str) -> None:
+    """Make a part of a store visible to readers, after all of its files are written.
+
+    Creating one small file is atomic wherever a table may be kept, unlike the renaming of
+    a folder, and it publishes any number of tables together."""
+    fs, mark = filesystem(spark, f"{store.rstrip('/')}/_committed/{name}")
+    fs.create(mark, False).close()
