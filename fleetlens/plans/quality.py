@@ -127,26 +127,25 @@ CHECK_UNIQUE_KEYS_SQL = "\nUNION ALL\n".join(
 def check_foreign_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     """Child values pointing at no parent row, per relation.
 
-    References to the same parent key are checked together: the child values
-    of all those relations are reduced to (relation, value, count) map-side and
-    anti-joined once with the parent's keys.
+    Each child table is read once for all its references, reduced to (relation, value,
+    count) map-side, and all relations meet their parents' keys in a single join.
     """
     t = Tables(spark, base_dir)
-    parts = []
-    parents = sorted({(fk.parent_table, fk.parent_column) for fk in FOREIGN_KEYS})
-    for parent_table, parent_column in parents:
-        refs = [getattr(t, fk.child_table).select(
-                    F.lit(f"{fk.child_table}.{fk.child_column}").alias("child"),
-                    F.col(fk.child_column).alias("_value"))
-                for fk in FOREIGN_KEYS
-                if (fk.parent_table, fk.parent_column) == (parent_table, parent_column)]
-        counted = (reduce(DataFrame.unionByName, refs).filter(F.col("_value").isNotNull())
-                   .groupBy("child", "_value").agg(F.count(F.lit(1)).alias("row_count")))
-        keys = getattr(t, parent_table).select(F.col(parent_column).alias("_value")).distinct()
-        parts.append(counted.join(keys, "_value", "left_anti").select(
-            "child", F.lit(f"{parent_table}.{parent_column}").alias("parent"),
-            F.col("_value").cast("string").alias("orphan_value"), "row_count"))
-    return reduce(DataFrame.unionByName, parts)
+    label = lambda table, column: F.lit(f"{table}.{column}")
+    children, keys = [], []
+    for table in sorted({fk.child_table for fk in FOREIGN_KEYS}):
+        references = F.array(*[F.struct(label(table, fk.child_column).alias("child"), label(fk.parent_table, fk.parent_column).alias("parent"),
+                                        F.col(fk.child_column).cast("string").alias("orphan_value"))
+                               for fk in FOREIGN_KEYS if fk.child_table == table])
+        children.append(getattr(t, table).select(F.inline(references)).filter("orphan_value is not null"))
+    for table, column in sorted({(fk.parent_table, fk.parent_column) for fk in FOREIGN_KEYS}):
+        keys.append(getattr(t, table).select(label(table, column).alias("parent"), F.col(column).cast("string").alias("orphan_value")))
+    counted = reduce(DataFrame.unionByName, children).groupBy("child", "parent", "orphan_value").agg(F.count(F.lit(1)).alias("row_count"))
+    # An outer join, as Spark would push an anti-join into each child table's part and
+    # read all parents once for every child.
+    known = reduce(DataFrame.unionByName, keys).distinct().withColumn("_known", F.lit(True))
+    return (counted.join(known, ["parent", "orphan_value"], "left").filter(F.col("_known").isNull())
+            .select("child", "parent", "orphan_value", "row_count"))
 
 
 CHECK_FOREIGN_KEYS_SQL = "\nUNION ALL\n".join(
@@ -259,7 +258,8 @@ def rate_card_overlaps(spark: SparkSession, base_dir: str,
         "valid_to")
     months = F.explode(F.sequence(F.trunc("valid_from", "month"), F.trunc("_to", "month"),
                                   F.expr("INTERVAL 1 MONTH")))
-    spread = cards.select("*", months.alias("_month"))
+    # A card that ends before it starts is valid on no day.
+    spread = cards.filter("valid_from <= _to").select("*", months.alias("_month"))
     a = spread.alias("a")
     b = spread.alias("b")
     start = F.greatest(F.col("a.valid_from"), F.col("b.valid_from"))
@@ -289,7 +289,8 @@ SELECT a.rate_card_id AS first_card_id, b.rate_card_id AS second_card_id, a.bran
 FROM rate_cards a JOIN rate_cards b ON a.branch_id = b.branch_id AND a.class_code = b.class_code
   AND a.rate_card_id < b.rate_card_id
   AND a.valid_from <= coalesce(b.valid_to, DATE '9999-12-31')
-  AND b.valid_from <= coalesce(a.valid_to, DATE '9999-12-31')"""
+  AND b.valid_from <= coalesce(a.valid_to, DATE '9999-12-31')
+WHERE a.valid_from <= coalesce(a.valid_to, DATE '9999-12-31') AND b.valid_from <= coalesce(b.valid_to, DATE '9999-12-31')"""
 
 
 def renter_overlapping_rentals(spark: SparkSession, base_dir: str,

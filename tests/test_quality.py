@@ -95,3 +95,17 @@ def test_constraint_report_matches_reference_sql(spark, sf_dir, odd_dir):
 
 def test_rule_sql_lists_the_same_rules(spark):
     assert [(t, n) for t, n, _ in quality.RULE_SQL] == [(r.table, r.name) for r in quality.business_rules()]
+
+
+def test_a_rate_card_that_ends_before_it_starts_overlaps_nothing(spark, tmp_path):
+    cards = [(1, "2024-01-01", "2024-12-31"), (2, "2024-03-10", "2024-02-05"), (3, "2024-12-31", None), (4, "2025-06-01", "2025-05-31")]
+    rows = spark.createDataFrame([(i, 7, "EDMR", a, b) for i, a, b in cards], "rate_card_id long, branch_id long, class_code string, a string, b string")
+    rows.selectExpr("rate_card_id", "branch_id", "class_code", "cast(a as date) valid_from", "cast(b as date) valid_to").write.parquet(f"{tmp_path}/rate_cards.parquet")
+    found = quality.rate_card_overlaps(spark, str(tmp_path)).collect()
+    assert [(r.first_card_id, r.second_card_id, r.overlap_days) for r in found] == [(1, 3, 1)]
+
+
+def test_each_table_is_read_once_for_all_its_references(spark, sf_dir):
+    plan = quality.check_foreign_keys(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
+    tables = {fk.child_table for fk in quality.FOREIGN_KEYS} | {fk.parent_table for fk in quality.FOREIGN_KEYS}
+    assert plan.count("FileScan parquet") <= len(tables) + len({fk.parent_table for fk in quality.FOREIGN_KEYS})

@@ -4,13 +4,15 @@ import os
 import shutil
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from fleetlens.operators.versions import latest_versions
 from fleetlens.plans import store
-from fleetlens.sources.storage import read_version
 from fleetlens.sources.tables import Tables
 from fleetlens.streaming import agreements as streams
+from fleetlens.streaming.cases import PENDING, CaseStream
+from tests.conftest import assert_same_rows
 
 
 def _rows(df):
@@ -81,7 +83,7 @@ def test_stream_open_rentals_matches_batch(spark, odd_dir):
     source = _split_source(spark, odd_dir)
     work = tempfile.mkdtemp(prefix="open-")
     streams.track_open_rentals(spark, source, f"{work}/out", f"{work}/cp", 1)
-    got = _rows(read_version(spark, f"{work}/out"))
+    got = _rows(streams.open_rentals(spark, f"{work}/out"))
     latest = latest_versions(spark.read.parquet(source)).filter(F.col("status") == "OPEN")
     expected = _rows(latest.groupBy("pickup_branch_id").agg(
         F.count(F.lit(1)).alias("open_rentals"), F.min("pickup_at").alias("oldest_pickup_at")))
@@ -92,7 +94,7 @@ def test_stream_hourly_pickups_matches_batch_definition(spark, odd_dir):
     source = _split_source(spark, odd_dir)
     work = tempfile.mkdtemp(prefix="hourly-")
     streams.count_hourly_pickups(spark, source, f"{work}/w", f"{work}/cp", max_files_per_trigger=1)
-    got = read_version(spark, f"{work}/w").select("pickup_branch_id", "window_start", "pickups")
+    got = streams.hourly_pickups(spark, f"{work}/w").select("pickup_branch_id", "window_start", "pickups")
     assert got.count() == got.select("pickup_branch_id", "window_start").distinct().count()
     rows = spark.read.parquet(source)
     firsts = rows.groupBy("agreement_id").agg(F.min(F.struct(
@@ -127,13 +129,13 @@ def test_open_rentals_resume_after_restart(spark, odd_dir):
     latest = latest_versions(spark.read.parquet(source)).filter(F.col("status") == "OPEN")
     expected = latest.groupBy("pickup_branch_id").agg(
         F.count(F.lit(1)).alias("open_rentals"), F.min("pickup_at").alias("oldest_pickup_at"))
-    assert _rows(read_version(spark, f"{work}/out")) == _rows(expected)
+    assert _rows(streams.open_rentals(spark, f"{work}/out")) == _rows(expected)
 
 
 def test_hourly_pickups_resume_after_restart_without_double_counting(spark, odd_dir):
     source, work = _two_phase(spark, odd_dir, lambda live, w, last: streams.count_hourly_pickups(
         spark, live, f"{w}/w", f"{w}/cp", max_files_per_trigger=1))
-    got = read_version(spark, f"{work}/w").select("pickup_branch_id", "window_start", "pickups")
+    got = streams.hourly_pickups(spark, f"{work}/w").select("pickup_branch_id", "window_start", "pickups")
     assert got.count() == got.select("pickup_branch_id", "window_start").distinct().count()
     rows = spark.read.parquet(source)
     firsts = rows.groupBy("agreement_id").agg(F.min(F.struct(
@@ -153,3 +155,36 @@ def test_streams_into_one_table_keep_each_others_agreements(spark, odd_dir):
     store.merge_current(spark, f"{work}/current", rows.filter("agreement_id % 2 = 0"))
     streams.ingest_exports(spark, f"file://{source}", f"{work}/current", f"{work}/cp", 1)
     assert _rows(store.read_current(spark, f"{work}/current")) == _rows(latest_versions(rows))
+
+
+def test_each_hourly_window_is_published_once(spark, odd_dir):
+    source, work = _two_phase(spark, odd_dir, lambda live, w, last: streams.count_hourly_pickups(
+        spark, live, f"{w}/w", f"{w}/cp", max_files_per_trigger=1))
+    stream = CaseStream(spark, f"{work}/w")
+    windows, clocks = stream.table("windows"), [r.read_until for r in stream.table("clock").collect()]
+    assert windows.count() == windows.select("pickup_branch_id", "window_start").distinct().count() > 0
+    assert len(clocks) == 2 and clocks[0] < clocks[1]
+    open_windows = stream.table(PENDING).select(F.date_trunc("hour", "f.pickup_at").alias("h")).filter(
+        F.col("h") + F.expr("INTERVAL 169 HOURS") <= F.lit(max(clocks)))
+    assert open_windows.count() == 0
+
+
+@pytest.mark.parametrize("parts", [1, 3])
+def test_unpaid_returns_are_alerted_once_across_restarts(spark, odd_dir, parts):
+    work = tempfile.mkdtemp(prefix="unpaid-")
+    t = Tables(spark, odd_dir)
+    for name, time in (("agreements", "exported_at"), ("payments", "paid_at")):
+        getattr(t, name).repartitionByRange(parts, time).write.parquet(f"{work}/all/{name}")
+        os.makedirs(f"{work}/live/{name}")
+    alerts = CaseStream(spark, f"{work}/alerts")
+    seen = []
+    for part in range(parts + 1):
+        for name in ("agreements", "payments"):
+            for file in sorted(f for f in os.listdir(f"{work}/all/{name}") if f.endswith(".parquet"))[part : part + 1]:
+                shutil.copy(f"{work}/all/{name}/{file}", f"{work}/live/{name}")
+        # Until all files have arrived, hardly any return is due.
+        day = "2022-01-02" if part < parts - 1 else "2026-01-01"
+        streams.alert_unpaid_returns(spark, f"{work}/live/agreements", f"{work}/live/payments", f"{work}/alerts", f"{work}/cp", day)
+        seen.append(alerts.table("alerts").count())
+    assert seen[-1] == seen[-2] > 0
+    assert_same_rows(alerts.table("alerts"), streams.STREAM_UNPAID_RETURNS_SQL, odd_dir)
