@@ -55,6 +55,8 @@ SCHEMAS = {
                   "renter_email STRING, plate STRING, pickup_branch STRING, "
                   "return_branch STRING, pickup_date STRING, return_date STRING, "
                   "daily_rate STRING, discount STRING, status STRING, notes STRING",
+    "workbooks": "workbook_id BIGINT, partner STRING, file_name STRING, received_at TIMESTAMP_NTZ, "
+                 "content BINARY",
 }
 
 
@@ -91,6 +93,6 @@ def create_tables(spark: SparkSession, database: str, names=tuple(SCHEMAS),
 def create_rental_tables(spark: SparkSession, base_dir: str, database: str = "rental") -> DataFrame:
     """Create the rental database's empty tables on the shared storage folder and list
     their columns. Names, order and types of the columns are those of the files in ``base_dir``."""
-    names = tuple(name for name in SCHEMAS if name != "sheet_rows")
+    names = tuple(name for name in SCHEMAS if name not in ("sheet_rows", "workbooks"))
     schemas = {name: spark.read.parquet(f"{base_dir}/{name}.parquet").schema for name in names}
     return create_tables(spark, database, names, f"{storage_root(spark)}/databases/{database}", schemas)

@@ -1,10 +1,11 @@
 """Reading spreadsheet workbooks (.xlsx) into raw rows of text cells.
 
-Spark lists and reads the files with the ``binaryFile`` source; each file is
+Spark reads the files, from a folder or as a column of a table; each file is
 decoded inside a task by ``mapInPandas`` with the standard library's ``zipfile``
 and XML parser, so files are decoded in parallel across executors. A single
 workbook must fit in one task's memory. Output: one row per non-header sheet
-row, with ``cells`` mapping the sheet's header text to the cell's text.
+row, with ``cells`` mapping the sheet's header text to the cell's text. A file
+that cannot be read gives one row that tells why in ``error``.
 
 Decoding covers shared and inline strings, rich-text runs, skipped (sparse)
 cells, cached formula results, booleans, and numbers formatted as dates in
@@ -22,18 +23,19 @@ from xml.etree import ElementTree
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, MapType, StringType, StructField, StructType
 
 NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
       "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
       "pr": "http://schemas.openxmlformats.org/package/2006/relationships"}
 # Built-in number formats that display dates or times.
 BUILTIN_DATE_FORMATS = {14, 15, 16, 17, 18, 19, 20, 21, 22, 45, 46, 47}
-WORKBOOK_ROW_SCHEMA = ("source_file string, sheet_name string, row_no int, "
-                       "cells map<string,string>")
 
 
 def _text(node) -> str:
-    return "".join(t.text or "" for t in node.iter(f"{{{NS['m']}}}t"))
+    """Plain text, or that of all formatted runs; phonetic hints are not shown."""
+    return "".join(t.text or "" for path in ("m:t", "m:r/m:t") for t in node.iterfind(path, NS))
 
 
 def _column_index(ref: str) -> int:
@@ -116,6 +118,8 @@ def decode_workbook(name: str, content: bytes) -> list[tuple[str, str, int, dict
                     else:
                         text = _number_text(v.text)
                     values[_column_index(cell.get("r"))] = text
+                if not any(text.strip() for text in values.values()):
+                    continue
                 if header is None:
                     header = values
                     continue
@@ -124,17 +128,30 @@ def decode_workbook(name: str, content: bytes) -> list[tuple[str, str, int, dict
     return out
 
 
-def _decode_batches(batches):
-    for pdf in batches:
-        rows = []
-        for path, content in zip(pdf["path"], pdf["content"]):
-            rows.extend(decode_workbook(posixpath.basename(path), bytes(content)))
-        yield pd.DataFrame(rows, columns=["source_file", "sheet_name", "row_no", "cells"])
+def _decode_batches(batches, kept: list[str]):
+    for files in batches:
+        for file in files.to_dict("records"):
+            try:
+                rows = [(sheet, row_no, cells, None) for _, sheet, row_no, cells in decode_workbook("", bytes(file["content"] or b""))]
+            except Exception as error:  # whatever is wrong with one file, the others are read
+                rows = [(None, None, None, f"{type(error).__name__}: {error}")]
+            found = pd.DataFrame(rows, columns=["sheet_name", "row_no", "cells", "error"]).astype({"row_no": "Int32"})
+            for name in reversed(kept):
+                found.insert(0, name, [file[name]] * len(rows))
+            yield found
+
+
+def read_workbooks(files: DataFrame) -> DataFrame:
+    """Raw rows of the workbooks in the column ``content``; all other columns are kept."""
+    kept = files.drop("content")
+    rows = StructType([*kept.schema.fields, StructField("sheet_name", StringType()), StructField("row_no", IntegerType()),
+                       StructField("cells", MapType(StringType(), StringType())), StructField("error", StringType())])
+    names = kept.columns
+    return files.mapInPandas(lambda batches: _decode_batches(batches, names), rows)
 
 
 def load_workbooks(spark: SparkSession, folder: str, pattern: str = "*.xlsx") -> DataFrame:
     """Raw rows of every workbook in ``folder``, decoded in parallel across files."""
     files = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
-             .option("recursiveFileLookup", "true").load(folder)
-             .select("path", "content"))
-    return files.mapInPandas(_decode_batches, WORKBOOK_ROW_SCHEMA)
+             .option("recursiveFileLookup", "true").load(folder))
+    return read_workbooks(files.select(F.element_at(F.split("path", "/"), -1).alias("source_file"), "content"))

@@ -32,7 +32,7 @@ def test_create_tables_is_repeatable_and_rejects_drift(spark):
 
 def test_rental_tables_are_created_once(spark, sf_dir):
     first = create_rental_tables(spark, sf_dir, "rental_once").collect()
-    assert {r.table_name for r in first} == set(SCHEMAS) - {"sheet_rows"}
+    assert {r.table_name for r in first} == set(SCHEMAS) - {"sheet_rows", "workbooks"}
     assert create_rental_tables(spark, sf_dir, "rental_once").collect() == first
     assert spark.table("rental_once.agreements").isEmpty()
 
@@ -41,5 +41,5 @@ def test_rental_tables_have_the_columns_of_the_files(spark, tmp_path):
     for name, ddl in SCHEMAS.items():
         spark.createDataFrame([], f"added DECIMAL(9,3), {ddl}").write.parquet(f"{tmp_path}/{name}.parquet")
     listing = create_rental_tables(spark, str(tmp_path), "rental_added").filter("position = 1").collect()
-    assert len(listing) == len(SCHEMAS) - 1
+    assert len(listing) == len(SCHEMAS) - 2
     assert all((r.column_name, r.data_type) == ("added", "decimal(9,3)") for r in listing)

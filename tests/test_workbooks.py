@@ -71,3 +71,11 @@ def test_load_workbooks_reads_a_folder_in_parallel(spark):
     got = load_workbooks(spark, folder).collect()
     assert len(got) == 6
     assert {r.source_file for r in got} == {"desk0.xlsx", "desk1.xlsx", "desk2.xlsx"}
+
+
+def test_a_damaged_workbook_is_reported_and_the_others_are_read(spark, tmp_path):
+    for name, content in (("good.xlsx", make_xlsx(SHEET)), ("cut.xlsx", make_xlsx(SHEET)[:200]), ("text.xlsx", b"not a workbook")):
+        (tmp_path / name).write_bytes(content)
+    rows = load_workbooks(spark, str(tmp_path)).collect()
+    assert {r.source_file: r.error is None for r in rows} == {"good.xlsx": True, "cut.xlsx": False, "text.xlsx": False}
+    assert len(rows) == 4 and all("zip" in r.error for r in rows if r.error)
