@@ -86,15 +86,14 @@ def _item_words(span: int):
 
 
 def _extended(batches):
-    """Words of each document inside windows of the items whose fingerprints it shares."""
-    schema = pa.schema([("doc_id", pa.int64()), ("text_key", pa.int64()), ("n_hit", pa.int64()), ("items", pa.list_(pa.string()))])
+    """Words of each document inside windows of the wordings whose fingerprints it shares."""
     for batch in batches:
         rows = []
         hits = batch.column("hits")
         for row, data, offsets in texts.blocks(batch.column("text")):
             found = texts.words(data, offsets, texts.ALPHANUMERIC)
             for i, (start, end) in enumerate(zip(found.first, found.first[1:])):
-                own, items = found.hashes[start:end], set()
+                own, wordings = found.hashes[start:end], set()
                 change = np.zeros(len(own) + 1, np.int64)
                 windows = {}
                 for hit in hits[row + i].as_py():
@@ -103,13 +102,13 @@ def _extended(batches):
                         windows[span] = texts.grams(own, span)
                     at = np.flatnonzero(np.isin(windows[span], texts.grams(np.frombuffer(hit["words"], np.uint64), span)))
                     if len(at):
-                        items.add(hit["item_id"])
+                        wordings.add(hit["wording"])
                         change[at] += 1
                         change[at + span] -= 1
-                rows.append((int((np.cumsum(change) > 0).sum()), sorted(items)))
+                rows.append((int((np.cumsum(change) > 0).sum()), sorted(wordings)))
         columns = list(zip(*rows)) or [(), ()]
         yield pa.record_batch([batch.column("doc_id"), batch.column("text_key"), pa.array(columns[0], pa.int64()),
-                               pa.array(columns[1], schema.field("items").type)], schema=schema)
+                               pa.array(columns[1], pa.list_(pa.string()))], names=["doc_id", "text_key", "n_hit", "wordings"])
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, span: int = SPAN,
@@ -128,18 +127,27 @@ def contamination(docs: DataFrame, benchmark: DataFrame, span: int = SPAN,
     items = materialize(
         benchmark.select(F.col("item_id").cast("string").alias("item_id"), F.col("text").cast("string").alias("text"))
         .filter("item_id is not null")
-        .mapInArrow(_item_words(span), "item_id string, words binary, span int, marks array<long>"), "items")
+        .mapInArrow(_item_words(span), "item_id string, words binary, span int, marks array<long>")
+        # Benchmarks repeat short answers many times: each wording is searched for once.
+        .groupBy("words", "span").agg(F.first("marks").alias("marks"), F.collect_set("item_id").alias("item_ids"))
+        .withColumn("wording", F.md5("words")), "items")
     spans = sorted({span} | {row.span for row in items.select("span").distinct().collect()})
     marked = materialize(docs.mapInArrow(_fingerprints(spans), "doc_id long, text_key long, n_words long, marks array<long>"), "marks")
     hits = materialize(
         marked.select("doc_id", "text_key", F.explode("marks").alias("mark"))
-        .join(items.select("item_id", "words", "span", F.explode("marks").alias("mark")), "mark")
-        .groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("item_id", "words", "span")).alias("hits")), "hits")
+        .join(items.select("wording", "words", "span", F.explode("marks").alias("mark")), "mark")
+        .groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("wording", "words", "span")).alias("hits")), "hits")
     same = lambda a, b: F.col(f"{a}.doc_id").eqNullSafe(F.col(f"{b}.doc_id")) & F.col(f"{a}.text_key").eqNullSafe(F.col(f"{b}.text_key"))
-    extended = (docs.alias("d").join(hits.alias("h"), same("d", "h"))
-                .select("d.doc_id", "d.text_key", "d.text", "h.hits")
-                .mapInArrow(_extended, "doc_id long, text_key long, n_hit long, items array<string>")
-                .groupBy("doc_id", "text_key").agg(F.max("n_hit").alias("n_hit"), F.max("items").alias("items")))
+    extended = materialize(
+        docs.alias("d").join(hits.alias("h"), same("d", "h"))
+        .select("d.doc_id", "d.text_key", "d.text", "h.hits")
+        .mapInArrow(_extended, "doc_id long, text_key long, n_hit long, wordings array<string>")
+        .groupBy("doc_id", "text_key").agg(F.max("n_hit").alias("n_hit"), F.max("wordings").alias("wordings")), "extended")
+    # Documents with the same wordings have the same items, which are listed once.
+    listed = (extended.select("wordings").distinct().select("wordings", F.explode("wordings").alias("wording"))
+              .join(items.select("wording", "item_ids"), "wording").select("wordings", F.explode("item_ids").alias("item_id"))
+              .groupBy("wordings").agg(F.sort_array(F.collect_set("item_id")).alias("items")))
+    extended = extended.join(listed, "wordings", "left")
     n_hit = F.coalesce("e.n_hit", F.lit(0).cast("bigint"))
     return (marked.alias("m").join(extended.alias("e"), same("m", "e"), "left")
             .select("m.doc_id", "m.n_words", n_hit.alias("n_hit"),
