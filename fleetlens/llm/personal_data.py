@@ -94,7 +94,11 @@ def _co_occurrence(found: DataFrame, contexts: int) -> DataFrame:
     texts that hold both, and texts that hold the term and any value."""
     held = F.array_distinct(F.transform("base", lambda s: F.lower(F.substring(F.col("text"), s["start"] + 1, s["end"] - s["start"]))))
     values = found.select("row_key", F.xxhash64("text").alias("content"), F.explode(held).alias("value"))
-    holding = values.groupBy("value").agg(F.count("*").alias("n_value"), F.count_distinct("content").alias("different")).filter(F.col("different") >= contexts)
+    # Values held by exactly the same texts, as in a directory and its copies, give the same
+    # counts with every term. Sums of two hashes of the texts tell them; one value stands for all.
+    same_texts = [F.sum(F.xxhash64("content", F.lit(salt)).cast("decimal(20,0)")).alias(f"sum_{salt}") for salt in (1, 2)]
+    holding = (values.groupBy("value").agg(F.count("*").alias("n_value"), F.count_distinct("content").alias("different"), *same_texts)
+               .filter(F.col("different") >= contexts).groupBy("n_value", "sum_1", "sum_2").agg(F.min("value").alias("value")).select("value", "n_value"))
     # Equal texts hold equal values: one of them is read, and counts for all.
     one_each = (values.join(holding, "value").groupBy("content", "value", "n_value").agg(F.min("row_key").alias("row_key"), F.count("*").alias("copies"))
                 .groupBy("row_key", "copies").agg(F.collect_list(F.struct("value", "n_value")).alias("values")))
@@ -120,7 +124,7 @@ def find_personal_data(docs: DataFrame, disclosure: float = DISCLOSURE, contexts
     get equal spans. Terms that overlap a pattern's span are not listed again.
     """
     docs = docs.drop("base", "spans")
-    keyed = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
+    keyed = docs.select(F.struct(*docs.columns).alias("_row"), "doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"))
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     found = materialize(keyed.select("row_key", "doc_id", text.alias("text")).withColumn("base", pattern_spans(F.col("text")))
                         .filter(F.size("base") > 0).dropDuplicates(["row_key"]), "values")
@@ -139,7 +143,7 @@ def find_personal_data(docs: DataFrame, disclosure: float = DISCLOSURE, contexts
     base = F.coalesce("base", F.array().cast(_SPANS))
     terms = F.when(F.col("_terms").isNotNull(), _matches(text, pattern, "term", lambda match: F.lit(True))).otherwise(F.array().cast(_SPANS))
     apart = lambda term: ~F.exists(base, lambda b: (b["start"] < term["end"]) & (term["start"] < b["end"]))
-    return joined.select(*docs.columns, base.alias("base"), F.array_sort(F.concat(base, F.filter(terms, apart))).alias("spans"))
+    return joined.select(*[F.col("_row")[c].alias(c) for c in docs.columns], base.alias("base"), F.array_sort(F.concat(base, F.filter(terms, apart))).alias("spans"))
 
 
 def _replaced(text: Column, spans: Column, by_kind: list[str]) -> Column:

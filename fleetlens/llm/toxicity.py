@@ -155,7 +155,7 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     empty texts are scored like a text without words. Without labelled texts of both
     classes in each part, all scores are the share of toxic ones, or 0.
     """
-    docs = docs.drop("score", "predicted", "features")
+    docs = docs.drop("score", "predicted")
     sample = materialize(
         labelled.filter("toxic in (0, 1)").select(F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"), "toxic")
         .withColumn("part", F.pmod(F.xxhash64("text"), F.lit(20))), "labelled")
@@ -169,8 +169,10 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     trees = GBTClassifier(labelCol="toxic", maxIter=20, maxDepth=4, stepSize=0.2, seed=1).fit(known.filter(parts["trees"]))
     raw = lambda df: trees.transform(df).withColumn("raw", vector_to_array("probability")[1]).drop("rawPrediction", "probability", "prediction")
     calibration = IsotonicRegression(featuresCol="raw", labelCol="toxic", predictionCol="score").fit(raw(known.filter(parts["calibration"])))
-    scored = calibration.transform(raw(text_features(docs, lexicon))).drop("raw", "features")
-    return scored.withColumn("score", F.greatest(F.lit(0.0), F.least(F.lit(1.0), "score"))).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+    # The models add columns of their own, so those of the input are set aside.
+    rows = docs.select(F.struct(*[c for c in docs.columns if c != "text"]).alias("_row"), "text")
+    scored = calibration.transform(raw(text_features(rows, lexicon))).select("_row", F.greatest(F.lit(0.0), F.least(F.lit(1.0), "score")).alias("_score"))
+    return scored.select("_row.*", F.col("_score").alias("score")).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
 def label_sample(labels: DataFrame, most: int = MOST_LABELLED) -> DataFrame:

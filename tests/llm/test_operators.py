@@ -94,6 +94,15 @@ def test_personal_data(spark):
     assert spans[10].s == "" and spans[901].s == ""
 
 
+def test_addresses_of_a_copied_directory(spark):
+    # Made-up names: each address of the directory stands beside its owner in all its copies.
+    directory = " ".join(f"Owner{i} o{i}@host.org" for i in range(1500))
+    rows = [(i, f"{directory} copy{i}", i, "x") for i in range(4)] + [(10 + i, f"text {i}", i, "x") for i in range(400)] + [(900, "met Owner7 there", 5, "x")]
+    found = personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string, row_key int, _row string"))
+    result = {r.doc_id: r for r in found.select("doc_id", "row_key", "_row", F.size("base").alias("n"), personal_data.span_list(F.col("spans")).alias("s")).collect()}
+    assert result[0].n == 1500 and result[900].s == "term:4:10" and (result[900].row_key, result[900]._row) == (5, "x") and result[11].s == ""
+
+
 def test_short_and_distant_terms_give_values_away(spark):
     # Made-up letters: the name stands at the top, the address at the end.
     body = lambda i: " ".join(f"word{(i * 7 + k) % 50}" for k in range(40))
@@ -152,10 +161,11 @@ def test_toxicity(spark):
     rng = random.Random(4)
     # Made-up labels: texts with the invented insult "grobnak" are toxic.
     made = [(i, i % 3 == 0, " ".join([rng.choice(["calm", "river", "stone", "green"]) for _ in range(20)] + ["you grobnak"] * (i % 3 == 0))) for i in range(600)]
-    docs = spark.createDataFrame(made, "doc_id long, bad boolean, text string")
+    docs = spark.createDataFrame(made, "doc_id long, bad boolean, text string").selectExpr(
+        "*", "1 as prediction", "'a' as probability", "2 as raw", "3 as features", "4 as rawPrediction")
     labelled = docs.filter("doc_id < 450").withColumn("toxic", F.col("bad").cast("int"))
     held_out = toxicity.score_toxicity(docs.filter("doc_id >= 450"), labelled).collect()
-    assert all((r.predicted == 1) == r.bad for r in held_out)
+    assert all((r.predicted == 1) == r.bad and (r.prediction, r.probability, r.raw, r.features, r.rawPrediction) == (1, "a", 2, 3, 4) for r in held_out)
     assert {r.score for r in toxicity.score_toxicity(docs, labelled.limit(0)).collect()} == {0.0}
 
 
