@@ -7,15 +7,15 @@ writes the full result as Parquet to a new folder.
 from __future__ import annotations
 
 import argparse
+import importlib
 import inspect
+import pkgutil
 
-from fleetlens.plans import (charges, customers, damage, dashboard, fleet, ml, payments, quality,
-                             revenue, sheets, sql, store)
+from fleetlens import plans
 from fleetlens.session import build_session
 from fleetlens.streaming import agreements as streams
 
-MODULES = (charges, revenue, fleet, quality, customers, payments, damage, sheets, store, dashboard,
-           sql, ml, streams)
+MODULES = (*(importlib.import_module(f"{plans.__name__}.{m.name}") for m in pkgutil.iter_modules(plans.__path__)), streams)
 
 
 def available_jobs() -> dict:
