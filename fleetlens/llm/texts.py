@@ -2,7 +2,7 @@
 
 Functions work on the raw UTF-8 bytes of an Arrow string column, so no Python
 string is built per document. `blocks` cuts a batch into runs of whole documents
-of a few megabytes, which bounds the memory of a task whatever the batch holds.
+of about half a megabyte, which bounds the memory of a task whatever the batch holds.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 512 << 10
 
 _rng = np.random.default_rng(20240229)
 _BYTE_CODES = _rng.integers(0, 2**64, 256, dtype=np.uint64)
