@@ -11,6 +11,8 @@ any executor. Whole texts are parsed, many at once, one character a step.
 
 from __future__ import annotations
 
+import random
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -46,17 +48,17 @@ def _letters_of(text: str) -> np.ndarray:
     return codes[keep]
 
 
-def suffix_automaton(symbols: np.ndarray, n_symbols: int) -> np.ndarray:
-    """Transitions of the minimal automaton of all substrings of `symbols`; -1 is none."""
-    step = [[-1] * n_symbols]
+def suffix_automaton(symbols: np.ndarray) -> list[dict[int, int]]:
+    """Transitions of the minimal automaton of all substrings of `symbols`, per state."""
+    step: list[dict[int, int]] = [{}]
     link, length, last = [-1], [0], 0
     for symbol in symbols.tolist():
         new = len(step)
-        step.append([-1] * n_symbols)
+        step.append({})
         length.append(length[last] + 1)
         link.append(0)
         state = last
-        while state >= 0 and step[state][symbol] < 0:
+        while state >= 0 and symbol not in step[state]:
             step[state][symbol] = new
             state = link[state]
         if state >= 0:
@@ -65,60 +67,89 @@ def suffix_automaton(symbols: np.ndarray, n_symbols: int) -> np.ndarray:
                 link[new] = target
             else:
                 copy = len(step)
-                step.append(step[target][:])
+                step.append(step[target].copy())
                 length.append(length[state] + 1)
                 link.append(link[target])
                 link[target] = link[new] = copy
-                while state >= 0 and step[state][symbol] == target:
+                while state >= 0 and step[state].get(symbol) == target:
                     step[state][symbol] = copy
                     state = link[state]
         last = new
-    return np.array(step, np.int32)
+    return step
+
+
+class Automata:
+    """One automaton per sample, in tables that grow with the samples' characters and not
+    with the number of different ones.
+
+    A state's transitions lie at its `base` plus their symbols, between those of other
+    states: a place of `target` counts only for the state that `owner` names there."""
+
+    def __init__(self, samples: tuple[str, ...]):
+        texts = [_letters_of(sample) for sample in samples]
+        alphabet = np.unique(np.concatenate(texts))
+        #: The symbol of each code point; 0 is in no sample.
+        self.symbol = np.zeros(0x110000, np.min_scalar_type(len(alphabet)))
+        self.symbol[alphabet] = np.arange(1, len(alphabet) + 1)
+        states: list[dict[int, int]] = []
+        starts = []
+        for text in texts:
+            first = len(states)
+            starts.append(first)
+            states += [{symbol: first + to for symbol, to in step.items()} for step in suffix_automaton(self.symbol[text])]
+        self.starts = np.array(starts, np.int32)
+        #: The state after the first character of a phrase; the start again if no phrase begins so.
+        self.entry = np.repeat(self.starts[:, None], len(alphabet) + 1, axis=1)
+        for row, first in zip(self.entry, starts):
+            row[list(states[first])] = list(states[first].values())
+        self._place(states, len(alphabet) + 1)
+
+    def _place(self, states: list[dict[int, int]], width: int) -> None:
+        """Find a free place for each state by trial, those with most transitions first."""
+        room = 4 * sum(map(len, states)) + 1
+        owner, target, base = array("i", [-1]) * (room + width), array("i", [-1]) * (room + width), array("i", [0]) * len(states)
+        draw = random.Random(0).random
+        for state in sorted(range(len(states)), key=lambda state: -len(states[state])):
+            at = int(draw() * room)
+            while any(owner[at + symbol] >= 0 for symbol in states[state]):
+                at = int(draw() * room)
+            base[state] = at
+            for symbol, to in states[state].items():
+                owner[at + symbol], target[at + symbol] = state, to
+        self.owner, self.target, self.base = (np.array(table, np.int32) for table in (owner, target, base))
+
+    def follow(self, state: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The next states of each automaton (rows), and where a new phrase had to begin."""
+        place = self.base[state] + symbols
+        ended = self.owner[place] != state
+        return np.where(ended, self.entry[:, symbols], self.target[place]), ended
 
 
 @lru_cache(maxsize=2)
-def _automata(samples: tuple[str, ...]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Joint transitions of one automaton per sample, their start states, and the
-    symbol of each code point (0: in no sample)."""
-    texts = [_letters_of(sample) for sample in samples]
-    alphabet = np.unique(np.concatenate(texts))
-    symbol = np.zeros(0x110000, np.int16)
-    symbol[alphabet] = np.arange(1, len(alphabet) + 1)
-    tables, starts, size = [], [], 0
-    for text in texts:
-        table = suffix_automaton(symbol[text], len(alphabet) + 1)
-        tables.append(np.where(table < 0, -1, table + size).astype(np.int32))
-        starts.append(size)
-        size += len(table)
-    return np.concatenate(tables), np.array(starts, np.int32), symbol
+def _automata(samples: tuple[str, ...]) -> Automata:
+    return Automata(samples)
 
 
 def phrases(texts: list[np.ndarray], samples: tuple[str, ...]) -> np.ndarray:
     """Number of phrases that each text needs with each sample."""
-    table, starts, symbol = _automata(samples)
-    width = table.shape[1]
-    table = table.ravel()
+    automata = _automata(samples)
     out = np.zeros((len(texts), len(samples)), np.int64)
     pieces = [(i, at) for i, text in enumerate(texts) for at in range(0, len(text), PIECE)]
     for first in range(0, len(pieces), PIECES_AT_ONCE):
         part = pieces[first : first + PIECES_AT_ONCE]
         sizes = np.array([min(PIECE, len(texts[i]) - at) for i, at in part])
         order = np.argsort(-sizes, kind="stable")
-        grid = np.zeros((sizes.max(), len(part)), np.int16)
+        grid = np.zeros((sizes.max(), len(part)), automata.symbol.dtype)
         for column, k in enumerate(order):
             i, at = part[k]
-            grid[: sizes[k], column] = symbol[texts[i][at : at + PIECE]]
+            grid[: sizes[k], column] = automata.symbol[texts[i][at : at + PIECE]]
         active = np.searchsorted(-sizes[order], -np.arange(len(grid)), "left")
-        state = np.repeat(starts[:, None], len(part), axis=1)
+        state = np.repeat(automata.starts[:, None], len(part), axis=1)
         count = np.ones((len(samples), len(part)), np.int64)
         for symbols, n in zip(grid, active):
-            symbols = symbols[:n]
-            following = table[state[:, :n] * width + symbols]
-            ended = following < 0
+            # A letter outside the sample ends a phrase, and the next one begins after it.
+            state[:, :n], ended = automata.follow(state[:, :n], symbols[:n])
             count[:, :n] += ended
-            # A letter outside the sample is a phrase of its own.
-            anew = np.maximum(table[starts[:, None] * width + symbols], starts[:, None])
-            state[:, :n] = np.where(ended, anew, following)
         np.add.at(out, np.array([i for i, _ in part])[order], count.T)
     return out
 

@@ -132,6 +132,29 @@ def test_language(spark):
     assert all(r.lang_pred == (r.lang if r.doc_id < 90 else "und") and 0 <= r.score <= 1 for r in found)
 
 
+def test_phrases_are_longest_matches():
+    rng = random.Random(4)
+    for letters in ("ab", "abcde", [chr(0x4E00 + i) for i in range(900)]):
+        make = lambda n: "".join(rng.choice(letters) for _ in range(n))
+        samples = (make(400), make(90), "é")
+        texts = ["", "z", *(make(rng.randint(1, 60)) for _ in range(30)), make(10) + "zz" + make(10)]
+        found = language.phrases([language._letters_of(t) for t in texts], samples)
+        for text, counts in zip(texts, found):
+            for sample, count in zip(samples, counts):
+                needed, phrase = 1, ""
+                for letter in text:
+                    phrase += letter
+                    if phrase not in sample:
+                        needed, phrase = needed + 1, letter if letter in sample else ""
+                assert count == needed
+
+
+def test_automata_do_not_grow_with_the_alphabet():
+    samples = tuple("".join(chr(0x4E00 + (i * i + k) % 5000) for i in range(8000)) for k in range(3))
+    automata = language.Automata(samples)
+    assert automata.owner.nbytes + automata.target.nbytes < 100 * 3 * 8000
+
+
 def test_language_samples_hold_many_different_texts(spark):
     made = [(lang, f"{'header ' * 100}{lang}{i} {'body ' * 100}") for lang in ("x", "y") for i in range(100)]
     copies = [(lang, f"copied{i} text") for lang in ("x", "y") for i in range(3) for _ in range(300)]
