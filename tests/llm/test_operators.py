@@ -141,7 +141,7 @@ def test_phrases_are_longest_matches():
         found = language.phrases([language._letters_of(t) for t in texts], samples)
         for text, counts in zip(texts, found):
             for sample, count in zip(samples, counts):
-                needed, phrase = 1, ""
+                needed, phrase = min(1, len(text)), ""
                 for letter in text:
                     phrase += letter
                     if phrase not in sample:
