@@ -16,7 +16,7 @@ def left_join_nullable_key(left: DataFrame, right: DataFrame, key: str, salt_fro
     ``right`` must have ``key`` and no column named ``_join_key``/``_no_key``.
     """
     missing = F.col(key).isNull()
-    salt = F.pmod(F.xxhash64(salt_from), F.lit(buckets))
+    salt = F.pmod(F.xxhash64(salt_from), F.lit(buckets)).cast(left.schema[key].dataType)
     keyed = left.select("*", F.coalesce(F.col(key), salt).alias("_join_key"),
                         missing.alias("_no_key"))
     others = [c for c in right.columns if c != key]
