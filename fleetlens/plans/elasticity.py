@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.money import ratio
@@ -12,34 +12,46 @@ from fleetlens.sources.tables import Tables
 STEPS = 10_000
 
 
+def successive_cards(rate_cards: DataFrame) -> DataFrame:
+    """Rate cards with `next_from`, the day on which the next card of branch and class starts."""
+    by_start = Window.partitionBy("branch_id", "class_code").orderBy("valid_from", "rate_card_id")
+    return rate_cards.select("branch_id", "class_code", "valid_from", "daily_rate", F.lead("valid_from").over(by_start).alias("next_from"))
+
+
+def in_force(day: Column) -> Column:
+    """Whether a row of `successive_cards` is the last card that started by `day`."""
+    return (day >= F.col("valid_from")) & (F.col("next_from").isNull() | (day < F.col("next_from")))
+
+
+def completion_by_price(t: Tables, *by: str) -> DataFrame:
+    """Straight line of outcome (1 if completed, 0 if cancelled or not shown up) on quoted
+    rate / card rate: its `slope`, null if all ratios are equal, and the sums behind it."""
+    cards = successive_cards(t.rate_cards).withColumnRenamed("branch_id", "pickup_branch_id")
+    steps = F.round(F.col("quoted_daily_rate") / F.col("daily_rate") * STEPS).cast("decimal(18,0)")
+    points = (t.reservations.filter(F.col("status").isin("COMPLETED", "CANCELLED", "NO_SHOW"))
+              .join(cards.filter("daily_rate > 0"), ["pickup_branch_id", "class_code"]).filter(in_force(F.to_date("pickup_due_at")))
+              .select(*by, steps.alias("x"), F.when(F.col("status") == "COMPLETED", 1).otherwise(0).alias("y")))
+    exact = lambda total: F.sum(total).cast("decimal(38,0)")
+    sums = points.groupBy(*by).agg(
+        F.count("*").alias("reservations"), exact("x").alias("sx"), exact("y").alias("sy"),
+        exact(F.col("x") * F.col("x")).alias("sxx"), exact(F.col("x") * F.col("y")).alias("sxy"))
+    n = F.col("reservations")
+    return sums.withColumn("slope", ratio(n * F.col("sxy") - F.col("sx") * F.col("sy"), n * F.col("sxx") - F.col("sx") * F.col("sx")))
+
+
 def class_price_elasticity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Change in the completion of reservations per change in the quoted rate, relative
     to the rate card, for each vehicle class and booking channel.
 
-    Fits a straight line of outcome (1 if completed, 0 if cancelled or not shown up)
-    on quoted rate / card rate and takes its elasticity at the mean. The card is the
+    Takes the elasticity of the line of `completion_by_price` at the mean. The card is the
     last one of branch and class that started by the day of pickup; reservations
     without one are left out. Null if all ratios are equal or nothing was completed.
     """
-    t = Tables(spark, base_dir)
-    by_start = Window.partitionBy("branch_id", "class_code").orderBy("valid_from", "rate_card_id")
-    cards = t.rate_cards.select(F.col("branch_id").alias("pickup_branch_id"), "class_code", "valid_from", "daily_rate",
-                                F.lead("valid_from").over(by_start).alias("next_from"))
-    day = F.to_date("pickup_due_at")
-    in_force = (day >= F.col("valid_from")) & (F.col("next_from").isNull() | (day < F.col("next_from")))
-    steps = F.round(F.col("quoted_daily_rate") / F.col("daily_rate") * STEPS).cast("decimal(18,0)")
-    points = (t.reservations.filter(F.col("status").isin("COMPLETED", "CANCELLED", "NO_SHOW"))
-              .join(cards.filter("daily_rate > 0"), ["pickup_branch_id", "class_code"]).filter(in_force)
-              .select("class_code", "channel", steps.alias("x"), F.when(F.col("status") == "COMPLETED", 1).otherwise(0).alias("y")))
-    exact = lambda total: F.sum(total).cast("decimal(38,0)")
-    sums = points.groupBy("class_code", "channel").agg(
-        F.count("*").alias("reservations"), exact("x").alias("sx"), exact("y").alias("sy"),
-        exact(F.col("x") * F.col("x")).alias("sxx"), exact(F.col("x") * F.col("y")).alias("sxy"))
     n = F.col("reservations")
-    slope = ratio(n * F.col("sxy") - F.col("sx") * F.col("sy"), n * F.col("sxx") - F.col("sx") * F.col("sx"))
-    return sums.select("class_code", "channel", "reservations", ratio(F.col("sy"), n).alias("completion_rate"),
-                       ratio(F.col("sx"), n * STEPS).alias("mean_ratio"),
-                       F.round(slope * ratio(F.col("sx"), F.col("sy")), 6).alias("elasticity"))
+    return completion_by_price(Tables(spark, base_dir), "class_code", "channel").select(
+        "class_code", "channel", "reservations", ratio(F.col("sy"), n).alias("completion_rate"),
+        ratio(F.col("sx"), n * STEPS).alias("mean_ratio"),
+        F.round(F.col("slope") * ratio(F.col("sx"), F.col("sy")), 6).alias("elasticity"))
 
 
 CLASS_PRICE_ELASTICITY_SQL = """

@@ -61,14 +61,12 @@ def _limits(chance: float | None, risk: float):
     return run
 
 
-def overbooking_limits(spark: SparkSession, base_dir: str, start: str = "2026-01-01", end: str = "2026-04-30", risk: float = RISK) -> DataFrame:
-    """Bookings, vehicles and further bookings to accept per branch, class and coming day.
+def booked_days(t: Tables, start: str, end: str) -> tuple[DataFrame, float | None]:
+    """Per branch, class and day, with vehicles or confirmed bookings: both their numbers, how
+    many bookings are expected to turn up, and their chances. Also the chance over all bookings.
 
-    How likely a booking turns up is learned from past ones of its channel and way of
-    payment. The number that turn up follows an exact distribution of unequal chances;
-    bookings with the same chance enter it together, however many they are.
+    How likely a booking turns up is learned from past ones of its channel and way of payment.
     """
-    t = Tables(spark, base_dir)
     shown = [F.count_if(F.col("status") == "COMPLETED").alias("came"), F.count_if(F.col("status").isin("COMPLETED", "NO_SHOW")).alias("all")]
     overall = t.reservations.agg(*shown).select(ratio(F.col("came"), F.col("all"))).first()[0]
     chances = t.reservations.groupBy(F.col("channel").alias("_channel"), F.col("prepaid").alias("_prepaid")).agg(*shown).select(
@@ -88,5 +86,14 @@ def overbooking_limits(spark: SparkSession, base_dir: str, start: str = "2026-01
                         F.explode(F.sequence(to_day(start), to_day(end))).alias("day"))
     return (days.join(needed, ["branch_id", "class_code", "day"], "left")
             .select("branch_id", "class_code", "day", F.coalesce("bookings", F.lit(0)).cast("bigint").alias("bookings"), "capacity",
-                    F.coalesce("expected", F.lit(0.0)).alias("expected"), "booked")
-            .mapInArrow(_limits(overall, risk), "branch_id bigint, class_code string, day date, bookings bigint, capacity bigint, expected double, further bigint"))
+                    F.coalesce("expected", F.lit(0.0)).alias("expected"), "booked")), overall
+
+
+def overbooking_limits(spark: SparkSession, base_dir: str, start: str = "2026-01-01", end: str = "2026-04-30", risk: float = RISK) -> DataFrame:
+    """Bookings, vehicles and further bookings to accept per branch, class and coming day.
+
+    The number of bookings that turn up follows an exact distribution of unequal chances;
+    bookings with the same chance enter it together, however many they are.
+    """
+    days, overall = booked_days(Tables(spark, base_dir), start, end)
+    return days.mapInArrow(_limits(overall, risk), "branch_id bigint, class_code string, day date, bookings bigint, capacity bigint, expected double, further bigint")
