@@ -4,11 +4,11 @@ class, renter, pickup-branch geography and booking channel.
 Dimension joins are left joins so the fact count always equals the number of
 priced rentals. Spark sizes each dimension at planning time and again at
 runtime (adaptive execution): the fixed-size branch list is broadcast, while
-fleet and reservations, which grow with the business, are broadcast only while
-they stay under ``spark.sql.autoBroadcastJoinThreshold`` and are otherwise
-sort-merge joined, with adaptive skew-join splitting for hot keys. Walk-in
-rentals (NULL reservation_id) are salted so they never pile up in one
-partition of the booking join.
+the fleet, which grows with the business, is broadcast only while it stays
+under ``spark.sql.autoBroadcastJoinThreshold`` and is otherwise sort-merge
+joined, with adaptive skew-join splitting for hot keys. Reservations are always
+sort-merge joined. Walk-in rentals (NULL reservation_id) are salted so they never
+pile up in one partition of the booking join.
 """
 
 from __future__ import annotations

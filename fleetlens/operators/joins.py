@@ -14,6 +14,10 @@ def left_join_nullable_key(left: DataFrame, right: DataFrame, key: str, salt_fro
     one partition. They get a salted stand-in key (spread by ``salt_from``) and
     a flag no right row carries, so they spread out and still find no partner.
     ``right`` must have ``key`` and no column named ``_join_key``/``_no_key``.
+
+    ``right`` is taken to grow with the business. Spark judges a table by its compressed
+    files, and millions of keys may take a few megabytes there, so it would be broadcast
+    through the driver: the sides are always sorted and merged instead.
     """
     missing = F.col(key).isNull()
     salt = F.pmod(F.xxhash64(salt_from), F.lit(buckets)).cast(left.schema[key].dataType)
@@ -22,4 +26,4 @@ def left_join_nullable_key(left: DataFrame, right: DataFrame, key: str, salt_fro
     others = [c for c in right.columns if c != key]
     right_keyed = right.select(F.col(key).alias("_join_key"), F.lit(False).alias("_no_key"),
                                *others)
-    return keyed.join(right_keyed, ["_join_key", "_no_key"], "left").drop("_join_key", "_no_key")
+    return keyed.join(right_keyed.hint("merge"), ["_join_key", "_no_key"], "left").drop("_join_key", "_no_key")

@@ -87,6 +87,17 @@ def test_left_join_nullable_key_keeps_every_left_row(spark):
     assert all(got[i] is None for i in range(50))
 
 
+def test_left_join_nullable_key_never_broadcasts_a_well_compressed_table(spark, tmp_path, capsys):
+    from fleetlens.operators.joins import left_join_nullable_key
+    spark.range(200_000).selectExpr("id AS ref", "'web' AS channel").write.parquet(f"{tmp_path}/bookings")
+    left = spark.range(1000).selectExpr("id", "id AS ref")
+    joined = left_join_nullable_key(left, spark.read.parquet(f"{tmp_path}/bookings"), "ref", "id")
+    assert joined.filter("channel = 'web'").count() == 1000
+    joined.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_constraint_report_matches_reference_sql(spark, sf_dir, odd_dir):
     for folder in (sf_dir, odd_dir):
         assert_same_rows(quality.constraint_report(spark, folder), quality.CONSTRAINT_REPORT_SQL,
