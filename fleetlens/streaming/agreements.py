@@ -1,9 +1,9 @@
 """Structured Streaming jobs over agreement exports.
 
-Each job reads the export files as a stream (``maxFilesPerTrigger`` bounds a
-micro-batch) and keeps its progress and state in a checkpoint folder. A restart
-resumes from there; a micro-batch replayed after a failure is not added again, so
-nothing is lost or counted twice.
+Each job reads the export files as a stream, in micro-batches of bounded size, and
+keeps its progress and state in a checkpoint folder. A restart resumes from there; a
+micro-batch replayed after a failure is not added again, so nothing is lost or counted
+twice.
 """
 
 from __future__ import annotations
@@ -22,15 +22,22 @@ from fleetlens.sources.tables import table_path
 from fleetlens.streaming.cases import PENDING, CaseStream
 
 
-def export_stream(spark: SparkSession, source: str, max_files_per_trigger: int = 1) -> DataFrame:
+#: Bytes of files that one micro-batch reads, at most, if not told otherwise.
+BATCH_BYTES = 1 << 30
+
+
+def export_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream over agreement export files.
 
     ``source`` is a folder of Parquet files or a single Parquet file (then its
-    folder is watched for files of that name).
+    folder is watched for files of that name). A micro-batch opens and saves the state of
+    all partitions, however little it reads. So it takes files up to a number of bytes, and
+    many small files that wait make few micro-batches; ``max_files_per_trigger`` limits
+    their number instead.
     """
     schema = spark.read.parquet(source).schema
-    reader = (spark.readStream.schema(schema)
-              .option("maxFilesPerTrigger", max_files_per_trigger))
+    limit = ("maxBytesPerTrigger", BATCH_BYTES) if max_files_per_trigger is None else ("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(schema).option(*limit)
     fs, path = filesystem(spark, source)
     if not fs.getFileStatus(path).isDirectory():
         folder, name = os.path.split(source.rstrip("/"))
@@ -47,7 +54,7 @@ def _run(writer, checkpoint: str, until_done: bool = True):
 
 
 def ingest_exports(spark: SparkSession, source: str, table: str, checkpoint: str,
-                   max_files_per_trigger: int = 1) -> None:
+                   max_files_per_trigger: int | None = None) -> None:
     """Stream export rows into the current-state table (latest version per agreement)."""
     stream = hashlib.sha1(checkpoint.rstrip("/").encode()).hexdigest()[:16]
 
@@ -63,7 +70,7 @@ CURRENT_STATE_COLUMNS = ["agreement_id", "renter_id", "vehicle_id", "pickup_at",
 
 
 def stream_agreement_exports(spark: SparkSession, base_dir: str, work_dir: str | None = None,
-                             max_files_per_trigger: int = 1) -> DataFrame:
+                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Ingest the agreement export as a stream and return the current-state table."""
     work_dir = work_dir or f"{storage_root(spark)}/agreement_stream/{uuid.uuid4().hex}"
     ingest_exports(spark, table_path(base_dir, "agreements"), f"{work_dir}/current",
@@ -74,7 +81,7 @@ def stream_agreement_exports(spark: SparkSession, base_dir: str, work_dir: str |
 # --- live open rentals per branch ---------------------------------------------------
 
 def track_open_rentals(spark: SparkSession, source: str, output: str, checkpoint: str,
-                       max_files_per_trigger: int = 1) -> None:
+                       max_files_per_trigger: int | None = None) -> None:
     """Bring the open rentals in ``output`` up to date with the exports that have arrived.
 
     The stream keeps the latest version of every agreement. Only agreements with new
@@ -94,7 +101,7 @@ def open_rentals(spark: SparkSession, output: str) -> DataFrame:
 
 
 def stream_open_rentals_by_branch(spark: SparkSession, base_dir: str, work_dir: str | None = None,
-                                  max_files_per_trigger: int = 1) -> DataFrame:
+                                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Live count of open rentals per pickup branch from the agreement stream."""
     work_dir = work_dir or f"{storage_root(spark)}/open_rentals/{uuid.uuid4().hex}"
     track_open_rentals(spark, table_path(base_dir, "agreements"), f"{work_dir}/rentals",
@@ -110,7 +117,7 @@ def _windows(cases: DataFrame) -> DataFrame:
 
 
 def count_hourly_pickups(spark: SparkSession, source: str, output: str, checkpoint: str,
-                         allowed_lateness: str = "7 days", max_files_per_trigger: int = 1) -> None:
+                         allowed_lateness: str = "7 days", max_files_per_trigger: int | None = None) -> None:
     """Count each agreement once in the pickup hour of its first-exported row.
 
     The first export per agreement (smallest exported_at, then updated_at) is a
@@ -147,7 +154,7 @@ def hourly_pickups(spark: SparkSession, output: str) -> DataFrame:
 
 
 def stream_hourly_pickups(spark: SparkSession, base_dir: str, work_dir: str | None = None,
-                          max_files_per_trigger: int = 1) -> DataFrame:
+                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Hourly pickups per branch from the agreement stream, up to seven days late."""
     work_dir = work_dir or f"{storage_root(spark)}/hourly_pickups/{uuid.uuid4().hex}"
     output = f"{work_dir}/pickups"
@@ -159,7 +166,7 @@ def stream_hourly_pickups(spark: SparkSession, base_dir: str, work_dir: str | No
 # --- returned rentals without a payment ---------------------------------------------------
 
 def alert_unpaid_returns(spark: SparkSession, agreements: str, payments: str, output: str, checkpoint: str,
-                         as_of: str, max_files_per_trigger: int = 1) -> None:
+                         as_of: str, max_files_per_trigger: int | None = None) -> None:
     """Raise an alert for each rental without a successful capture a day after its return.
 
     Returns and captures meet in one streaming aggregation per agreement, in any order and
@@ -189,7 +196,7 @@ def alert_unpaid_returns(spark: SparkSession, agreements: str, payments: str, ou
 
 
 def stream_unpaid_returns(spark: SparkSession, base_dir: str, work_dir: str | None = None,
-                          as_of: str = "2026-01-01 00:00:00", max_files_per_trigger: int = 1) -> DataFrame:
+                          as_of: str = "2026-01-01 00:00:00", max_files_per_trigger: int | None = None) -> DataFrame:
     """Alerts for returned rentals that were not paid within a day, from both live streams."""
     work_dir = work_dir or f"{storage_root(spark)}/unpaid_returns/{uuid.uuid4().hex}"
     alert_unpaid_returns(spark, table_path(base_dir, "agreements"), table_path(base_dir, "payments"), f"{work_dir}/alerts",

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.operators.versions import latest_versions
 from fleetlens.plans import store
+from fleetlens.sources.storage import committed
 from fleetlens.sources.tables import Tables
 from fleetlens.streaming import agreements as streams
 from fleetlens.streaming.cases import PENDING, CaseStream
@@ -188,3 +189,11 @@ def test_unpaid_returns_are_alerted_once_across_restarts(spark, odd_dir, parts):
         seen.append(alerts.table("alerts").count())
     assert seen[-1] == seen[-2] > 0
     assert_same_rows(alerts.table("alerts"), streams.STREAM_UNPAID_RETURNS_SQL, odd_dir)
+
+
+@pytest.mark.parametrize("run", [streams.count_hourly_pickups])
+def test_small_files_that_wait_make_one_micro_batch(spark, odd_dir, run):
+    source, work = _split_source(spark, odd_dir), tempfile.mkdtemp(prefix="waiting-")
+    assert len([f for f in os.listdir(source) if f.endswith(".parquet")]) > 1
+    run(spark, source, f"{work}/out", f"{work}/cp")
+    assert len(committed(spark, f"{work}/out/changes")) == 1
