@@ -19,6 +19,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.sources.scratch import materialize
 from fleetlens.sources.storage import committed, mark_committed
 
 PENDING = "pending"
@@ -54,7 +55,9 @@ class CaseStream:
             return pending, done or "0"
         changed = self.spark.read.parquet(*[f"{self.folder}/changes/{name}" for name in names])
         newest = changed.groupBy(self.key).agg(F.max_by(F.struct(*schema.names), "_batch").alias("case")).select("case.*")
-        return newest.unionByName(pending.join(newest.select(self.key), self.key, "left_anti")), names[-1].split("-")[0]
+        if runs:
+            newest = newest.unionByName(pending.join(newest.select(self.key), self.key, "left_anti"))
+        return materialize(newest, "cases"), names[-1].split("-")[0]
 
     def run(self, states: DataFrame, checkpoint: str, decide: Callable[[DataFrame], dict[str, DataFrame]]) -> None:
         """Read all that has arrived of the streaming aggregation `states`, then publish

@@ -191,7 +191,7 @@ def test_unpaid_returns_are_alerted_once_across_restarts(spark, odd_dir, parts):
     assert_same_rows(alerts.table("alerts"), streams.STREAM_UNPAID_RETURNS_SQL, odd_dir)
 
 
-@pytest.mark.parametrize("run", [streams.count_hourly_pickups])
+@pytest.mark.parametrize("run", [streams.count_hourly_pickups, streams.track_open_rentals])
 def test_small_files_that_wait_make_one_micro_batch(spark, odd_dir, run):
     source, work = _split_source(spark, odd_dir), tempfile.mkdtemp(prefix="waiting-")
     assert len([f for f in os.listdir(source) if f.endswith(".parquet")]) > 1
