@@ -189,7 +189,7 @@ def alert_unpaid_returns(spark: SparkSession, agreements: str, payments: str, ou
         alerts = cases.filter(due & ~in_time).select("agreement_id", "rental.renter_id", "rental.pickup_branch_id", deadline.alias("deadline"))
         raised = stream.table("alerts")
         if raised is not None:
-            alerts = alerts.join(raised.select("agreement_id"), "agreement_id", "left_anti")
+            alerts = alerts.join(raised.select("agreement_id").hint("merge"), "agreement_id", "left_anti")
         return {PENDING: cases.filter(~due), "alerts": alerts}
 
     stream.run(cases, checkpoint, decide)

@@ -56,7 +56,8 @@ class CaseStream:
         changed = self.spark.read.parquet(*[f"{self.folder}/changes/{name}" for name in names])
         newest = changed.groupBy(self.key).agg(F.max_by(F.struct(*schema.names), "_batch").alias("case")).select("case.*")
         if runs:
-            newest = newest.unionByName(pending.join(newest.select(self.key), self.key, "left_anti"))
+            # The changed cases may be all there are: they are never broadcast, however well their files compress.
+            newest = newest.unionByName(pending.join(newest.select(self.key).hint("merge"), self.key, "left_anti"))
         return materialize(newest, "cases"), names[-1].split("-")[0]
 
     def run(self, states: DataFrame, checkpoint: str, decide: Callable[[DataFrame], dict[str, DataFrame]]) -> None:

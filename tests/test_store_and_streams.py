@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from fleetlens.operators.versions import latest_versions
 from fleetlens.plans import store
+from fleetlens.sources.scratch import materialize
 from fleetlens.sources.storage import committed
 from fleetlens.sources.tables import Tables
 from fleetlens.streaming import agreements as streams
+from fleetlens.streaming import cases
 from fleetlens.streaming.cases import PENDING, CaseStream
 from tests.conftest import assert_same_rows
 
@@ -197,3 +199,18 @@ def test_small_files_that_wait_make_one_micro_batch(spark, odd_dir, run):
     assert len([f for f in os.listdir(source) if f.endswith(".parquet")]) > 1
     run(spark, source, f"{work}/out", f"{work}/cp")
     assert len(committed(spark, f"{work}/out/changes")) == 1
+
+
+def test_changed_cases_are_never_broadcast(spark, odd_dir, monkeypatch, capsys):
+    plans = []
+
+    def written(df, name):
+        capsys.readouterr()
+        df.explain()
+        plans.append(capsys.readouterr().out)
+        return materialize(df, name)
+
+    monkeypatch.setattr(cases, "materialize", written, raising=False)
+    _two_phase(spark, odd_dir, lambda live, w, last: streams.track_open_rentals(spark, live, f"{w}/out", f"{w}/cp"))
+    assert len(plans) == 2 and "Join" not in plans[0]
+    assert "SortMergeJoin" in plans[1] and "Broadcast" not in plans[1]
