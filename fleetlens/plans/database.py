@@ -34,7 +34,9 @@ REFERENCES = [*FOREIGN_KEYS,
               ForeignKey("maintenance", "branch_id", "rental_branches", "branch_id"),
               ForeignKey("maintenance", "report_id", "damage_reports", "report_id")]
 
-_ROW, _REASONS, _QUARANTINED = "_row_digest", "_reasons", "quarantined"
+_REASONS, _QUARANTINED = "_reasons", "quarantined"
+#: A column that stores written by earlier versions hold besides those of the table.
+_DIGEST = "_row_digest"
 
 
 class RentalDatabase:
@@ -48,24 +50,32 @@ class RentalDatabase:
 
     def _read(self, name: str, quarantined: bool, also: tuple[str, ...] = ()) -> DataFrame | None:
         paths = [f"{self.path}/load={load}/{name}" for load in (*self.loads(), *also)]
-        parts = [self.spark.read.parquet(p) for p in paths if _has_rows(self.spark, p, quarantined)]
+        parts = [self.spark.read.parquet(p).drop(_DIGEST) for p in paths if _has_rows(self.spark, p, quarantined)]
         return reduce(DataFrame.unionByName, parts).filter(F.col(_QUARANTINED) == quarantined).drop(_QUARANTINED) if parts else None
 
     def table(self, name: str) -> DataFrame | None:
         """The loaded rows of a table, or None if there are none."""
         rows = self._read(name, False)
-        return rows and rows.drop(_ROW, _REASONS)
+        return rows and rows.drop(_REASONS)
 
     def rejected(self, name: str) -> DataFrame | None:
         """The rejected rows of a table with their `reasons`, or None if there are none."""
         rows = self._read(name, True)
-        return rows and rows.drop(_ROW).withColumnRenamed(_REASONS, "reasons")
+        return rows and rows.withColumnRenamed(_REASONS, "reasons")
 
 
 def _has_rows(spark: SparkSession, path: str, quarantined: bool) -> bool:
     return f"{_QUARANTINED}={str(quarantined).lower()}" in list_children(spark, path)
 
 
+def _without(rows: DataFrame, stored: DataFrame, columns: list[str], where: Column | None = None) -> DataFrame:
+    """The rows that no stored row equals in all the given columns, nulls being equal.
+    With `where`, only rows that meet it are left out."""
+    stored = stored.select(*(F.col(c).alias(f"_stored_{c}") for c in columns))
+    equal = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_stored_{c}")) for c in columns])
+    return rows.join(stored, equal if where is None else equal & where, "left_anti")
+
+
 def _broken_constraints(name: str) -> Column:
     """Names of the required values that a row lacks and of the rules that it breaks."""
     found = [broken_rules(None, [rule for rule in business_rules() if rule.table == name]).cast("array<string>")]
@@ -109,14 +119,13 @@ def load_database(spark: SparkSession, tables: dict[str, DataFrame], store_path:
     counts, parents = [], {}
     for name in LOAD_ORDER:
         given = tables[name]
-        rows = given.withColumn(_ROW, F.sha2(F.to_json(F.struct(*given.columns)).cast("binary"), 256)).dropDuplicates([_ROW])
+        rows = given.distinct()
         held, refused = (database._read(name, quarantined) for quarantined in (False, True))
         if held is not None:
-            rows = rows.join(held.select(_ROW), _ROW, "left_anti")
+            rows = _without(rows, held, given.columns)
         judged = _judge(rows, given, name, parents).withColumn(_QUARANTINED, F.size(_REASONS) > 0)
         if refused is not None:
-            known = refused.select(_ROW).distinct().withColumn(_QUARANTINED, F.lit(True))
-            judged = judged.join(known, [_ROW, _QUARANTINED], "left_anti")
+            judged = _without(judged, refused, given.columns, where=F.col(_QUARANTINED))
         judged.write.partitionBy(_QUARANTINED).parquet(f"{folder}/{name}")
         stored = database._read(name, False, also=(load,))
         parents[name] = (given.limit(0) if stored is None else stored)

@@ -1,11 +1,14 @@
 """Loading the whole rental database."""
 
+import datetime
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from fleetlens.plans import database
+from fleetlens.sources.schemas import SCHEMAS
+from fleetlens.sources.storage import mark_committed
 from fleetlens.sources.tables import Tables
 from tests.conftest import assert_same_rows
 
@@ -61,3 +64,27 @@ def test_an_unfinished_load_is_not_seen(spark, odd_dir, tmp_path):
     assert held.loads() == [] and held.table("rental_branches") is None
     assert set(_counts(database.load_database(spark, {n: t.limit(0) for n, t in tables.items()}, str(tmp_path))).values()) == {(0, 0, 0)}
     assert held.loads() == []
+
+
+def test_only_rows_equal_in_every_column_are_copies(spark, tmp_path):
+    # Made-up payments: two a microsecond apart, a copy of one, and one for an unknown renter.
+    at = datetime.datetime(2024, 5, 1, 12, 0, 0, 1)
+    row = lambda paid_at, renter=None: (1, None, None, renter, paid_at, "CAPTURE", None, None, "OK", None, None)
+    later = at + datetime.timedelta(microseconds=1)
+    payments = [row(at), row(at), row(later), row(at, 7), row(at, 7)]
+    tables = {name: spark.createDataFrame([], SCHEMAS[name]) for name in database.LOAD_ORDER}
+    tables["payments"] = spark.createDataFrame(payments, SCHEMAS["payments"])
+    store = str(tmp_path / "store")
+    assert _counts(database.load_database(spark, tables, store))["payments"] == (2, 1, 2)
+    assert _counts(database.load_database(spark, tables, store))["payments"] == (0, 0, 5)
+
+    # A store whose files also hold a digest of each row is read like any other.
+    held, older = database.RentalDatabase(spark, store), str(tmp_path / "older")
+    (spark.read.parquet(f"{store}/load={held.loads()[0]}/payments").withColumn("_row_digest", F.lit("0"))
+     .write.partitionBy("quarantined").parquet(f"{older}/load=first/payments"))
+    mark_committed(spark, older, "first")
+    tables["payments"] = spark.createDataFrame([*payments, row(None)], SCHEMAS["payments"])
+    assert _counts(database.load_database(spark, tables, older))["payments"] == (1, 0, 5)
+    both = database.RentalDatabase(spark, older)
+    assert both.table("payments").columns == tables["payments"].columns and both.table("payments").count() == 3
+    assert both.rejected("payments").count() == 1
