overbooking_limits: keep distributions as short as the bookings

Symptom: CPU time rose with the square of the number of vehicles at a branch, as did the longest task.
Evidence: each step of the search for the limit multiplied two distributions as long as the capacity; on the larger input Python took 3.2 of 7.3 CPU seconds and the longest task 2.5 s.
Fix: combine only as many outcomes as there are bookings, sum up how many more can turn up instead of multiplying, and start the search at the vehicles left.
Effect: at 1 GB of input CPU 315 -> 285 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 135 -> 135 MB; at 6 GB of input CPU 3782 -> 478 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 312 -> 26 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 456 -> 231 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 36 -> 11 s, peak JVM execution memory of a task 135 -> 135 MB.

@@ -36,14 +36,16 @@ def further_bookings(capacity: int, booked: tuple[tuple[float, int], ...], chanc
     """The most additional bookings, each turning up with `chance`, for which more than
     `capacity` of all turn up with a probability of at most `risk`. `booked` counts the
     present bookings by their chance of turning up."""
-    present = arrivals(0, 0.0, capacity)
+    present = np.ones(1)
     for own_chance, n in booked:
-        present = np.convolve(present, arrivals(n, own_chance, capacity))[: capacity + 1]
-    # A hair more than the risk allows for rounding.
-    accepted = lambda more: 1 - np.convolve(present, arrivals(more, chance, capacity))[: capacity + 1].sum() <= risk + 1e-12
-    low, high = 0, 1
-    while accepted(high):
-        low, high = high, 2 * high
+        present = np.convolve(present, arrivals(n, own_chance, min(n, capacity)))[: capacity + 1]
+    # If i of the present bookings turn up, at most capacity - i of the others may. A hair more than the risk allows for rounding.
+    accepted = lambda more: 1 - present @ np.cumsum(arrivals(more, chance, capacity))[::-1][: len(present)] <= risk + 1e-12
+    # As many as there are vehicles left can always turn up.
+    low, step = max(0, capacity - sum(n for _, n in booked)), 1
+    while accepted(low + step):
+        low, step = low + step, 2 * step
+    high = low + step
     while high - low > 1:
         middle = (low + high) // 2
         low, high = (middle, high) if accepted(middle) else (low, middle)

@@ -5,6 +5,7 @@ import os
 from collections import defaultdict
 from itertools import product
 
+import numpy as np
 import pytest
 
 from fleetlens.plans import overbooking
@@ -39,6 +40,22 @@ def test_distribution_equals_all_outcomes():
                     assert overbooking.further_bookings(capacity, groups, chance, 0.2) == best
 
 
+def test_many_vehicles_do_not_widen_the_distribution_of_few_bookings(monkeypatch):
+    sizes, convolve = [], np.convolve
+    monkeypatch.setattr(np, "convolve", lambda a, b: sizes.append(max(len(a), len(b))) or convolve(a, b))
+    more = overbooking.further_bookings(300, ((0.5, 2), (0.9, 3)), 0.83, 0.05)
+    assert max(sizes) <= 6
+    chances = [0.5] * 2 + [0.9] * 3
+    assert _more_than(300, [*chances, *[0.83] * more]) <= 0.05 < _more_than(300, [*chances, *[0.83] * (more + 1)])
+
+
+def test_full_and_overfull_branches_accept_none():
+    assert overbooking.further_bookings(0, (), 0.9, 0.05) == 0
+    assert overbooking.further_bookings(3, ((0.9, 12),), 0.9, 0.05) == 0
+    assert overbooking.further_bookings(2, ((0.0, 4), (1.0, 2)), 0.9, 0.05) == 0
+    assert overbooking.further_bookings(2, ((0.0, 4),), 1.0, 0.05) == 2
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_limits_equal_a_plain_loop(spark, sf_dir, folder):
     base = os.path.join(os.path.dirname(sf_dir), folder)
