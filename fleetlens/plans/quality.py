renter_overlapping_rentals: compare rentals by week, not by day

Symptom: the job shuffled several times the size of the agreements it reads.
Evidence: each rental was listed once for every day it lasted; 0.6 million current rentals became 4.0 million rows, 78 of 106 MB written, and the join read them twice.
Fix: list a rental once per week it touches, which also leaves fewer pairs to compare for renters with many rentals, and work out its end before the versions are shuffled.
Effect: at 1 GB of input CPU 309 -> 202 s, shuffle 1.36 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 901 -> 519 s, shuffle 8.40 -> 3.24 GB, spill 0.00 -> 0.00 GB, read 1.51 -> 1.51 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 1 GB of input CPU 302 -> 205 s, shuffle 1.36 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -293,29 +293,35 @@ FROM rate_cards a JOIN rate_cards b ON a.branch_id = b.branch_id AND a.class_cod
 WHERE a.valid_from <= coalesce(a.valid_to, DATE '9999-12-31') AND b.valid_from <= coalesce(b.valid_to, DATE '9999-12-31')"""
 
 
+def by_week(periods: DataFrame) -> DataFrame:
+    """Each row once per week that its period from ``pickup_at`` up to ``end`` touches."""
+    last_day = F.to_date(F.col("end") - F.expr("INTERVAL 1 MICROSECOND"))
+    weeks = F.sequence(F.trunc("pickup_at", "week"), F.trunc(last_day, "week"), F.expr("INTERVAL 7 DAYS"))
+    return periods.select("*", F.explode(weeks).alias("_week"))
+
+
 def renter_overlapping_rentals(spark: SparkSession, base_dir: str,
                                pool_renter: int = 1) -> DataFrame:
     """Pairs of a renter's rentals whose periods overlap, the pool account excluded.
 
-    A bucketed range join on (renter, day): each rental is listed once per day
-    its period touches, and a pair is kept only on the day its overlap starts,
-    so candidates are limited to rentals active on the same day and each pair
-    appears once.
+    A bucketed range join on (renter, week): each rental is listed once per week
+    its period touches, and a pair is kept only in the week where its overlap
+    starts, so candidates are limited to rentals active in the same week and each
+    pair appears once. Most rentals last some days, so they are listed once or twice.
     """
-    periods = (current_agreements(Tables(spark, base_dir).agreements)
-               .filter(F.col("renter_id") != pool_renter)
-               .select("agreement_id", "renter_id", "pickup_at", rental_end().alias("end"))
-               .filter(F.col("end") > F.col("pickup_at")))
-    last_day = F.to_date(F.col("end") - F.expr("INTERVAL 1 MICROSECOND"))
-    spread = periods.select("*", F.explode(F.sequence(F.to_date("pickup_at"), last_day))
-                            .alias("_day"))
+    versions = Tables(spark, base_dir).agreements.select(
+        "agreement_id", "renter_id", "pickup_at", rental_end().alias("end"), "status", "updated_at", "exported_at")
+    periods = (current_agreements(versions)
+               .filter((F.col("renter_id") != pool_renter) & (F.col("end") > F.col("pickup_at")))
+               .select("agreement_id", "renter_id", "pickup_at", "end"))
+    spread = by_week(periods)
     a, b = spread.alias("a"), spread.alias("b")
     start = F.greatest(F.col("a.pickup_at"), F.col("b.pickup_at"))
     finish = F.least(F.col("a.end"), F.col("b.end"))
     joined = a.join(b, (F.col("a.renter_id") == F.col("b.renter_id"))
-                    & (F.col("a._day") == F.col("b._day"))
+                    & (F.col("a._week") == F.col("b._week"))
                     & (F.col("a.agreement_id") < F.col("b.agreement_id")))
-    return (joined.filter((start < finish) & (F.to_date(start) == F.col("a._day")))
+    return (joined.filter((start < finish) & (F.trunc(start, "week") == F.col("a._week")))
             .select(F.col("a.renter_id").alias("renter_id"),
                     F.col("a.agreement_id").alias("first_agreement_id"),
                     F.col("b.agreement_id").alias("second_agreement_id"),

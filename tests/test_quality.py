@@ -1,5 +1,8 @@
 """Data-quality jobs against their reference SQL, on the regular and the odd tables."""
 
+import datetime
+import tempfile
+
 import pytest
 
 from fleetlens.plans import quality
@@ -27,6 +30,35 @@ def test_matches_reference_sql_on_odd_rows(spark, odd_dir, job, sql):
     assert_same_rows(job(spark, odd_dir), sql, odd_dir)
 
 
+def test_rentals_are_compared_by_week(spark):
+    day = lambda d, hour=0: datetime.datetime(2024, 1, d, hour)
+    # 1 January 2024 is a Monday.
+    periods = spark.createDataFrame([(1, day(2), day(7, 9)), (2, day(2), day(8)), (3, day(7), day(8, 1)), (4, day(1), day(29))],
+                                    "id int, pickup_at timestamp_ntz, end timestamp_ntz")
+    weeks = {i: [] for i in range(1, 5)}
+    for r in quality.by_week(periods).collect():
+        weeks[r.id].append(r._week.day)
+    assert {i: sorted(days) for i, days in weeks.items()} == {1: [1], 2: [1], 3: [1, 8], 4: [1, 8, 15, 22]}
+
+
+def test_overlaps_across_weeks_and_on_odd_agreements(spark):
+    day = lambda d, hour=0: datetime.datetime(2024, 1, d, hour)
+    later = datetime.timedelta(hours=1)
+    rows = [(1, 7, day(3), day(20), day(30), "CLOSED", day(3)), (2, 7, day(19), day(25), None, "OPEN", day(3)),
+            (3, 7, day(30), day(31), None, "OPEN", day(3)), (4, 7, day(5), day(4), None, "OPEN", day(3)),
+            (5, 7, day(3), day(31), None, "VOID", day(3)), (6, None, day(3), day(31), None, "OPEN", day(3)),
+            (7, 1, day(3), day(31), None, "OPEN", day(3)), (8, 1, day(3), day(31), None, "OPEN", day(3)),
+            (9, 8, day(7), day(8), None, "OPEN", day(3)), (10, 8, day(8), day(9), None, "OPEN", day(3)),
+            (11, 8, day(7, 23), day(8, 1), None, "OPEN", day(3)), (12, 8, None, day(31), None, "OPEN", day(3)),
+            # The later version, exported twice, moves the rental to another renter.
+            (13, 7, day(3), day(31), None, "OPEN", day(3)), *[(13, 8, day(3), day(7, 12), None, "OPEN", day(3) + later)] * 2]
+    folder = tempfile.mkdtemp(prefix="overlaps-")
+    spark.createDataFrame([(*r, r[-1]) for r in rows], """agreement_id bigint, renter_id bigint, pickup_at timestamp_ntz, due_back_at timestamp_ntz,
+        returned_at timestamp_ntz, status string, updated_at timestamp_ntz, exported_at timestamp_ntz""").coalesce(1).write.parquet(f"{folder}/agreements.parquet")
+    found = quality.renter_overlapping_rentals(spark, folder).collect()
+    assert sorted(map(tuple, found)) == [(7, 1, 2, 8640), (8, 9, 11, 60), (8, 9, 13, 720), (8, 10, 11, 60)]
+
+
 def test_constraint_report_totals_match_checks(spark, odd_dir):
     report = {(r.table_name, r.constraint_name): r.violating_rows
               for r in quality.constraint_report(spark, odd_dir).collect()}
