payment_failures: put only payments related to a failure in order

Symptom: the job shuffled about four times the size of the payments it reads.
Evidence: every successful payment went through all the exchanges of the search for the next success, though only 2% of payments fail; 114 MB were written for a table of 0.03 GB.
Fix: keep only successes that share an agreement or reservation with a failure, by a shuffled semi-join, before that search; its carries are no longer broadcast at any size.
Effect: at 1 GB of input CPU 336 -> 220 s, shuffle 1.28 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.45 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 302 -> 71 MB; at 6 GB of input CPU 1178 -> 492 s, shuffle 7.88 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 1.50 -> 2.70 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 436 -> 80 MB; with hot keys, at 1 GB of input CPU 347 -> 205 s, shuffle 1.28 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.45 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 302 -> 69 MB.

@@ -49,6 +49,7 @@ def prior_max(df: DataFrame, key: str, order: list[Column | str], value: Column,
     combined = F.when(F.col("_carry").isNull(), F.col("_local")).when(
         F.col("_local").isNull(), F.col("_carry")).otherwise(
         F.greatest("_local", "_carry"))
-    return (staged.join(carry, [key, "_bucket"], "left")
+    # The carries grow with the rows: never broadcast them.
+    return (staged.join(carry.hint("merge"), [key, "_bucket"], "left")
             .withColumn(out, combined)
             .drop("_bucket", "_value", "_local", "_carry"))

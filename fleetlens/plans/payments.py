@@ -136,8 +136,15 @@ def payment_failures(spark: SparkSession, base_dir: str, within_hours: int = 24)
             .select("method", "paid_at", ok.alias("_ok"), epoch_micros("paid_at").alias("_t"),
                     F.explode(F.when(ok, success_refs).otherwise(failure_ref)).alias("_ref"))
             .filter(~(F.col("_ok") & F.col("_ref").isNull())))
+    # Few payments fail, so the scan gets only the successes that share a reference with a
+    # failure. Failed references grow with the business and are never broadcast; each
+    # partition of the join holds its own, once.
+    failures = rows.filter(~F.col("_ok"))
+    failed_refs = failures.select("_ref").distinct().hint("shuffle_hash")
+    successes = rows.filter("_ok").select("_ref", "_t").join(failed_refs, "_ref", "left_semi")
+    related = failures.unionByName(successes.withColumn("_ok", F.lit(True)), allowMissingColumns=True)
     later_success = F.when(F.col("_ok"), -F.col("_t"))
-    scanned = prior_max(rows, "_ref", [F.col("_t").desc(), F.col("_ok").asc()],
+    scanned = prior_max(related, "_ref", [F.col("_t").desc(), F.col("_ok").asc()],
                         later_success, "_neg_next", -F.floor(F.col("_t") / F.lit(86_400_000_000)))
     recovered = (F.col("_ref").isNotNull() & F.col("_neg_next").isNotNull()
                  & (-F.col("_neg_next") <= F.col("_t") + F.lit(within_hours * 3_600_000_000)))

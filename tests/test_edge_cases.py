@@ -156,6 +156,24 @@ def test_payment_recovery_rules(spark, sf_dir):
     assert got == {dt.date(2024, 3, 1): (4, 2)}
 
 
+def test_payment_recovery_of_repeated_and_incomplete_rows(spark):
+    from fleetlens.plans import payments
+    # Made-up payments: (agreement, reservation, time, kind, method, status).
+    march = lambda day, hour=0: dt.datetime(2024, 3, day, hour)
+    rows = [*[(1, None, march(1), "CAPTURE", "CARD", "FAILED")] * 2, *[(1, 4, march(1, 5), "CAPTURE", "CASH", "SUCCEEDED")] * 2,
+            (2, 4, march(1), "CAPTURE", None, "FAILED"), (None, 4, march(1, 1), "CAPTURE", None, "SUCCEEDED"),  # another agreement's reservation
+            (None, None, march(2), "CAPTURE", None, "FAILED"), (None, None, march(2, 1), "CAPTURE", None, "SUCCEEDED"),
+            (3, None, march(2, 23), None, "CARD", "FAILED"), (3, None, march(3, 1), None, "CARD", "SUCCEEDED"),
+            (5, None, None, "CAPTURE", "CARD", "FAILED"), (5, None, march(3), "CAPTURE", "CARD", "SUCCEEDED"),
+            (6, None, march(3), "CAPTURE", "CARD", "FAILED"), (6, None, None, "CAPTURE", "CARD", "SUCCEEDED"),
+            (6, None, march(3, 2), "REFUND", "CARD", "SUCCEEDED"), (6, None, march(3, 2), "CAPTURE", "CARD", None)]
+    folder = tempfile.mkdtemp(prefix="pay-")
+    (spark.createDataFrame(rows, "agreement_id bigint, reservation_id bigint, paid_at timestamp_ntz, kind string, method string, status string")
+     .write.parquet(f"{folder}/payments.parquet"))
+    got = {(r.method, r.month): (r.failed, r.recovered) for r in payments.payment_failures(spark, folder).collect()}
+    assert got == {("CARD", dt.date(2024, 3, 1)): (4, 3), (None, dt.date(2024, 3, 1)): (2, 0), ("CARD", None): (1, 0)}
+
+
 def test_run_query_ignores_the_session_time_zone(spark, sf_dir):
     from fleetlens.plans import sql
     before = sorted(map(tuple, sql.run_query(spark, sf_dir).collect()), key=repr)

@@ -111,3 +111,8 @@ def test_flagship_reads_only_the_columns_it_needs(spark, sf_dir):
     assert agreements and all("extras" not in line and "odometer" not in line
                               and "reservation_id" not in line for line in agreements)
     assert not any("reservations" in line for line in plan.splitlines() if "Location" in line)
+
+
+def test_only_payments_related_to_a_failure_are_put_in_order(spark, sf_dir):
+    plan = _formatted_plan(payments.payment_failures(spark, sf_dir))
+    assert "Join type: LeftSemi" in plan and "Broadcast" not in plan
